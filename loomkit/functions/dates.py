@@ -15,8 +15,8 @@ def parse_date_us_then_iso(text: Column) -> Column:
     """``MM-dd-yyyy`` when the whole text has that form and names a real day,
     else ``yyyy-MM-dd`` on the same terms, else NULL.  Whitespace is not
     stripped, and an impossible date such as month 13 gives NULL."""
-    us = F.when(text.rlike(US_DATE), F.try_to_date(text, F.lit("MM-dd-yyyy")))
-    iso = F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    us = F.when(text.rlike(US_DATE), F.try_to_date(text, "MM-dd-yyyy"))
+    iso = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     return F.coalesce(us, iso)
 
 
