@@ -50,3 +50,12 @@ def classification_metrics(scored: DataFrame, label: str = "label",
         F.sum(F.col("w") * F.col("f1")).alias("weighted_f1"),
         F.sum(F.col("w") * F.col("prec")).alias("weighted_precision"),
         F.sum(F.col("w") * F.col("rec")).alias("weighted_recall"))
+
+
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Combine one-row frames into one row.  Each further frame's columns are
+    attached as scalar subqueries, so no join is planned."""
+    out = first
+    for other in others:
+        out = out.withColumns({c: other.select(c).scalar() for c in other.columns})
+    return out

@@ -442,7 +442,7 @@ def listing_preference_classifier(spark: SparkSession, data_dir: str, seed: int
                       F.count_if(F.col("part") == "test").alias("n_test"))
     majority = (test.groupBy("label").count()
                 .agg((F.max("count") / F.sum("count")).alias("majority_share")))
-    return (metrics.select("accuracy", "weighted_f1").crossJoin(majority).crossJoin(counts)
+    return (models.side_by_side(metrics.select("accuracy", "weighted_f1"), majority, counts)
             .select("accuracy", "weighted_f1", "majority_share", "n_train", "n_test"))
 
 
