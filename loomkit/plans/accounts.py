@@ -302,3 +302,20 @@ SELECT member_id,
        rtrim(username, ' ') AS login
 FROM members
 """
+
+
+# ISO-8601 text of timestamps in the export, UTC with microseconds.
+XML_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def accounts_xml_export(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Every account as a ``<User>`` element with one child per non-NULL
+    column in table order; written as XML documents under a ``<Users>``
+    root.  NULL columns are left out, empty strings give empty elements."""
+    df = _accounts(spark, data_dir).select(*ACCOUNT_COLUMNS)
+    options = {"rowTag": "User", "timestampFormat": XML_TIMESTAMP_FORMAT}
+    if write:
+        from loomkit.session import work_path
+        (df.write.format("xml").option("rowTag", "User").option("rootTag", "Users")
+         .option("timestampFormat", XML_TIMESTAMP_FORMAT).save(work_path(spark, "accounts_xml")))
+    return df.select("account_id", F.to_xml(F.struct(*ACCOUNT_COLUMNS), options).alias("user_xml"))
