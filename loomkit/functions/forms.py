@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.strings import count_matches
@@ -21,7 +21,10 @@ def strict_url_decode(raw: Column) -> Column:
     decoded = F.try_url_decode(raw)
     produced = count_matches(decoded, REPLACEMENT)
     encoded = count_matches(raw, "(?i)%EF%BF%BD") + count_matches(raw, REPLACEMENT)
-    return F.when(produced == encoded, decoded)
+    plain = ~raw.contains("%") & ~raw.contains("+")
+    return (F.when(plain, raw)
+            .when(~decoded.contains(REPLACEMENT), decoded)
+            .when(produced == encoded, decoded))
 
 
 def form_pairs(payload: Column) -> Column:
@@ -37,15 +40,25 @@ def form_pairs(payload: Column) -> Column:
     return F.transform(F.split(payload, "&", -1), one)
 
 
-def form_field(pairs: Column, key: str) -> Column:
-    """The decoded value of the last pair named ``key``; NULL when absent or
-    not decodable."""
+def last_raw_value(pairs: Column, key: str) -> Column:
+    """The raw (still encoded) value of the last pair named ``key``; NULL
+    when absent."""
     hits = F.filter(pairs, lambda p: p["key"] == F.lit(key))
-    last = F.try_element_at(hits, F.lit(-1))
-    return F.when(F.size(hits) > 0, strict_url_decode(last["raw"]))
+    return F.when(F.size(hits) > 0, F.try_element_at(hits, F.lit(-1))["raw"])
 
 
-def decode_form(payload: Column, keys: Sequence[str]) -> dict[str, Column]:
-    """Named columns for ``keys`` from a URL-encoded payload column."""
-    pairs = form_pairs(payload)
-    return {k: form_field(pairs, k) for k in keys}
+def decode_form(df: DataFrame, payload_col: str, keys: Sequence[str],
+                names: dict[str, str] | None = None) -> DataFrame:
+    """Add one column per key of the URL-encoded ``payload_col`` (renamed by
+    ``names`` where given): the decoded value of the key's last pair.
+
+    Three projections keep every step evaluated once per row: the pairs are
+    split and their keys decoded, the raw value of each wanted key is
+    picked, and only those values are decoded."""
+    names = names or {}
+    with_pairs = df.withColumn("_pairs", form_pairs(F.col(payload_col)))
+    raw = with_pairs.withColumns({f"_raw_{i}": last_raw_value(F.col("_pairs"), k)
+                                  for i, k in enumerate(keys)}).drop("_pairs")
+    decoded = raw.withColumns({names.get(k, k): strict_url_decode(F.col(f"_raw_{i}"))
+                               for i, k in enumerate(keys)})
+    return decoded.drop(*[f"_raw_{i}" for i in range(len(keys))])

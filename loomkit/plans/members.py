@@ -15,7 +15,7 @@ from loomkit.operators import admission, models
 from loomkit.operators.ids import sequential_ids
 from loomkit.operators.relational import anti_join_any_key, any_key_lookup
 from loomkit.sources.sinks import write_version
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread
 
 FORM_KEYS = ["_token", "name", "email", "username", "password", "remember_me"]
 
@@ -41,8 +41,7 @@ def decoded_posts(spark: SparkSession, data_dir: str, endpoint: str | None = Non
     df = read_table(spark, data_dir, "form_posts")
     if endpoint:
         df = df.filter(F.col("endpoint") == endpoint)
-    fields = forms.decode_form(F.col("form_data"), FORM_KEYS)
-    return df.withColumns({("token" if k == "_token" else k): v for k, v in fields.items()})
+    return forms.decode_form(spread(df), "form_data", FORM_KEYS, {"_token": "token"})
 
 
 def form_posts_decode(spark: SparkSession, data_dir: str) -> DataFrame:

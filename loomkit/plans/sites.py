@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import xmldocs
 from loomkit.sources.sinks import write_version
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread
 
 DEFAULT_SITE = "Default Web Site"
 DEFAULT_DOMAIN = "renamed.example"
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "site_configs", ["config_id", "file_path", "data", "loaded_at"])
+    return spread(read_table(spark, data_dir, "site_configs", ["config_id", "file_path", "data", "loaded_at"]))
 
 
 def accepted_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -48,3 +48,14 @@ def number_range(spark: SparkSession, start: int, end: int, step: int = 1,
     """Rows ``start, start + step, ...`` up to ``end`` exclusive, generated on
     the executors; ``step`` may be negative."""
     return spark.range(start, end, step, partitions)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thinly partitioned input over every task slot before costly
+    per-row work.  Large inputs already arrive in many splits and pass
+    through unchanged, so no shuffle is added at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    planned = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    if planned < slots:
+        return df.repartition(slots)
+    return df

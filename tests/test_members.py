@@ -72,8 +72,7 @@ def test_decode_matches_python(spark, folder):
 def test_decode_edge_cases(spark):
     # Made-up payloads for the test.
     df = spark.createDataFrame([("a=1&a=2&b=%C3%A9+x&c=&d&e=%FF&f=%zz&g=%EF%BF%BD",)], "p string")
-    pairs = forms.decode_form(df["p"], ["a", "b", "c", "d", "e", "f", "g", "h"])
-    r = df.select(*[v.alias(k) for k, v in pairs.items()]).first()
+    r = forms.decode_form(df, "p", ["a", "b", "c", "d", "e", "f", "g", "h"]).first()
     assert (r.a, r.b, r.c, r.d, r.e, r.f, r.g, r.h) == ("2", "é x", "", "", None, None, "�", None)
 
 
