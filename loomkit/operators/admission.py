@@ -29,41 +29,50 @@ class TooManyRounds(RuntimeError):
 
 
 def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Sequence[str],
-                   max_rounds: int = 1000) -> DataFrame:
+                   max_rounds: int = 1000, stats: dict | None = None) -> DataFrame:
     """Ids of the admitted candidates.
 
     ``candidates`` holds only records that passed their own checks and clash
     with no stored record; ``order_col`` is a unique, orderable arrival key
-    and ``keys`` are normalised key columns (NULL matches nothing)."""
+    and ``keys`` are normalised key columns (NULL matches nothing).  Each
+    round is one job: per key the earliest remaining arrival (a grouped
+    minimum), the winners, per key whether a winner holds it, and the
+    round's outcome per record, checkpointed once."""
     checkpoint_dir(candidates.sparkSession)
-    remaining = candidates.select(id_col, order_col, *keys).checkpoint(eager=True)
-    admitted = None
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
-        r = remaining
+    state = candidates.select(id_col, order_col, *keys).checkpoint(eager=True)
+    won_parts = []
+    rounds = 0
+    while not state.isEmpty():
+        if rounds == max_rounds:
+            raise TooManyRounds(f"admission did not settle within {max_rounds} rounds")
+        rounds += 1
+        r = state
         for k in keys:
-            first = (remaining.filter(F.col(k).isNotNull()).groupBy(k)
+            first = (state.filter(F.col(k).isNotNull()).groupBy(k)
                      .agg(F.min(order_col).alias(f"_first_{k}")))
             r = r.join(first, k, "left")
-        wins = None
+        win = None
         for k in keys:
             cond = F.col(k).isNull() | (F.col(order_col) == F.col(f"_first_{k}"))
-            wins = cond if wins is None else wins & cond
-        r = r.withColumn("_win", wins).drop(*[f"_first_{k}" for k in keys]).checkpoint(eager=True)
-        winners = r.filter("_win").select(id_col, order_col, *keys)
-        rest = r.filter(~F.col("_win")).drop("_win")
+            win = cond if win is None else win & cond
+        r = r.withColumn("_win", win).drop(*[f"_first_{k}" for k in keys])
+        held = F.lit(False)
         for k in keys:
-            taken = winners.select(k).filter(F.col(k).isNotNull())
-            rest = rest.join(taken, k, "left_anti")
-        admitted = winners.select(id_col) if admitted is None else admitted.unionByName(winners.select(id_col))
-        admitted = admitted.checkpoint(eager=True)
-        remaining = rest.checkpoint(eager=True)
-    else:
-        if not remaining.isEmpty():
-            raise TooManyRounds(f"admission did not settle within {max_rounds} rounds")
-    if admitted is None:
+            taken = r.filter(F.col("_win") & F.col(k).isNotNull()).select(k).distinct() \
+                .withColumn(f"_held_{k}", F.lit(True))
+            r = r.join(taken, k, "left")
+            held = held | F.coalesce(F.col(f"_held_{k}"), F.lit(False))
+        outcome = F.when(F.col("_win"), F.lit("won")).when(held, F.lit("lost")).otherwise(F.lit("open"))
+        r = r.select(id_col, order_col, *keys, outcome.alias("_outcome")).checkpoint(eager=True)
+        won_parts.append(r.filter(F.col("_outcome") == "won").select(id_col))
+        state = r.filter(F.col("_outcome") == "open").drop("_outcome")
+    if stats is not None:
+        stats["rounds"] = rounds
+    if not won_parts:
         return candidates.sparkSession.createDataFrame([], f"{id_col} {dict(candidates.dtypes)[id_col]}")
+    admitted = won_parts[0]
+    for part in won_parts[1:]:
+        admitted = admitted.unionByName(part)
     return admitted
 
 

@@ -181,3 +181,18 @@ def test_json_round_trip_and_lookup(spark, folder):
         assert (d["id"], d["name"], d["email"], d["username"], d["password"]) == src[r.member_id]
     look = members.member_lookup_case_insensitive(spark, folder, ["FALDRUTEV_0  ", None, "zz"]).collect()
     assert all(norm(r.username) == "faldrutev_0" and r.value == "FALDRUTEV_0  " for r in look)
+
+
+def test_admission_chain(spark):
+    from loomkit.operators import admission
+    # Made-up sign-ups for the test: (id, order, email key, username key).
+    rows = [(1, 1, "a", "x"), (2, 2, "a", "y"), (3, 3, "b", "y"), (4, 4, None, "x"), (5, 5, "c", None),
+            (6, 6, "c", "z"), (7, 7, "d", "z"), (8, 8, "e", "w")]
+    df = spark.createDataFrame(rows, "id long, ord long, e string, u string")
+    got = sorted(r.id for r in admission.admit_in_order(df, "id", "ord", ["e", "u"]).collect())
+    taken, want = set(), []
+    for i, _, e, u in rows:
+        if (e is None or ("e", e) not in taken) and (u is None or ("u", u) not in taken):
+            want.append(i)
+            taken |= {("e", e), ("u", u)}
+    assert got == want == [1, 3, 5, 7, 8]
