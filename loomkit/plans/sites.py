@@ -18,12 +18,18 @@ def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "site_configs", ["config_id", "file_path", "data", "loaded_at"]))
 
 
-def accepted_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def accepted_documents(spark: SparkSession, data_dir: str,
+                       keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: well-formed documents rooted at ``appcmd``
     without a DOCTYPE, with their parsed sites, and every other row with a
     reason.  Accepted rows carry ``is_latest``: no other accepted row has the
-    same file path and a later load (ties: the larger config id)."""
+    same file path and a later load (ties: the larger config id).
+
+    Each document is parsed exactly once: the parsed summaries (and the text,
+    when ``keep_text``) are checkpointed, and every later step reads them."""
     shredded = xmldocs.shred(_configs(spark, data_dir))
+    cols = ["config_id", "file_path", "loaded_at", "doc"] + (["data"] if keep_text else [])
+    shredded = shredded.select(*cols).checkpoint(eager=True)
     accepted = shredded.filter(F.col("doc.ok"))
     quarantine = shredded.filter(~F.col("doc.ok")).select("config_id", F.col("doc.reason").alias("reason"))
     newest = (accepted.groupBy("file_path")
@@ -38,7 +44,7 @@ def site_config_ingest(spark: SparkSession, data_dir: str, write: bool = True) -
     """Accepted documents with their site, binding and directory counts and
     whether they are the latest load of their file; rejected rows go to a
     quarantine table with a reason."""
-    accepted, quarantine = accepted_documents(spark, data_dir)
+    accepted, quarantine = accepted_documents(spark, data_dir, keep_text=write)
     out = accepted.select(
         "config_id", "file_path", "loaded_at",
         F.size("doc.sites").cast("int").alias("n_sites"),
@@ -111,7 +117,7 @@ def site_fragment_by_name(spark: SparkSession, data_dir: str, site_name: str = D
     ``site_name`` (exact), in document order.  Documents are filtered to
     those with a match from the parsed names first, so the text is only
     sliced where needed."""
-    accepted, _ = accepted_documents(spark, data_dir)
+    accepted, _ = accepted_documents(spark, data_dir, keep_text=True)
     hits = accepted.filter(F.exists("doc.sites", lambda s: F.coalesce(s["name"] == site_name, F.lit(False))))
     out = hits.select("config_id", xmldocs.fragment_udf(site_name)(F.col("data")).alias("f"))
     return out.select("config_id", F.col("f.n").alias("n_matches"), F.col("f.fragment").alias("fragment"))
@@ -128,7 +134,7 @@ def _read_back(df: DataFrame) -> DataFrame:
 def site_config_replace_nth(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Replace the first site name and the first two binding addresses,
     counted over the whole document, and read the values back."""
-    accepted, _ = accepted_documents(spark, data_dir)
+    accepted, _ = accepted_documents(spark, data_dir, keep_text=True)
     edited = accepted.select("config_id", F.from_json(xmldocs.edit_udf("nth", domain)(F.col("data")), xmldocs.EDIT_SCHEMA).alias("e"))
     edited = edited.select("config_id", F.col("e.data").alias("data"))
     return _read_back(edited).select("config_id", "data", "first_site_name", "binding_1", "binding_2")
@@ -138,7 +144,7 @@ def site_config_rename_default(spark: SparkSession, data_dir: str, domain: str =
                                site_name: str = DEFAULT_SITE) -> DataFrame:
     """Rename the first site called ``site_name`` to ``domain`` and point its
     first two bindings at it; other documents stay unchanged."""
-    accepted, _ = accepted_documents(spark, data_dir)
+    accepted, _ = accepted_documents(spark, data_dir, keep_text=True)
     edited = accepted.select("config_id", F.from_json(xmldocs.edit_udf("rename", domain, site_name)(F.col("data")),
                                                       xmldocs.EDIT_SCHEMA).alias("e"))
     return edited.select("config_id", F.col("e.data").alias("data"),
