@@ -18,8 +18,11 @@ from loomkit.functions import paths
 
 def tree_nodes(df: DataFrame, path_col: str = "node_path") -> tuple[DataFrame, DataFrame]:
     """Distinct nodes with parsed ``levels``, and the rows whose path does
-    not parse (with a reason), as ``(nodes, quarantine)``."""
-    distinct = df.dropDuplicates([path_col])
+    not parse (with a reason), as ``(nodes, quarantine)``.
+
+    Rows with equal paths are copies of one node, so a plain ``distinct``
+    (a hash aggregate on all columns) removes the repeats."""
+    distinct = df.distinct()
     parsed = distinct.withColumn("levels", paths.parse_path(F.col(path_col)))
     good = parsed.filter(F.col("levels").isNotNull())
     bad = parsed.filter(F.col("levels").isNull()).drop("levels").withColumn("reason", F.lit("unparseable_path"))
@@ -33,18 +36,25 @@ def path_list(spark: SparkSession, values: Sequence[str], name: str) -> DataFram
             .filter(F.col("levels").isNotNull()))
 
 
+def existing(listed: DataFrame, nodes: DataFrame, col: str) -> DataFrame:
+    """The listed paths that are nodes of the tree.  The tree streams through
+    a broadcast hash join against the (parameter-sized) list."""
+    found = nodes.select("levels").join(F.broadcast(listed), "levels")
+    return found.dropDuplicates([col])
+
+
 def subtree(nodes: DataFrame, roots: DataFrame, root_col: str = "root_path") -> DataFrame:
     """Each existing root with every node whose levels start with the
     root's levels, whole label by whole label, and ``depth_below``.
 
     Each node emits its prefixes (rows x depth) and meets the listed roots
     in a broadcast equi-join; the listed roots are as many as requested."""
-    existing = roots.join(nodes.select("levels"), "levels", "left_semi")
+    found = existing(roots, nodes, root_col)
     expanded = nodes.select("node_path", "node_name",
                             F.explode(paths.prefixes(F.col("levels"))).alias("p"))
     keyed = expanded.select("node_path", "node_name", F.col("p.prefix").alias("levels"),
                             F.col("p.distance").cast("int").alias("depth_below"))
-    return keyed.join(F.broadcast(existing), "levels").select(root_col, "node_path", "node_name", "depth_below")
+    return keyed.join(F.broadcast(found), "levels").select(root_col, "node_path", "node_name", "depth_below")
 
 
 def ancestors(nodes: DataFrame, targets: DataFrame, target_col: str = "target_path") -> DataFrame:
@@ -52,8 +62,8 @@ def ancestors(nodes: DataFrame, targets: DataFrame, target_col: str = "target_pa
     target included; missing intermediate nodes are skipped) and the
     distance up from the target.  Only the targets' prefixes are exploded;
     they meet the tree in an equi-join."""
-    existing = targets.join(nodes.select("levels"), "levels", "left_semi")
-    wanted = existing.select(target_col, F.explode(paths.prefixes(F.col("levels"))).alias("p")).select(
+    found = existing(targets, nodes, target_col)
+    wanted = found.select(target_col, F.explode(paths.prefixes(F.col("levels"))).alias("p")).select(
         target_col, F.col("p.prefix").alias("levels"), F.col("p.distance").cast("int").alias("distance"))
     return (nodes.join(F.broadcast(wanted), "levels")
             .select(target_col, "node_path", "node_name", "distance"))
@@ -82,15 +92,15 @@ def ancestors_recursive(nodes: DataFrame, targets: DataFrame, target_col: str =
 def top_branch(nodes: DataFrame, listed: DataFrame, listed_col: str = "listed_path") -> DataFrame:
     """For each existing listed node below the root, every node sharing its
     first label (as a whole label), plus the root when it exists."""
-    existing = (listed.join(nodes.select("levels"), "levels", "left_semi")
-                .filter(F.size("levels") >= 1)
-                .select(listed_col, F.col("levels")[0].alias("top")))
+    found = (existing(listed, nodes, listed_col)
+             .filter(F.size("levels") >= 1)
+             .select(listed_col, F.col("levels")[0].alias("top")))
     branch = (nodes.filter(F.size("levels") >= 1).withColumn("top", F.col("levels")[0])
-              .join(F.broadcast(existing), "top").select(listed_col, "node_path", "node_name"))
+              .join(F.broadcast(found), "top").select(listed_col, "node_path", "node_name"))
     # Distinct paths leave at most one root row; it is attached to every
     # listed path as a scalar, so no join is planned for it.
     root = nodes.filter(F.size("levels") == 0).select(F.struct("node_path", "node_name")).scalar()
-    with_root = (existing.select(listed_col, root.alias("r")).filter(F.col("r").isNotNull())
+    with_root = (found.select(listed_col, root.alias("r")).filter(F.col("r").isNotNull())
                  .select(listed_col, "r.node_path", "r.node_name"))
     return branch.unionByName(with_root)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
 from loomkit.operators import features, models
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread
 
 
 def _listings(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -313,7 +313,7 @@ FROM car_listings
 # ---------------------------------------------------------------- text features
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _listings(spark, data_dir, ["listing_id", "description"])
+    df = spread(_listings(spark, data_dir, ["listing_id", "description"]))
     return df.select("listing_id", features.tokenize(F.col("description")).alias("tokens"))
 
 

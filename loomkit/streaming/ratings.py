@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
-from loomkit.session import work_path
+from loomkit.session import use_utc, work_path
 
 RATING_SCHEMA = StructType([
     StructField("user_id", LongType()),
@@ -61,6 +61,7 @@ def ingest_ratings(spark: SparkSession, source: str, paths: IngestPaths,
     Exact repeats carry the same arrival time, so deduplicating on all five
     columns with a watermark on ``ingested_at`` drops every repeat while the
     state for times older than ``lateness`` is evicted."""
+    use_utc(spark)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -117,6 +118,7 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
     rated; late rows are written to a side output and not counted.  Each
     micro-batch's output is keyed by its batch id and overwritten when the
     batch is replayed, so restarts neither lose nor double-count rows."""
+    use_utc(spark)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
