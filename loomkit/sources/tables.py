@@ -59,3 +59,15 @@ def spread(df: DataFrame) -> DataFrame:
     if planned < slots:
         return df.repartition(slots)
     return df
+
+
+def read_documents(spark: SparkSession, path: str, loaded_at=None) -> DataFrame:
+    """Load every file under ``path`` as one row: ``file_path``, ``data`` (the
+    whole text) and ``loaded_at`` (the load time, or the given fixed time so
+    that runs can be compared)."""
+    from pyspark.sql import functions as F
+
+    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    df = spark.read.text(path, wholetext=True)
+    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("data"),
+                     stamp.alias("loaded_at"))
