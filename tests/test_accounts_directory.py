@@ -17,6 +17,7 @@ CASES = [
     (accounts.login_trim_pad, accounts.LOGIN_TRIM_PAD_SQL),
     (accounts.accounts_append_identity, accounts.ACCOUNTS_APPEND_IDENTITY_SQL),
     (directory.person_directory_join, directory.PERSON_DIRECTORY_JOIN_SQL),
+    (directory.customer_directory_join, directory.CUSTOMER_DIRECTORY_JOIN_SQL),
     (directory.people_with_email, directory.PEOPLE_WITH_EMAIL_SQL),
     (directory.people_full_name, directory.PEOPLE_FULL_NAME_SQL),
     (directory.contact_emails_union, directory.CONTACT_EMAILS_UNION_SQL),
@@ -33,3 +34,15 @@ def test_matches_sql(spark, sf_small, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_scalar_lookup_fails_on_several_rows(spark):
+    from loomkit.operators.relational import scalar_lookup
+    outer = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    one = spark.createDataFrame([(1, "x"), (2, "y")], "k int, w string")
+    assert sorted(map(tuple, scalar_lookup(outer, one, "k", ["w"]).collect())) == [(1, "a", "x"), (2, "b", "y"), (3, "c", None)]
+    two = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, w string")
+    with pytest.raises(Exception, match="TOO_MANY_ROWS"):
+        scalar_lookup(outer, two, "k", ["w"]).count()
+    unused = spark.createDataFrame([(1, "x"), (9, "y"), (9, "z")], "k int, w string")
+    assert scalar_lookup(outer, unused, "k", ["w"]).count() == 3
