@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.session import checkpoint_dir
+from loomkit.session import checkpoint_dir, checkpointed
 
 
 class TooManyRounds(RuntimeError):
@@ -39,7 +39,7 @@ def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Seq
     minimum), the winners, per key whether a winner holds it, and the
     round's outcome per record, checkpointed once."""
     checkpoint_dir(candidates.sparkSession)
-    state = candidates.select(id_col, order_col, *keys).checkpoint(eager=True)
+    state = checkpointed(candidates.select(id_col, order_col, *keys))
     won_parts = []
     rounds = 0
     while not state.isEmpty():
@@ -63,7 +63,7 @@ def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Seq
             r = r.join(taken, k, "left")
             held = held | F.coalesce(F.col(f"_held_{k}"), F.lit(False))
         outcome = F.when(F.col("_win"), F.lit("won")).when(held, F.lit("lost")).otherwise(F.lit("open"))
-        r = r.select(id_col, order_col, *keys, outcome.alias("_outcome")).checkpoint(eager=True)
+        r = checkpointed(r.select(id_col, order_col, *keys, outcome.alias("_outcome")))
         won_parts.append(r.filter(F.col("_outcome") == "won").select(id_col))
         state = r.filter(F.col("_outcome") == "open").drop("_outcome")
     if stats is not None:

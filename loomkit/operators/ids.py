@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import checkpoint_dir
+from loomkit.session import checkpoint_dir, checkpointed
 
 
 def _partitions_for(df: DataFrame) -> int:
@@ -33,7 +33,7 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], name: str,
     n = partitions or _partitions_for(df)
     keyed = df.withColumn("_ord", F.struct(*order))
     laid_out = keyed.repartitionByRange(n, "_ord").sortWithinPartitions("_ord")
-    fixed = laid_out.checkpoint(eager=True)
+    fixed = checkpointed(laid_out)
     tagged = (fixed.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))

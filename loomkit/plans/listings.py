@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
 from loomkit.operators import features, models
+from loomkit.session import checkpointed
 from loomkit.sources.tables import read_table, spread
 
 
@@ -480,7 +481,7 @@ def description_word2vec(spark: SparkSession, data_dir: str, vector_size: int =
     if write:
         vectors = spark.read.parquet(write_version(vectors, "word_vectors"))
     else:
-        vectors = vectors.checkpoint(eager=True)
+        vectors = checkpointed(vectors)
     return mean_word_vectors(words, vectors, vector_size)
 
 
@@ -533,5 +534,5 @@ def description_word_synonyms(spark: SparkSession, data_dir: str,
     """Three nearest other words of each query word by cosine similarity of
     the learned word vectors."""
     vectors = fit_word_vectors(description_words(spark, data_dir), vector_size, seed)
-    vectors = vectors.checkpoint(eager=True)
+    vectors = checkpointed(vectors)
     return nearest_words(vectors, list(query_words), k)

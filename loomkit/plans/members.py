@@ -14,6 +14,7 @@ from loomkit.functions.strings import normalized_key
 from loomkit.operators import admission, models
 from loomkit.operators.ids import sequential_ids
 from loomkit.operators.relational import anti_join_any_key, any_key_lookup
+from loomkit.session import checkpointed
 from loomkit.sources.sinks import write_version
 from loomkit.sources.tables import read_table, spread
 
@@ -203,10 +204,10 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(spark, data_dir, ["member_id", "email", "username"])
     stored_e = members.select(normalized_key(F.col("email")).alias("email_key")).filter("email_key IS NOT NULL").distinct()
     stored_u = members.select(normalized_key(F.col("username")).alias("username_key")).filter("username_key IS NOT NULL").distinct()
-    posts = (posts.join(stored_e.withColumn("_se", F.lit(True)), "email_key", "left")
+    posts = checkpointed(posts.join(stored_e.withColumn("_se", F.lit(True)), "email_key", "left")
              .join(stored_u.withColumn("_su", F.lit(True)), "username_key", "left")
              .withColumn("member_clash", F.coalesce(F.col("_se"), F.lit(False)) | F.coalesce(F.col("_su"), F.lit(False)))
-             .drop("_se", "_su")).checkpoint(eager=True)
+             .drop("_se", "_su"))
     candidates = posts.filter(F.col("token_ok") & (F.size("rule_errors") == 0) & ~F.col("member_clash"))
     admitted = admission.admit_in_order(candidates, "post_id", "_ord", ["email_key", "username_key"])
     holders = posts.join(admitted, "post_id", "left_semi").select("_ord", "email_key", "username_key")
@@ -231,7 +232,7 @@ def member_registration(spark: SparkSession, data_dir: str, write: bool = True)
     ``created_at`` = arrival time) appended to a new version of the member
     table; the JSON reply ``{errors, success}`` of every post is written
     beside it."""
-    judged = admit_registrations(spark, data_dir).checkpoint(eager=True)
+    judged = checkpointed(admit_registrations(spark, data_dir))
     if write:
         salt = F.substring(F.sha2(F.concat_ws(":", F.lit("salt"), F.col("post_id").cast("string"),
                                               F.col("session_token")), 256), 1, 16)
@@ -271,7 +272,7 @@ def member_login(spark: SparkSession, data_dir: str, write: bool = True) -> Data
         F.when(F.col("token_ok"), errors).otherwise(F.array().cast("array<string>")).alias("errors"),
         (F.col("token_ok") & matched & verified).alias("success"))
     if write:
-        out = out.checkpoint(eager=True)
+        out = checkpointed(out)
         cookies = (out.filter(F.col("success") & F.col("remember_me").isNotNull())
                    .join(members, "member_id").select("post_id", member_json(members).alias("cookie")))
         write_version(cookies, "remember_me_cookies")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loomkit.functions import paths
 from loomkit.operators import hierarchy
 from loomkit.operators.ids import sequential_ids
+from loomkit.session import checkpointed
 from loomkit.sources.sinks import write_version
 from loomkit.sources.tables import read_table
 
@@ -100,7 +101,7 @@ def insert_children_into(nodes: DataFrame, requests: DataFrame, write: bool = Tr
     version of the tree table.  Existing rows are unchanged."""
     added = hierarchy.insert_children(nodes, requests)
     if write:
-        added = added.checkpoint(eager=True)
+        added = checkpointed(added)
         target = write_version(nodes.select("node_path", "node_name"), "org_tree")
         added.select("node_path", "node_name").write.mode("append").parquet(target)
     return added

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import dates
 from loomkit.operators import models
+from loomkit.session import checkpointed
 from loomkit.sources.tables import read_table
 
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
@@ -195,7 +196,7 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
         u = usable_ratings(_ratings(spark, data_dir, COLUMNS)).select(
             F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
             "rating", models.split_part(seed, ["user_id", "movie_id"], test_share).alias("part"))
-        u = u.checkpoint(eager=True)
+        u = checkpointed(u)
         train = u.filter(F.col("part") == "train")
         test = u.filter(F.col("part") == "test")
         als = ALS(rank=rank, maxIter=max_iter, seed=seed, userCol="user", itemCol="item",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import xmldocs
+from loomkit.session import checkpointed
 from loomkit.sources.sinks import write_version
 from loomkit.sources.tables import read_table, spread
 
@@ -29,7 +30,7 @@ def accepted_documents(spark: SparkSession, data_dir: str,
     when ``keep_text``) are checkpointed, and every later step reads them."""
     shredded = xmldocs.shred(_configs(spark, data_dir))
     cols = ["config_id", "file_path", "loaded_at", "doc"] + (["data"] if keep_text else [])
-    shredded = shredded.select(*cols).checkpoint(eager=True)
+    shredded = checkpointed(shredded.select(*cols))
     accepted = shredded.filter(F.col("doc.ok"))
     quarantine = shredded.filter(~F.col("doc.ok")).select("config_id", F.col("doc.reason").alias("reason"))
     newest = (accepted.groupBy("file_path")

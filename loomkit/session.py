@@ -46,3 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused location for a table written by one job run."""
     return f"{checkpoint_dir(spark)}/loomkit/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
+    so later steps (and retries after a lost executor) read the stored rows
+    instead of recomputing them."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

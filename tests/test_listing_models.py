@@ -137,3 +137,9 @@ def test_synonyms_are_top_cosine(spark, sf_small):
         assert [r.word for r in got] == [w for _, w in sims]
         assert np.allclose([r.similarity for r in got], [-s for s, _ in sims])
     assert not [r for r in out if r.query_word == "no-such-word"]
+
+
+def test_preference_classifier_beats_majority_at_scale(spark, data_root):
+    r = listings.listing_preference_classifier(spark, f"{data_root}/sf0.1").first()
+    assert r.n_test >= 1000
+    assert r.accuracy >= 0.68 and r.accuracy > r.majority_share
