@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java's ``\s``: space, tab, newline, vertical tab, form feed, carriage return.
@@ -41,10 +41,13 @@ def frequency_index(df: DataFrame, col: str, index_name: str, count_name: str =
     frequency, ties in ascending code-point order.
 
     Counting is a partial aggregate, so a hot value costs one row per task;
-    only the (small) table of distinct values is ranked."""
+    the table of distinct values is then numbered in parallel, so a column
+    with very many distinct values never meets in one task."""
+    from loomkit.operators.ids import sequential_ids
+
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.orderBy(F.col(count_name).desc(), F.col(col).asc())
-    return counts.withColumn(index_name, (F.row_number().over(w) - 1).cast("int"))
+    numbered = sequential_ids(counts, [F.col(count_name).desc(), F.col(col).asc()], index_name, start=0)
+    return numbered.withColumn(index_name, F.col(index_name).cast("int"))
 
 
 def tokenize(text: Column) -> Column:

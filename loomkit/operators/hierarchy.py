@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import paths
+from loomkit.operators.ids import sequential_ids
 
 
 def tree_nodes(df: DataFrame, path_col: str = "node_path") -> tuple[DataFrame, DataFrame]:
@@ -133,10 +134,12 @@ def insert_children(nodes: DataFrame, requests: DataFrame) -> DataFrame:
            .join(child_stats, "parent_levels", "left"))
     childless = F.col("lo").isNull()
     group = F.when(childless, F.lit("any")).otherwise(F.col("side"))
-    w = Window.partitionBy("parent_levels", "_group").orderBy("request_id")
-    ranked = (req.withColumn("_group", group)
-              .withColumn("_k", F.row_number().over(w))
-              .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy("parent_levels", "_group"))))
+    req = req.withColumn("_group", group)
+    # Requests are numbered per (parent, side) in parallel, so a parent that
+    # receives a large share of all requests is spread over many tasks.
+    sizes = req.groupBy("parent_levels", "_group").agg(F.count(F.lit(1)).alias("_m"))
+    ranked = (sequential_ids(req, [F.col("request_id")], "_k", start=1, group_by=["parent_levels", "_group"])
+              .join(sizes, ["parent_levels", "_group"]))
     label = (F.when(childless, F.col("_k"))
              .when(F.col("side") == "last", F.col("hi") + F.col("_k"))
              .otherwise(F.col("lo") - (F.col("_m") - F.col("_k") + 1)))

@@ -1,11 +1,13 @@
-"""Consecutive numbering of a whole table without a single-task window.
+"""Consecutive numbering of a whole table, or of each group, without a
+single-task window.
 
-A global ``row_number()`` moves every row into one task.  Here rows are
-range-partitioned and sorted on the order key, the sorted layout is
-checkpointed so that its bounds are fixed once, each partition is counted,
-and a tiny table of cumulative offsets (one row per partition) is broadcast
-back.  Every row then gets ``start + offset of its partition + its position
-in the partition``."""
+A global ``row_number()`` moves every row into one task, and one numbered
+per group moves a hot group into one task.  Here rows are range-partitioned
+and sorted on (group, order), the sorted layout is checkpointed so that its
+bounds are fixed once, and each partition's rows are counted per group.  A
+small table of cumulative offsets (one row per partition and group piece)
+is joined back, and every row gets ``start + offset of its piece + its
+position in the piece``.  A hot group simply spans several partitions."""
 
 from __future__ import annotations
 
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import checkpoint_dir, checkpointed
+from loomkit.session import checkpointed
 
 
 def _partitions_for(df: DataFrame) -> int:
@@ -22,27 +24,29 @@ def _partitions_for(df: DataFrame) -> int:
 
 
 def sequential_ids(df: DataFrame, order: Sequence[Column], name: str,
-                   start: int | Column = 1, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = start, start + 1, ... following ``order``.
-
-    ``order`` must be a total order (break ties on a unique key) for the
-    numbering to be reproducible.  ``start`` may be a one-row aggregate
-    column, such as the current maximum id plus one, given as a literal or a
-    scalar subquery column."""
-    checkpoint_dir(df.sparkSession)
+                   start: int | Column = 1, partitions: int | None = None,
+                   group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` = start, start + 1, ... following ``order`` (restarting in
+    every group of ``group_by`` columns).
+
+    ``order`` holds columns or sort orders (``col.desc()``) and must be a
+    total order within a group (break ties on a unique key) for the
+    numbering to be reproducible.  ``start`` may be a scalar
+    column, such as the current maximum id plus one."""
     n = partitions or _partitions_for(df)
-    keyed = df.withColumn("_ord", F.struct(*order))
-    laid_out = keyed.repartitionByRange(n, "_ord").sortWithinPartitions("_ord")
-    fixed = checkpointed(laid_out)
-    tagged = (fixed.withColumn("_pid", F.spark_partition_id())
+    groups = list(group_by)
+    sort_by = [F.col(g) for g in groups] + list(order)
+    laid_out = checkpointed(df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by))
+    tagged = (laid_out.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
+    pieces = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_pid", *groups, "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     base = F.lit(start) if not isinstance(start, Column) else start
-    out = (tagged.join(F.broadcast(offsets), "_pid")
-           .withColumn(name, (base + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("bigint")))
-    return out.drop("_ord", "_pid", "_pos", "_off")
+    if not groups:
+        offsets = F.broadcast(offsets)
+    out = (tagged.join(offsets, ["_pid", *groups])
+           .withColumn(name, (base + F.col("_off") + F.col("_pos") - F.col("_first")).cast("bigint")))
+    return out.drop("_pid", "_pos", "_off", "_first")

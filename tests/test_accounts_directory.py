@@ -46,3 +46,19 @@ def test_scalar_lookup_fails_on_several_rows(spark):
         scalar_lookup(outer, two, "k", ["w"]).count()
     unused = spark.createDataFrame([(1, "x"), (9, "y"), (9, "z")], "k int, w string")
     assert scalar_lookup(outer, unused, "k", ["w"]).count() == 3
+
+
+def test_sequential_ids_global_and_grouped(spark):
+    from pyspark.sql import functions as F
+    from loomkit.operators.ids import sequential_ids
+    # A hot group holding most rows, plus small groups.
+    rows = [("hot", i) for i in range(500)] + [("a", 3), ("a", 1), ("b", 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    out = sequential_ids(df, [F.col("v").desc(), F.col("g")], "n", start=10, partitions=7).collect()
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert {(r.g, r.v): r.n for r in out} == {r: 10 + i for i, r in enumerate(ordered)}
+    grouped = sequential_ids(df, [F.col("v")], "k", start=1, partitions=7, group_by=["g"]).collect()
+    got = {(r.g, r.v): r.k for r in grouped}
+    assert got[("a", 1)] == 1 and got[("a", 3)] == 2 and got[("b", 7)] == 1
+    assert sorted(got[("hot", i)] for i in range(500)) == list(range(1, 501))
+    assert all(got[("hot", i)] == i + 1 for i in range(500))
