@@ -409,7 +409,7 @@ def encoded_listing_features(df: DataFrame) -> DataFrame:
 
 
 def _complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _listings(spark, data_dir, ["listing_id", "origin", "model", "rating", "price", "preference"])
+    df = spread(_listings(spark, data_dir, ["listing_id", "origin", "model", "rating", "price", "preference"]))
     return df.filter(F.col("origin").isNotNull() & F.col("model").isNotNull()
                      & F.col("rating").isNotNull() & F.col("price").isNotNull())
 

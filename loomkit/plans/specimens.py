@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import features, models
 from loomkit.operators.delimited import parse_lines
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "class"
@@ -16,7 +16,7 @@ LABEL = "class"
 
 def parsed_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its parsed fields, blank flag and failure reason."""
-    df = read_table(spark, data_dir, "specimen_lines", ["source_file", "line_no", "line"])
+    df = spread(read_table(spark, data_dir, "specimen_lines", ["source_file", "line_no", "line"]))
     return parse_lines(df, "line", MEASURES, [LABEL])
 
 
