@@ -55,8 +55,7 @@ def spread(df: DataFrame) -> DataFrame:
     per-row work.  Large inputs already arrive in many splits and pass
     through unchanged, so no shuffle is added at scale."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    planned = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
-    if planned < slots:
+    if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 

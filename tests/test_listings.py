@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from loomkit.plans import listings
 from tests.oracle import assert_same

@@ -7,7 +7,13 @@ from loomkit.plans import accounts, directory, listings, members, org_tree, rati
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 NO_NESTED_LOOPS = [members.registration_new_identities, members.member_login, org_tree.org_tree_subtree,

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loomkit.operators.delimited import parse_lines
 from loomkit.plans import specimens

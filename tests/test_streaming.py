@@ -1,11 +1,6 @@
 import datetime as dt
-import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
-from loomkit.plans import ratings
 from loomkit.streaming import ratings as streams
 from tests.oracle import assert_same
 
