@@ -199,8 +199,12 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
         u = checkpointed(u)
         train = u.filter(F.col("part") == "train")
         test = u.filter(F.col("part") == "test")
+        # Factor blocks set the parallelism of every ALS iteration; follow
+        # the session's shuffle width so larger clusters get more blocks.
+        blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
         als = ALS(rank=rank, maxIter=max_iter, seed=seed, userCol="user", itemCol="item",
-                  ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
+                  ratingCol="rating", coldStartStrategy="nan", nonnegative=False,
+                  numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5)
         _MODELS[key] = (als.fit(train), train, test)
     return _MODELS[key]
 
