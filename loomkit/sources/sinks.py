@@ -1,6 +1,7 @@
-"""Writers.  Stored Parquet tables are immutable, so a change is published as
-a new table version at a fresh path, and readers switch to that path in one
-step.  A writer never overwrites a path its own plan reads."""
+"""Writers.  Stored Parquet tables are immutable, so a change, including
+replacing a table's whole content, is published as a new table version at
+a fresh path, and readers switch to that path in one step.  Writers never
+delete or overwrite existing data."""
 
 from __future__ import annotations
 
@@ -26,12 +27,6 @@ def write_version(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return target
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Drop and recreate the table stored at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def append_table(df: DataFrame, path: str) -> str:
     """Append the rows of ``df`` to the table stored at ``path``."""
     df.write.mode("append").parquet(path)

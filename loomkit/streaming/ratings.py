@@ -8,18 +8,20 @@ arrived too late and keeps daily per-movie counts and means.
 Both stages survive stops and restarts: progress lives in checkpoint
 folders, the file sink commits each micro-batch atomically through its
 metadata log, and the rollup writes each micro-batch's partial aggregates
-under its batch id, so a re-run batch overwrites its own output instead of
-adding to it.  Neither stage keeps unbounded state: deduplication is keyed
+under its batch id; a batch replayed after a failure writes a second
+attempt beside the first, and readers take one attempt per batch id, so
+nothing is lost, counted twice or deleted.  Neither stage keeps unbounded state: deduplication is keyed
 on the arrival time and evicted by the watermark, and the rollup keeps
 only per-batch partial sums that are merged when read."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from loomkit.session import use_utc, work_path
 
@@ -116,8 +118,10 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
 
     A row is late when it arrived more than ``max_delay_days`` after it was
     rated; late rows are written to a side output and not counted.  Each
-    micro-batch's output is keyed by its batch id and overwritten when the
-    batch is replayed, so restarts neither lose nor double-count rows."""
+    micro-batch's output is keyed by its batch id and an attempt id; a
+    replayed batch (same offsets, same rows) adds another attempt, and
+    readers keep the first attempt of each batch, so restarts neither lose
+    nor double-count rows."""
     use_utc(spark)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
@@ -126,13 +130,13 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
     late = (F.col("ingested_at").cast("double") - F.col("rated_at").cast("double")) > max_delay_days * 86400.0
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         marked = batch.withColumn("_late", late)
-        (marked.filter("_late").drop("_late").write.mode("overwrite")
-         .parquet(f"{paths.late}/batch_id={batch_id}"))
+        marked.filter("_late").drop("_late").write.parquet(f"{paths.late}/{attempt}")
         (marked.filter(~F.col("_late"))
          .groupBy("movie_id", F.to_date("rated_at").alias("day"))
          .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-         .write.mode("overwrite").parquet(f"{paths.partials}/batch_id={batch_id}"))
+         .write.parquet(f"{paths.partials}/{attempt}"))
 
     q = (stream.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", paths.checkpoint)
@@ -140,10 +144,23 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
     q.awaitTermination()
 
 
+def first_attempts(df: DataFrame) -> DataFrame:
+    """Rows of one attempt per batch id (the smallest attempt id), so a
+    replayed batch is read once.  The attempt table has one row per batch."""
+    chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+
+
+def read_late(spark: SparkSession, paths: RollupPaths) -> DataFrame:
+    schema = StructType(RATING_SCHEMA.fields + [StructField("batch_id", LongType()),
+                                                StructField("attempt", StringType())])
+    return first_attempts(spark.read.schema(schema).parquet(paths.late)).drop("batch_id", "attempt")
+
+
 def read_daily(spark: SparkSession, paths: RollupPaths) -> DataFrame:
     """Daily counts and means merged from all committed partial aggregates."""
-    schema = "movie_id bigint, day date, n bigint, s double, batch_id bigint"
-    partials = spark.read.schema(schema).parquet(paths.partials)
+    schema = "movie_id bigint, day date, n bigint, s double, batch_id bigint, attempt string"
+    partials = first_attempts(spark.read.schema(schema).parquet(paths.partials))
     return (partials.groupBy("movie_id", "day")
             .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
 

@@ -52,12 +52,15 @@ def test_literal_and_documents(spark, tmp_path):
     assert docs[0].file_path.endswith("a.xml") and docs[0].loaded_at == when
 
 
-def test_replace_and_append(spark, tmp_path):
-    target = str(tmp_path / "t")
-    sinks.replace_table(spark.range(5), target)
-    sinks.replace_table(spark.range(3), target)
-    sinks.append_table(spark.range(10, 12), target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2, 10, 11]
+def test_versions_and_append(spark):
+    first = sinks.write_version(spark.range(5), "t")
+    second = sinks.write_version(spark.range(3), "t")
+    assert first != second
+    sinks.append_table(spark.range(10, 12), second)
+    assert sorted(r.id for r in spark.read.parquet(second).collect()) == [0, 1, 2, 10, 11]
+    assert spark.read.parquet(first).count() == 5
+
+def test_lookup_layout(spark, tmp_path):
     laid = sinks.write_lookup_layout(spark.range(100).withColumn("k", F.col("id") % 7), str(tmp_path / "l"),
                                      ["k"], "id", 4)
     assert spark.read.parquet(laid).count() == 100

@@ -62,7 +62,7 @@ def test_ingest_independent_of_batches_and_restarts(spark):
     assert set(daily) == set(agg)
     for k, v in agg.items():
         assert daily[k].n_ratings == len(v) and abs(daily[k].mean_rating - sum(v) / len(v)) < 1e-9
-    n_late = spark.read.parquet(roll.late).count()
+    n_late = streams.read_late(spark, roll).count()
     assert n_late + sum(r.n_ratings for r in daily.values()) == len(want)
 
 
@@ -73,3 +73,14 @@ def test_stream_ingest_on_table(spark, sf_small):
 def test_daily_stream_on_table(spark, data_root):
     folder = f"{data_root}/odd"
     assert_same(streams.movie_daily_ratings_stream(spark, folder), streams.MOVIE_DAILY_RATINGS_STREAM_SQL, folder)
+
+
+def test_replayed_batch_is_read_once(spark):
+    base = tempfile.mkdtemp(prefix="replay-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    part = spark.createDataFrame([(7, dt.date(2020, 1, 1), 2, 7.0)], "movie_id long, day date, n long, s double")
+    for attempt in ["a", "b"]:
+        part.write.parquet(f"{base}/partials/batch_id=0/attempt={attempt}")
+    spark.createDataFrame([(7, dt.date(2020, 1, 1), 1, 4.0)], part.schema).write.parquet(
+        f"{base}/partials/batch_id=1/attempt=c")
+    daily = streams.read_daily(spark, streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck")).first()
+    assert daily.n_ratings == 3 and daily.mean_rating == 11.0 / 3
