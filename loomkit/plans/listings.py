@@ -336,7 +336,7 @@ SELECT listing_id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens
 FROM (SELECT listing_id, {_DUCK_TOKENS} AS tokens FROM car_listings)
 """
 
-# Stop words of the original feature demo.
+# Default stop-word list of the description jobs.
 DEFAULT_STOP_WORDS = ["intelektualna", "vlasnist", "bad"]
 
 
