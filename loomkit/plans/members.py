@@ -277,3 +277,28 @@ def member_login(spark: SparkSession, data_dir: str, write: bool = True) -> Data
                    .join(members, "member_id").select("post_id", member_json(members).alias("cookie")))
         write_version(cookies, "remember_me_cookies")
     return out.select("post_id", "member_id", "errors", "success")
+
+
+def member_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose e-mail collides with another member's when case and
+    trailing spaces are ignored (the stored collation), with the earliest
+    holder of that address (by created_at, then member_id).
+
+    One grouped aggregate per address finds the colliding keys and their
+    first holder (partial aggregation, so a hot address costs one row per
+    task); the members are then joined back to the colliding keys."""
+    m = _members(spark, data_dir, ["member_id", "email", "created_at"]).withColumn(
+        "email_key", normalized_key(F.col("email")))
+    groups = (m.filter(F.col("email_key").isNotNull()).groupBy("email_key")
+              .agg(F.count(F.lit(1)).alias("n_holders"),
+                   F.min(F.struct("created_at", "member_id"))["member_id"].alias("first_member_id"))
+              .filter(F.col("n_holders") > 1))
+    return m.join(groups, "email_key").select("email_key", "member_id", "email", "n_holders", "first_member_id")
+
+
+MEMBER_DUPLICATE_EMAILS_SQL = """
+WITH m AS (SELECT member_id, email, created_at, lower(rtrim(email, ' ')) AS email_key FROM members),
+g AS (SELECT email_key, count(*) AS n_holders, arg_min(member_id, (created_at, member_id)) AS first_member_id
+      FROM m WHERE email_key IS NOT NULL GROUP BY email_key HAVING count(*) > 1)
+SELECT m.email_key, m.member_id, m.email, g.n_holders, g.first_member_id FROM m JOIN g USING (email_key)
+"""

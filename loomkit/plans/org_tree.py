@@ -156,3 +156,34 @@ ORG_TREE_DELETE_SUBTREE_SQL = _DUCK_NODES + """
 SELECT node_path, node_name FROM n
 WHERE NOT EXISTS (SELECT 1 FROM l WHERE starts_with(n.node_path, l.p))
 """
+
+
+def org_tree_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes whose parent path has no node (the tree lost an interior unit),
+    with the nearest existing ancestor they could be re-attached to.
+
+    Parents are checked with one anti equi-join on parsed levels; the
+    nearest existing ancestor comes from exploding only the orphans'
+    prefixes and joining them to the tree."""
+    nodes = tree(spark, data_dir)
+    parents = nodes.select(F.col("levels").alias("parent_levels"))
+    with_parent = nodes.filter(F.size("levels") >= 1).withColumn(
+        "parent_levels", F.slice("levels", 1, F.size("levels") - 1))
+    orphans = with_parent.join(parents, "parent_levels", "left_anti")
+    found = hierarchy.ancestors(nodes, orphans.select(F.col("node_path").alias("target_path"), "levels"))
+    nearest = (found.filter(F.col("distance") > 0).groupBy("target_path")
+               .agg(F.min(F.struct("distance", "node_path"))["node_path"].alias("nearest_ancestor")))
+    return (orphans.select("node_path", "node_name",
+                           paths.parent_text(F.col("node_path")).alias("missing_parent"))
+            .join(nearest.withColumnRenamed("target_path", "node_path"), "node_path", "left"))
+
+
+ORG_TREE_ORPHANS_SQL = """
+WITH nodes AS (SELECT node_path, any_value(node_name) AS node_name FROM org_tree GROUP BY node_path),
+o AS (SELECT node_path, node_name, regexp_replace(node_path, '[^/]+/$', '') AS missing_parent FROM nodes
+      WHERE node_path <> '/' AND regexp_replace(node_path, '[^/]+/$', '') NOT IN (SELECT node_path FROM nodes))
+SELECT o.node_path, o.node_name, o.missing_parent,
+       (SELECT n.node_path FROM nodes n WHERE starts_with(o.node_path, n.node_path) AND n.node_path <> o.node_path
+        ORDER BY length(n.node_path) DESC LIMIT 1) AS nearest_ancestor
+FROM o
+"""

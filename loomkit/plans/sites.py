@@ -151,3 +151,17 @@ def site_config_rename_default(spark: SparkSession, data_dir: str, domain: str =
     return edited.select("config_id", F.col("e.data").alias("data"),
                          F.col("e.target_site").alias("renamed_ordinal"),
                          F.col("e.n_bindings").alias("n_bindings_changed"))
+
+
+def site_binding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binding addresses (``ip:port:host``, exact text) claimed by more than
+    one site across the latest load of every configuration file, with the
+    number of claiming sites and files.  One grouped aggregate over the
+    exploded bindings; a hot address costs one partial row per task."""
+    accepted, _ = accepted_documents(spark, data_dir)
+    s = xmldocs.sites(accepted.filter("is_latest"), ["config_id", "file_path"])
+    b = s.select("file_path", "site_ordinal", F.explode("site.bindings").alias("b")).filter(F.col("b.info").isNotNull())
+    return (b.groupBy(F.col("b.info").alias("binding_information"))
+            .agg(F.count_distinct("file_path", "site_ordinal").alias("n_sites"),
+                 F.count_distinct("file_path").alias("n_files"))
+            .filter(F.col("n_sites") > 1))

@@ -161,6 +161,7 @@ def test_new_identities(spark, folder):
 
 
 SQL_CASES = [
+    (members.member_duplicate_emails, members.MEMBER_DUPLICATE_EMAILS_SQL),
     (members.members_constraint_report, members.MEMBERS_CONSTRAINT_REPORT_SQL),
     (members.newest_members_top_n, members.NEWEST_MEMBERS_TOP_N_SQL),
     (members.member_tenure, members.MEMBER_TENURE_SQL),

@@ -13,6 +13,7 @@ CASES = [
     (org_tree.org_tree_ancestors_recursive, org_tree.ORG_TREE_ANCESTORS_RECURSIVE_SQL),
     (org_tree.org_tree_top_branch, org_tree.ORG_TREE_TOP_BRANCH_SQL),
     (org_tree.org_tree_delete_subtree, org_tree.ORG_TREE_DELETE_SUBTREE_SQL),
+    (org_tree.org_tree_orphans, org_tree.ORG_TREE_ORPHANS_SQL),
 ]
 
 

@@ -180,3 +180,21 @@ def test_accounts_xml_round_trip(spark, data_root):
         for c in el:
             if c.tag in ("first_name", "last_name", "login", "role", "email"):
                 assert (c.text or "") == s[c.tag]
+
+
+def test_binding_conflicts(spark, case):
+    folder, exp = case
+    latest = {}
+    for c, v in exp.items():
+        if v is not None and (v[0] not in latest or (v[1], c) > latest[v[0]][0]):
+            latest[v[0]] = ((v[1], c), c)
+    claims = {}
+    for path, (_, c) in latest.items():
+        for i, (_, b, _) in enumerate(exp[c][2], 1):
+            for x in b:
+                info = x.get("bindingInformation")
+                if info is not None:
+                    claims.setdefault(info, set()).add((path, i))
+    want = {k: (len(v), len({p for p, _ in v})) for k, v in claims.items() if len(v) > 1}
+    got = {r.binding_information: (r.n_sites, r.n_files) for r in sites.site_binding_conflicts(spark, folder).collect()}
+    assert got == want
