@@ -181,19 +181,32 @@ FROM cal LEFT JOIN d USING (day)
 _MODELS: dict = {}
 
 
+def read_ratings_export(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from CSV export files with a header line and inferred column
+    types (inference costs one extra pass over the files)."""
+    from loomkit.sources.tables import read_csv_inferred
+
+    df = read_csv_inferred(spark, path)
+    return df.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
+                     F.col("rating").cast("double"), F.col("rated_at").cast("timestamp"),
+                     F.col("ingested_at").cast("timestamp"))
+
+
 def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 15,
-                       seed: int = 1234, test_share: float = 0.3):
-    """Fit (once per session and data folder) an explicit ALS factorisation
-    on a seeded 70% of the usable (user, movie) pairs.
+                       seed: int = 1234, test_share: float = 0.3, export_path: str | None = None):
+    """Fit (once per session and data source) an explicit ALS factorisation
+    on a seeded 70% of the usable (user, movie) pairs, read from the stored
+    table or, with ``export_path``, from CSV export files.
 
     Returns ``(model, train, test)``.  The split draws on ``(user_id,
     movie_id)`` only, so it does not change with partitioning.  ALS ids are
     32-bit; the table promises ids below 2^31."""
-    key = (spark.sparkContext.applicationId, data_dir, rank, max_iter, seed, test_share)
+    key = (spark.sparkContext.applicationId, data_dir, export_path, rank, max_iter, seed, test_share)
     if key not in _MODELS:
         from pyspark.ml.recommendation import ALS
 
-        u = usable_ratings(_ratings(spark, data_dir, COLUMNS)).select(
+        raw = read_ratings_export(spark, export_path) if export_path else _ratings(spark, data_dir, COLUMNS)
+        u = usable_ratings(raw).select(
             F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
             "rating", models.split_part(seed, ["user_id", "movie_id"], test_share).alias("part"))
         u = checkpointed(u)
@@ -209,10 +222,10 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
     return _MODELS[key]
 
 
-def movie_recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_recommender_evaluation(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
     """Held-out RMSE of the rank-10 factorisation over all test pairs (NaN
     when some pair cannot be scored) and over scorable pairs, with counts."""
-    model, _, test = fitted_recommender(spark, data_dir)
+    model, _, test = fitted_recommender(spark, data_dir, export_path=export_path)
     scored = model.transform(test)
     err = F.pow(F.col("prediction") - F.col("rating"), 2)
     unscorable = F.isnan("prediction")

@@ -55,3 +55,14 @@ def test_subsets_are_subsets(spark, folder):
     assert sub_m.select("movie_id").distinct().count() == 3
     assert sub_m.exceptAll(all_items).count() == 0
     assert all_items.filter("movie_id = 7").count() == 3
+
+
+def test_evaluation_from_csv_export(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    export = str(tmp_path / "ratings_export")
+    spark.read.parquet(f"{folder}/movie_ratings.parquet").write.option("header", True).option(
+        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(export)
+    from_csv = ratings.movie_recommender_evaluation(spark, folder, export_path=export).first()
+    from_table = ratings.movie_recommender_evaluation(spark, folder).first()
+    assert (from_csv.n_test, from_csv.n_unscorable) == (from_table.n_test, from_table.n_unscorable)
+    assert abs(from_csv.rmse_scored - from_table.rmse_scored) < 1e-6
