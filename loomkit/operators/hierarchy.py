@@ -38,9 +38,12 @@ def path_list(spark: SparkSession, values: Sequence[str], name: str) -> DataFram
 
 
 def existing(listed: DataFrame, nodes: DataFrame, col: str) -> DataFrame:
-    """The listed paths that are nodes of the tree.  The tree streams through
-    a broadcast hash join against the (parameter-sized) list."""
-    found = nodes.select("levels").join(F.broadcast(listed), "levels")
+    """The listed paths that are nodes of the tree.
+
+    No broadcast is forced: a short list is broadcast by the planner, and a
+    long one (for example targets derived from the data) is joined by a
+    shuffle, the choice being made from its measured size at run time."""
+    found = nodes.select("levels").join(listed, "levels")
     return found.dropDuplicates([col])
 
 
@@ -49,13 +52,13 @@ def subtree(nodes: DataFrame, roots: DataFrame, root_col: str = "root_path") ->
     root's levels, whole label by whole label, and ``depth_below``.
 
     Each node emits its prefixes (rows x depth) and meets the listed roots
-    in a broadcast equi-join; the listed roots are as many as requested."""
+    in an equi-join, broadcast when the list is small (see ``existing``)."""
     found = existing(roots, nodes, root_col)
     expanded = nodes.select("node_path", "node_name",
                             F.explode(paths.prefixes(F.col("levels"))).alias("p"))
     keyed = expanded.select("node_path", "node_name", F.col("p.prefix").alias("levels"),
                             F.col("p.distance").cast("int").alias("depth_below"))
-    return keyed.join(F.broadcast(found), "levels").select(root_col, "node_path", "node_name", "depth_below")
+    return keyed.join(found, "levels").select(root_col, "node_path", "node_name", "depth_below")
 
 
 def ancestors(nodes: DataFrame, targets: DataFrame, target_col: str = "target_path") -> DataFrame:
@@ -66,7 +69,7 @@ def ancestors(nodes: DataFrame, targets: DataFrame, target_col: str = "target_pa
     found = existing(targets, nodes, target_col)
     wanted = found.select(target_col, F.explode(paths.prefixes(F.col("levels"))).alias("p")).select(
         target_col, F.col("p.prefix").alias("levels"), F.col("p.distance").cast("int").alias("distance"))
-    return (nodes.join(F.broadcast(wanted), "levels")
+    return (nodes.join(wanted, "levels")
             .select(target_col, "node_path", "node_name", "distance"))
 
 
@@ -97,7 +100,7 @@ def top_branch(nodes: DataFrame, listed: DataFrame, listed_col: str = "listed_pa
              .filter(F.size("levels") >= 1)
              .select(listed_col, F.col("levels")[0].alias("top")))
     branch = (nodes.filter(F.size("levels") >= 1).withColumn("top", F.col("levels")[0])
-              .join(F.broadcast(found), "top").select(listed_col, "node_path", "node_name"))
+              .join(found, "top").select(listed_col, "node_path", "node_name"))
     # Distinct paths leave at most one root row; it is attached to every
     # listed path as a scalar, so no join is planned for it.
     root = nodes.filter(F.size("levels") == 0).select(F.struct("node_path", "node_name")).scalar()

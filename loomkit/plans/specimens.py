@@ -87,7 +87,7 @@ def labelled_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     ties alphabetical (exact text, so case variants are separate labels)."""
     u = usable_specimens(spark, data_dir)
     index = features.frequency_index(u, LABEL, "label").select(LABEL, F.col("label").cast("double"))
-    return u.join(F.broadcast(index), LABEL)
+    return u.join(index, LABEL)
 
 
 def specimen_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,9 +146,10 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
 
 def first_attempts(df: DataFrame) -> DataFrame:
     """Rows of one attempt per batch id (the smallest attempt id), so a
-    replayed batch is read once.  The attempt table has one row per batch."""
+    replayed batch is read once.  The attempt table has one row per batch and
+    is broadcast by the planner while it stays small."""
     chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def read_late(spark: SparkSession, paths: RollupPaths) -> DataFrame:
