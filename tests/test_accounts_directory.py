@@ -105,3 +105,12 @@ def test_delete_law(spark, sf_small):
     removed = src.join(kept, "account_id", "left_anti")
     assert removed.count() + kept.count() == src.count()
     assert removed.filter("role IS NULL").count() <= 2
+
+
+def test_directory_layout_round_trip(spark, data_root):
+    folder = f"{data_root}/odd"
+    written = directory.write_directory_layout(spark, folder, buckets=4)
+    for table, path in written.items():
+        src = spark.read.parquet(f"{folder}/{table}.parquet")
+        back = spark.read.parquet(path).select(*src.columns)
+        assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
