@@ -110,7 +110,22 @@ def test_delete_law(spark, sf_small):
 def test_directory_layout_round_trip(spark, data_root):
     folder = f"{data_root}/odd"
     written = directory.write_directory_layout(spark, folder, buckets=4)
-    for table, path in written.items():
+    for table, (_, path) in written.items():
         src = spark.read.parquet(f"{folder}/{table}.parquet")
         back = spark.read.parquet(path).select(*src.columns)
         assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    import contextlib
+    import io
+    people = spark.table(written["people"][0])
+    phones = spark.table(written["person_phones"][0])
+    joined = people.join(phones, "business_entity_id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            joined.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in buf.getvalue()
+    assert "Exchange hashpartitioning" not in buf.getvalue()
