@@ -51,11 +51,19 @@ def subtree(nodes: DataFrame, roots: DataFrame, root_col: str = "root_path") ->
     """Each existing root with every node whose levels start with the
     root's levels, whole label by whole label, and ``depth_below``.
 
-    Each node emits its prefixes (rows x depth) and meets the listed roots
-    in an equi-join, broadcast when the list is small (see ``existing``)."""
+    Each node emits its prefixes at the listed roots' depths and meets the
+    roots in an equi-join, broadcast when the list is small (see
+    ``existing``)."""
     found = existing(roots, nodes, root_col)
-    expanded = nodes.select("node_path", "node_name",
-                            F.explode(paths.prefixes(F.col("levels"))).alias("p"))
+    # Only prefixes as deep as some listed root can match; their depths form
+    # a scalar set bounded by the tree's depth, so each node emits one row
+    # per distinct root depth instead of one per level.
+    depths = found.agg(F.collect_set(F.size("levels"))).scalar()
+    levels = F.col("levels")
+    cut = F.filter(F.col("_depths"), lambda d: d <= F.size(levels))
+    expanded = (nodes.withColumn("_depths", depths)
+                .select("node_path", "node_name", F.explode(F.transform(cut, lambda d: F.struct(
+                    F.slice(levels, 1, d).alias("prefix"), (F.size(levels) - d).alias("distance")))).alias("p")))
     keyed = expanded.select("node_path", "node_name", F.col("p.prefix").alias("levels"),
                             F.col("p.distance").cast("int").alias("depth_below"))
     return keyed.join(found, "levels").select(root_col, "node_path", "node_name", "depth_below")
