@@ -72,10 +72,12 @@ def backfill_vpn_role(df: DataFrame, new_role: str) -> DataFrame:
 def vpn_role_backfill(spark: SparkSession, data_dir: str,
                       new_role: str = DEFAULT_NEW_VPN_ROLE, write: bool = True) -> DataFrame:
     """Fill missing VPN client roles and list every account's final value.
-    The updated table is written as a new version, and the result is read
-    from that version."""
-    filled = backfill_vpn_role(_accounts(spark, data_dir), new_role)
+    The updated table is written as a new version with the outcome counts
+    beside it, and the result is read from that version."""
+    before = _accounts(spark, data_dir)
+    filled = backfill_vpn_role(before, new_role)
     if write:
+        write_version(backfill_counts(before, new_role), "vpn_role_backfill_counts")
         filled = spark.read.parquet(write_version(filled, "accounts"))
     return filled.select("account_id", "login", "vpn_client_role")
 

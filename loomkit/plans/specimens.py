@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import features, models
 from loomkit.operators.delimited import parse_lines
+from loomkit.session import checkpointed
+from loomkit.sources.sinks import write_version
 from loomkit.sources.tables import read_table, spread
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -26,9 +28,19 @@ def usable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "line_no", "line", *MEASURES, LABEL)
 
 
-def specimen_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-blank lines that cannot be parsed, with the first failing reason."""
+def specimen_parse_errors(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Non-blank lines that cannot be parsed, with the first failing reason.
+
+    With ``write``, the parse runs once (checkpointed): usable lines pass on
+    unchanged to a parsed table, and the failing-line count per reason is
+    kept beside it."""
     p = parsed_specimens(spark, data_dir)
+    if write:
+        p = checkpointed(p)
+        write_version(p.filter(~F.col("blank") & F.col("reason").isNull())
+                      .select("source_file", "line_no", *MEASURES, LABEL), "specimens_parsed")
+        write_version(p.filter(F.col("reason").isNotNull()).groupBy("reason")
+                      .agg(F.count(F.lit(1)).alias("n_lines")), "specimen_parse_error_counts")
     return p.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
@@ -152,7 +164,7 @@ _FITTED: dict = {}
 
 
 def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
-                       test_share: float = 0.2, max_iter: int = 100) -> DataFrame:
+                       test_share: float = 0.2, max_iter: int = 100, write: bool = True) -> DataFrame:
     """Multinomial logistic regression of the species on the four measures.
 
     Usable lines are split 80/20 by a seeded draw on the line's identity,
@@ -169,6 +181,15 @@ def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
     test = data.filter(F.col("part") == "test")
     model = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter).fit(train)
     _FITTED[(spark.sparkContext.applicationId, data_dir, "species")] = model
+    if write:
+        # The profile of the measures and the label index, and each measure's
+        # correlation with the label, are kept beside the model.
+        profile = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
+                                    F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
+                                    F.max(c).alias("max")).alias(c) for c in MEASURES + ["label"]])
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("s")) for c in MEASURES + ["label"]])
+        write_version(profile.select(F.inline(rows)).select("column_name", "s.*"), "specimen_profile")
+        write_version(specimen_feature_correlation(spark, data_dir), "specimen_label_correlation")
     metrics = models.classification_metrics(model.transform(test))
     counts = df.agg(F.count_if(F.col("part") == "train").alias("n_train"),
                     F.count_if(F.col("part") == "test").alias("n_test"))
