@@ -44,19 +44,21 @@ def delete_where(df: DataFrame, predicate: Column | None = None,
 
 
 def guarded_update(df: DataFrame, steps: list[tuple[Column, Mapping[str, object]]],
-                   commit_if: Column) -> DataFrame:
+                   check) -> DataFrame:
     """Apply several updates as one all-or-nothing change.
 
-    ``commit_if`` is a boolean scalar computed over the updated frame (for
-    example ``exists`` of the receiving row); when it is false every row keeps
-    its old values, so the result never mixes applied and skipped steps.  The
+    ``check`` receives the updated frame and returns a boolean scalar column
+    (for example ``updated.filter(...).exists()``); the decision to commit
+    is taken from the updated result.  When it is false every row keeps its
+    old values, so the result never mixes applied and skipped steps.  The
     check is a scalar subquery, evaluated once and broadcast to all tasks."""
     touched = {name for _, a in steps for name in a}
     old = {f"_old_{c}": F.col(c) for c in touched}
     both = df.withColumns(old)
     for predicate, assignments in steps:
         both = update_where(both, predicate, assignments)
-    chosen = {c: F.when(commit_if, F.col(c)).otherwise(F.col(f"_old_{c}")) for c in touched}
+    commit = check(both.drop(*old.keys()))
+    chosen = {c: F.when(commit, F.col(c)).otherwise(F.col(f"_old_{c}")) for c in touched}
     return both.withColumns(chosen).drop(*old.keys())
 
 

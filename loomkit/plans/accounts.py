@@ -233,12 +233,12 @@ def guarded_role_transfer(spark: SparkSession, data_dir: str, from_id: int = 1,
     """Move a role between accounts as one all-or-nothing change that
     commits only when the receiving account exists."""
     df = _accounts(spark, data_dir)
-    receiver_exists = df.filter(F.col("account_id") == F.lit(to_id)).exists()
     out = changes.guarded_update(
         df,
         [(F.col("account_id") == F.lit(from_id), {"role": None}),
          (F.col("account_id") == F.lit(to_id), {"role": new_role})],
-        commit_if=receiver_exists)
+        check=lambda updated: updated.filter(
+            (F.col("account_id") == F.lit(to_id)) & (F.col("role") == F.lit(new_role))).exists())
     if write:
         out = spark.read.parquet(write_version(out, "accounts"))
     return out.select(*ACCOUNT_COLUMNS)
