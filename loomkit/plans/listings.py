@@ -84,7 +84,7 @@ def listing_price_binarize(spark: SparkSession, data_dir: str, threshold: float
 
 LISTING_PRICE_BINARIZE_SQL = """
 SELECT listing_id, price,
-       CASE WHEN price IS NULL THEN NULL WHEN price > 45000 THEN 1.0 ELSE 0.0 END AS price_high
+       CAST(CASE WHEN price IS NULL THEN NULL WHEN price > 45000 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS price_high
 FROM car_listings
 """
 
@@ -99,9 +99,9 @@ def listing_rating_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LISTING_RATING_BUCKETS_SQL = """
 SELECT listing_id, rating,
-       CASE WHEN rating >= 80 AND rating < 85 THEN 0.0
-            WHEN rating >= 85 AND rating < 95 THEN 1.0
-            WHEN rating >= 95 AND rating <= 100 THEN 2.0 END AS bucket
+       CAST(CASE WHEN rating >= 80 AND rating < 85 THEN 0.0
+                 WHEN rating >= 85 AND rating < 95 THEN 1.0
+                 WHEN rating >= 95 AND rating <= 100 THEN 2.0 END AS DOUBLE) AS bucket
 FROM car_listings
 """
 

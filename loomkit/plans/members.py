@@ -129,6 +129,7 @@ def members_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEMBERS_CONSTRAINT_REPORT_SQL = """
+SELECT rule, column_name, CAST(n_violations AS BIGINT) AS n_violations FROM (
 SELECT 'primary_key' AS rule, 'member_id' AS column_name,
        (SELECT coalesce(sum(n), 0) FROM (SELECT member_id, count(*) n FROM members GROUP BY 1) WHERE member_id IS NULL OR n > 1) AS n_violations
 UNION ALL SELECT 'not_null', 'member_id', count(*) FILTER (WHERE member_id IS NULL) FROM members
@@ -145,6 +146,7 @@ UNION ALL SELECT 'no_duplicate', 'email',
        (SELECT coalesce(sum(n), 0) FROM (SELECT lower(rtrim(email, ' ')) k, count(*) n FROM members GROUP BY 1) WHERE k IS NOT NULL AND n > 1)
 UNION ALL SELECT 'no_duplicate', 'username',
        (SELECT coalesce(sum(n), 0) FROM (SELECT lower(rtrim(username, ' ')) k, count(*) n FROM members GROUP BY 1) WHERE k IS NOT NULL AND n > 1)
+)
 """
 
 
