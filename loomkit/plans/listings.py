@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
 from loomkit.operators import features, models
-from loomkit.session import checkpointed
 from loomkit.sources.tables import read_table, spread
 
 
@@ -466,22 +465,32 @@ def fit_word_vectors(words: DataFrame, vector_size: int = 3, seed: int = 42) ->
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+_WORD_VECTORS: dict = {}
+
+
+def saved_word_vectors(spark: SparkSession, data_dir: str, vector_size: int = 3, seed: int = 42) -> DataFrame:
+    """The word vectors learned from the descriptions, fitted once per
+    session and data folder and saved as a table; every job that uses word
+    vectors in the session reads this same table."""
+    from loomkit.sources.sinks import write_version
+
+    key = (spark.sparkContext.applicationId, data_dir, vector_size, seed)
+    if key not in _WORD_VECTORS:
+        vectors = fit_word_vectors(description_words(spark, data_dir), vector_size, seed)
+        _WORD_VECTORS[key] = write_version(vectors, "word_vectors")
+    return spark.read.parquet(_WORD_VECTORS[key])
+
+
 def description_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3,
-                         seed: int = 42, write: bool = True) -> DataFrame:
+                         seed: int = 42) -> DataFrame:
     """Learn word vectors from the descriptions, save them as a table, and
     give each description the mean of its words' vectors (each occurrence
     counted, zeros without words).
 
     The mean is computed by joining exploded words to the saved vectors and
     averaging per listing, so the vocabulary is never broadcast whole."""
-    from loomkit.sources.sinks import write_version
-
     words = description_words(spark, data_dir)
-    vectors = fit_word_vectors(words, vector_size, seed)
-    if write:
-        vectors = spark.read.parquet(write_version(vectors, "word_vectors"))
-    else:
-        vectors = checkpointed(vectors)
+    vectors = saved_word_vectors(spark, data_dir, vector_size, seed)
     return mean_word_vectors(words, vectors, vector_size)
 
 
@@ -532,7 +541,6 @@ def description_word_synonyms(spark: SparkSession, data_dir: str,
                               query_words: Sequence[str] = ("engine", "smooth"), k: int = 3,
                               vector_size: int = 3, seed: int = 42) -> DataFrame:
     """Three nearest other words of each query word by cosine similarity of
-    the learned word vectors."""
-    vectors = fit_word_vectors(description_words(spark, data_dir), vector_size, seed)
-    vectors = checkpointed(vectors)
+    the saved word vectors (the same table the document vectors use)."""
+    vectors = saved_word_vectors(spark, data_dir, vector_size, seed)
     return nearest_words(vectors, list(query_words), k)

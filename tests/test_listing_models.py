@@ -143,3 +143,17 @@ def test_preference_classifier_beats_majority_at_scale(spark, data_root):
     r = listings.listing_preference_classifier(spark, f"{data_root}/sf0.1").first()
     assert r.n_test >= 1000
     assert r.accuracy >= 0.68 and r.accuracy > r.majority_share
+
+
+def test_word_jobs_share_saved_vectors(spark, sf_small):
+    docs = listings.description_word2vec(spark, sf_small)
+    syn = listings.description_word_synonyms(spark, sf_small).collect()
+    vecs = {r.word: np.array(r.vector) for r in listings.saved_word_vectors(spark, sf_small).collect()}
+    for r in syn:
+        q, w = vecs[r.query_word], vecs[r.word]
+        assert abs(r.similarity - q @ w / (np.linalg.norm(q) * np.linalg.norm(w))) < 1e-6
+    words = listings.description_words(spark, sf_small)
+    again = listings.mean_word_vectors(words, listings.saved_word_vectors(spark, sf_small), 3)
+    a = {r.listing_id: r.doc_vector for r in docs.collect()}
+    b = {r.listing_id: r.doc_vector for r in again.collect()}
+    assert a.keys() == b.keys() and all(np.allclose(a[k], b[k]) for k in a)
