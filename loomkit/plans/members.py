@@ -100,10 +100,19 @@ def members_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_json(m: DataFrame) -> Column:
+    """A member record as cookie JSON text."""
     return F.to_json(F.struct(F.col("member_id").alias("id"), "name", "email", "username",
                               F.col("password_hash").alias("password")))
 
 
+MEMBER_JSON_SCHEMA = "id bigint, name string, email string, username string, password string"
+
+
+def read_member_json(text: Column) -> Column:
+    """Cookie JSON text back as a typed struct (NULL fields for bad text)."""
+    return F.from_json(text, MEMBER_JSON_SCHEMA)
+
+
 def members_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the member table's key, not-null, length and uniqueness
     rules: one aggregate pass for the per-row rules and one grouped count per

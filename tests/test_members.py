@@ -197,3 +197,12 @@ def test_admission_chain(spark):
             want.append(i)
             taken |= {("e", e), ("u", u)}
     assert got == want == [1, 3, 5, 7, 8]
+
+
+def test_json_round_trip_in_spark(spark, folder):
+    from pyspark.sql import functions as F
+    out = members.members_json_records(spark, folder).withColumn("m", members.read_member_json(F.col("json")))
+    src = spark.read.parquet(f"{folder}/members.parquet")
+    back = out.select(F.col("m.id").alias("member_id"), F.col("m.name").alias("name"), F.col("m.email").alias("email"),
+                      F.col("m.username").alias("username"), F.col("m.password").alias("password_hash"))
+    assert back.exceptAll(src.select("member_id", "name", "email", "username", "password_hash")).count() == 0
