@@ -206,3 +206,32 @@ def test_json_round_trip_in_spark(spark, folder):
     back = out.select(F.col("m.id").alias("member_id"), F.col("m.name").alias("name"), F.col("m.email").alias("email"),
                       F.col("m.username").alias("username"), F.col("m.password").alias("password_hash"))
     assert back.exceptAll(src.select("member_id", "name", "email", "username", "password_hash")).count() == 0
+
+
+PAYLOAD_CHARS = "ab=&%+2FfEeC3A9xé "
+
+
+def test_decoder_matches_python_on_random_payloads(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=PAYLOAD_CHARS, max_size=24), min_size=50, max_size=80))
+    def check(payloads):
+        df = spark.createDataFrame([(p,) for p in payloads], "p string")
+        got = forms.decode_form(df, "p", ["a", "b", "ab"]).collect()
+        for r in got:
+            want = decode_any(r.p, ["a", "b", "ab"])
+            assert (r.a, r.b, r.ab) == tuple(want[k] for k in ["a", "b", "ab"]), r.p
+
+    check()
+
+
+def decode_any(form, keys):
+    out = {}
+    for pair in form.split("&"):
+        k, sep, v = pair.partition("=")
+        k = decode_value(k)
+        if k is None:
+            continue
+        out[k] = decode_value(v) if sep else ""
+    return {k: out.get(k) for k in keys}
