@@ -94,3 +94,24 @@ def test_subtree_and_delete_partition_tree(spark, small, labels):
     a = hierarchy.ancestors(nodes, targets)
     b = hierarchy.ancestors_recursive(nodes, targets)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_depth_first_order_matches_label_order(spark):
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql import functions as F
+
+    from loomkit.functions import paths
+
+    label = st.lists(st.integers(-3, 12), min_size=1, max_size=3)
+    path = st.lists(label, max_size=4)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(path, min_size=20, max_size=60, unique_by=lambda p: tuple(map(tuple, p))))
+    def check(levels):
+        texts = ["/" + "".join(".".join(map(str, lv)) + "/" for lv in p) for p in levels]
+        df = spark.createDataFrame([(t,) for t in texts], "p string")
+        got = [r.p for r in df.withColumn("l", paths.parse_path(F.col("p"))).orderBy("l").collect()]
+        want = [t for _, t in sorted(zip([tuple(map(tuple, p)) for p in levels], texts))]
+        assert got == want
+
+    check()
