@@ -115,22 +115,27 @@ def read_member_json(text: Column) -> Column:
 
 def members_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the member table's key, not-null, length and uniqueness
-    rules: one aggregate pass for the per-row rules and one grouped count per
-    key, each reduced to a single number."""
+    rules: one aggregate pass for the per-row rules and one grouped count
+    over all keys, each reduced to a single number."""
     m = _members(spark, data_dir)
     per_row = m.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in NOT_NULL],
         *[F.count_if(F.char_length(c) > n).alias(f"max_length:{c}") for c, n in MAX_LENGTHS.items()])
 
-    def repeated(key: Column, name: str, keep_nulls: bool = False) -> DataFrame:
-        g = m.select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        bad = (F.col("k").isNull() | (F.col("n") > 1)) if keep_nulls else (F.col("k").isNotNull() & (F.col("n") > 1))
-        return g.agg(F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).cast("bigint").alias(name))
-
-    pk = repeated(F.col("member_id"), "primary_key:member_id", keep_nulls=True)
-    dup_email = repeated(normalized_key(F.col("email")), "no_duplicate:email")
-    dup_user = repeated(normalized_key(F.col("username")), "no_duplicate:username")
-    row = models.side_by_side(per_row, pk, dup_email, dup_user)
+    # All three key checks share one scan and one shuffle: every row emits
+    # its (check, key) pairs, which are counted per pair and then summed.
+    keyed = m.select(F.explode(F.array(
+        F.struct(F.lit("primary_key:member_id").alias("check"), F.col("member_id").cast("string").alias("k")),
+        F.struct(F.lit("no_duplicate:email").alias("check"), normalized_key(F.col("email")).alias("k")),
+        F.struct(F.lit("no_duplicate:username").alias("check"), normalized_key(F.col("username")).alias("k")),
+    )).alias("e")).select("e.check", "e.k")
+    groups = keyed.groupBy("check", "k").agg(F.count(F.lit(1)).alias("n"))
+    is_pk = F.col("check") == "primary_key:member_id"
+    bad = F.when(is_pk, F.col("k").isNull() | (F.col("n") > 1)).otherwise(F.col("k").isNotNull() & (F.col("n") > 1))
+    per_key = groups.agg(*[F.coalesce(F.sum(F.when(bad & (F.col("check") == c), F.col("n"))), F.lit(0))
+                           .cast("bigint").alias(c)
+                           for c in ["primary_key:member_id", "no_duplicate:email", "no_duplicate:username"]])
+    row = models.side_by_side(per_row, per_key)
     names = row.columns
     entries = F.array(*[F.struct(F.lit(n.split(":")[0]).alias("rule"), F.lit(n.split(":")[1]).alias("column_name"),
                                  F.col(f"`{n}`").cast("bigint").alias("n_violations")) for n in names])
