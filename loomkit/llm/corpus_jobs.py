@@ -7,13 +7,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import bin_slack, byte_bpe, discriminant, output_codes, overlap_tokens, trie_owners
+from loomkit.llm import (bin_slack, byte_bpe, discriminant, hilbert_shards, line_cleaning, linked_secrets, output_codes,
+                         overlap_tokens, shingle_join, trie_owners)
 from loomkit.llm.workers import bound_batches, stored, text_or_empty
 from loomkit.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
+SHARDS = 24
 
 
 def id_fold(doc_id: str, folds: int) -> Column:
@@ -27,6 +29,53 @@ def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", columns)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the strong patterns, a digest of
+    their spans, and all spans, linked credentials included."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    spans = docs.select("doc_id", linked_secrets.secret_spans(text_or_empty("text")).alias("spans"))
+
+    def number(rank: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("bigint")
+
+    strong = F.filter("spans", lambda s: s["rank"] < linked_secrets.KINDS.index("linked"))
+    return spans.select("doc_id", number(0).alias("n_assign"), number(1).alias("n_access"), number(2).alias("n_hex"),
+                        F.sha2(linked_secrets.span_list(strong).cast("binary"), 256).alias("base_sha256"),
+                        linked_secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in 24 shards along a Hilbert curve through id, size, source and
+    language; row counts differ by one at most."""
+    docs = documents(spark, data_dir, "doc_id", "text", "lang", "source")
+    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    size = F.octet_length(text_or_empty("text")).cast("bigint") + 8
+    cells = [hilbert_shards.scaled(F.col("doc_id"), F.lit(ends["low"]), F.lit(ends["high"])),
+             hilbert_shards.scaled(F.log2(size), F.lit(3), F.lit(35)),
+             hilbert_shards.named(F.col("source")), hilbert_shards.named(F.col("lang"))]
+    rows = docs.select("doc_id", size.alias("size"), F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32"),
+                       hilbert_shards.hilbert_index(cells).alias("curve_index"))
+    return hilbert_shards.curve_shards(rows, "curve_index", ["doc_id", "text_crc32", "size"], SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "curve_index")
+
+
+def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether it survives line cleaning."""
+    docs = documents(spark, data_dir, "doc_id", "text").withColumn("text", text_or_empty("text"))
+    counted = docs.select("doc_id", line_cleaning.document_counts(F.col("text")).alias("n"),
+                          line_cleaning.cleaned(F.col("text"))["kept"].alias("cleaned"))
+    failed = ((F.col("n.n_words") < line_cleaning.LEAST_WORDS)
+              | (100 * F.col("n.n_repeat_words") > 50 * F.col("n.n_words")))
+    return counted.select("doc_id", "n.*", failed.alias("base_failed"), (~failed & F.col("cleaned")).alias("kept"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 80 per cent common shingles."""
+    return shingle_join.similar_groups(documents(spark, data_dir, "doc_id", "text")).select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context
     of ``TOKEN_LIMIT`` tokens."""
