@@ -31,6 +31,8 @@ PERCENT = 80
 #: Size of the table of frequent shingles, which only steers the orders.
 FREQUENT = 1 << 20
 BITMAP_WORDS = 1 << 20
+#: Odd factors; each makes another order of the shingles of one frequency class.
+ORDERS = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 
 
 def _sets(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
@@ -65,17 +67,19 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarra
     return tokens[order], np.log2(np.maximum(table["count"].to_numpy(np.float64), 1)).astype(np.uint64)[order]
 
 
-def first_shingles(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int,
-                   salt: int) -> np.ndarray:
-    """The shingles of a set that a similar one must share one of, under the
-    order (frequency class, salted hash)."""
+def first_shingles(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> list[np.ndarray]:
+    """For each order, a frequency class followed by a salted hash, the shingles
+    of a set that a similar one must share one of."""
     known, classes = frequent
-    rank = mixed(tokens ^ np.uint64(salt)) >> np.uint64(6)
+    count = len(tokens) + (-percent * len(tokens) // 100) + 1
+    if count >= len(tokens):
+        return [tokens] * len(ORDERS)
+    late = np.zeros(len(tokens), dtype=np.uint64)
     if len(known):
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        rank |= np.where(known[at] == tokens, classes[at], 0).astype(np.uint64) << np.uint64(58)
-    count = len(tokens) + (-percent * len(tokens) // 100) + 1
-    return tokens[np.argpartition(rank, count - 1)[:count]] if count < len(tokens) else tokens
+        late = np.where(known[at] == tokens, classes[at], 0).astype(np.uint64) << np.uint64(58)
+    return [tokens[np.argpartition(late | (tokens * np.uint64(salt) >> np.uint64(6)), count - 1)[:count]]
+            for salt in ORDERS]
 
 
 def described(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
@@ -92,9 +96,9 @@ def described(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(tokens))
-                first.append(first_shingles(tokens, frequent, percent, 0).view(np.int64) if new else None)
-                second.append(first_shingles(tokens, frequent, percent, 0x5851F42D4C957F2D).astype(np.uint32)
-                              .view(np.int32) if new else None)
+                one, two = first_shingles(tokens, frequent, percent) if new else (None, None)
+                first.append(one.view(np.int64) if new else None)
+                second.append(two.astype(np.uint32).view(np.int32) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.int32()))],
@@ -136,11 +140,18 @@ def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
             .join(nodes.select(F.col("node").alias("right"), F.col(column).alias("b")), "right"))
 
 
-def verified(pairs: DataFrame, seconds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``left``, ``right``) that are similar."""
-    shared = _both(pairs, seconds, "second").filter(F.arrays_overlap("a", "b")).select("left", "right")
+def verified(pairs: DataFrame, seconds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``left``, ``right``) that are similar.  Whole sets are only
+    made for pairs that share a first shingle under the second order too."""
+    shared = stored(_both(pairs, seconds, "second").filter(F.arrays_overlap("a", "b")).select("left", "right"),
+                    "candidate-pairs")
+    if not shared.take(1):
+        return shared
+    ends = shared.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+    sets = stored(whole_sets(texts, ends), "shingle-sets")
     common = F.size(F.array_intersect("a", "b"))
-    return (_both(shared, sets, "tokens").select("left", "right", common.alias("c"), (F.size("a") + F.size("b")).alias("n"))
+    return (_both(shared, sets, "tokens")
+            .select("left", "right", common.alias("c"), (F.size("a") + F.size("b")).alias("n"))
             .filter(F.col("c") * 100 >= (F.col("n") - F.col("c")) * percent).select("left", "right"))
 
 
@@ -167,14 +178,13 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      .withColumn("last", F.max("node").over(under)).filter("pivot.node != last").drop("last"),
                      "shared-shingles")
     nodes = members.select("node").distinct()
-    sets = stored(whole_sets(texts, nodes), "shingle-sets")
     seconds = stored(rows.filter("second is not null").select("node", "second").join(nodes, "node", "left_semi")
                      .dropDuplicates(["node"]), "second-shingles")
 
     star = stored(members.filter((F.col("node") != F.col("pivot.node"))
                                  & _sizes_fit(F.col("n_shingles"), F.col("pivot.n_shingles"), percent))
                   .select(F.col("pivot.node").alias("left"), F.col("node").alias("right")).distinct(), "pivot-pairs")
-    links = stored(verified(star, seconds, sets, percent), "pivot-links")
+    links = stored(verified(star, seconds, texts, percent), "pivot-links")
     roots = connected_components(links)
 
     placed = (members.select("token", "node", "n_shingles").distinct().join(roots, "node", "left")
@@ -188,7 +198,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    & _sizes_fit(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
             .select(F.least("a.node", "b.node").alias("left"), F.greatest("a.node", "b.node").alias("right"))
             .distinct().join(star, ["left", "right"], "left_anti"))
-    more = stored(verified(stored(rest, "other-pairs"), seconds, sets, percent), "other-links")
+    more = stored(verified(stored(rest, "other-pairs"), seconds, texts, percent), "other-links")
     if more.take(1):
         roots = connected_components(roots.toDF("left", "right").union(more))
 
