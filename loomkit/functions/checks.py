@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Characters a blank field may consist of: space, tab, newline, carriage
 # return, NUL and vertical tab.
-BLANK_PATTERN = "^[ \\t\\n\\r\\x00\\x0B]*$"
+BLANK_PATTERN = "^[ \\t\\n\\r\\x00\\x0B]*\\z"
 
 # One '@', a local part without whitespace, and a domain of two or more
 # dot-separated labels made of ASCII letters, digits and hyphens.
-EMAIL_PATTERN = "^[^@\\s]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+$"
+EMAIL_PATTERN = "^[^@\\s]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+\\z"
 
 
 def is_blank(value: Column) -> Column:

@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date_us_then_iso(text: Column) -> Column:

@@ -23,6 +23,7 @@ def strict_url_decode(raw: Column) -> Column:
     encoded = count_matches(raw, "(?i)%EF%BF%BD") + count_matches(raw, REPLACEMENT)
     plain = ~raw.contains("%") & ~raw.contains("+")
     return (F.when(plain, raw)
+            .when(raw.rlike("%(?![0-9A-Fa-f]{2})"), F.lit(None))
             .when(~decoded.contains(REPLACEMENT), decoded)
             .when(produced == encoded, decoded))
 

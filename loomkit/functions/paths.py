@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LABEL = "-?[0-9]+(\\.-?[0-9]+)*"
-PATH_PATTERN = f"^/({LABEL}/)*$"
+PATH_PATTERN = f"^/({LABEL}/)*\\z"
 
 
 def is_valid_path(path: Column) -> Column:
@@ -20,11 +20,12 @@ def is_valid_path(path: Column) -> Column:
 
 
 def parse_path(path: Column) -> Column:
-    """Levels of a valid text path; NULL for text that is not a path."""
+    """Levels of a valid text path; NULL for text that is not a path, labels
+    beyond 64 bits included."""
     levels = F.filter(F.split(path, "/", -1), lambda s: s != F.lit(""))
     parsed = F.transform(levels, lambda lbl: F.transform(
-        F.split(lbl, "\\.", -1), lambda n: n.cast("bigint")))
-    return F.when(is_valid_path(path), parsed)
+        F.split(lbl, "\\.", -1), lambda n: n.try_cast("bigint")))
+    return F.when(is_valid_path(path) & ~F.exists(F.flatten(parsed), lambda n: n.isNull()), parsed)
 
 
 def path_text(levels: Column) -> Column:

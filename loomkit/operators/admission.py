@@ -24,12 +24,8 @@ from pyspark.sql import functions as F
 from loomkit.session import checkpoint_dir, checkpointed
 
 
-class TooManyRounds(RuntimeError):
-    pass
-
-
 def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Sequence[str],
-                   max_rounds: int = 1000, stats: dict | None = None) -> DataFrame:
+                   stats: dict | None = None) -> DataFrame:
     """Ids of the admitted candidates.
 
     ``candidates`` holds only records that passed their own checks and clash
@@ -43,8 +39,6 @@ def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Seq
     won_parts = []
     rounds = 0
     while not state.isEmpty():
-        if rounds == max_rounds:
-            raise TooManyRounds(f"admission did not settle within {max_rounds} rounds")
         rounds += 1
         r = state
         for k in keys:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a
 # fraction alone.  Words such as NaN or Infinity are not numbers here.
-DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 # Characters trimmed from a line and from each field: space, tab and CR.
 TRIM_CHARS = "[ \\t\\r]"
 

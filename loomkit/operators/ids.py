@@ -47,6 +47,9 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], name: str,
     base = F.lit(start) if not isinstance(start, Column) else start
     if not groups:
         offsets = F.broadcast(offsets)
-    out = (tagged.join(offsets, ["_pid", *groups])
+    same = tagged["_pid"] == offsets["_pid"]
+    for g in groups:  # rows without a group form one of their own
+        same = same & tagged[g].eqNullSafe(offsets[g])
+    out = (tagged.join(offsets, same).drop(*[offsets[c] for c in ("_pid", *groups)])
            .withColumn(name, (base + F.col("_off") + F.col("_pos") - F.col("_first")).cast("bigint")))
     return out.drop("_pid", "_pos", "_off", "_first")

@@ -42,6 +42,7 @@ SHRED_SCHEMA = (
     "dirs:array<struct<physical_path:string>>>>>"
 )
 
+_ATTRIBUTE = re.compile(rb"""\s+([^\s=/>]+)\s*=\s*("[^"]*"|'[^']*')""")
 _START_TAG = re.compile(rb"""<[^\s/>]+(?:\s+[^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*/?>""")
 
 
@@ -56,7 +57,7 @@ def _walk(text: str, on_start=None, on_end=None) -> bytes:
     from xml.parsers import expat
 
     raw = text.encode("utf-8")
-    parser = expat.ParserCreate()
+    parser = expat.ParserCreate("UTF-8")  # the text is decoded already, whatever it declares
     stack: list[str] = []
 
     def doctype(*_):
@@ -130,7 +131,7 @@ def sites(shredded: DataFrame, keep: list[str]) -> DataFrame:
 def typed_id(text: Column) -> Column:
     """The id attribute as a 32-bit integer; NULL when absent or not an
     integer (including out of range)."""
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike("^[+-]?[0-9]+\\z"), text.try_cast("int"))
 
 
 def host_of(binding_information: Column) -> Column:
@@ -142,7 +143,7 @@ def host_of(binding_information: Column) -> Column:
 # ---------------------------------------------------------------- editing
 
 def _escape_attr(value: str) -> bytes:
-    return (value.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;")
+    return (value.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;").replace("'", "&apos;")
             .encode("utf-8"))
 
 
@@ -150,11 +151,11 @@ def _attr_span(raw: bytes, tag_start: int, attr: str) -> tuple[int, int] | None:
     m = _START_TAG.match(raw, tag_start)
     if not m:
         return None
-    tag = raw[m.start():m.end()]
-    am = re.search(rb"""\s""" + re.escape(attr.encode()) + rb"""\s*=\s*("[^"]*"|'[^']*')""", tag)
-    if not am:
-        return None
-    return m.start() + am.start(1) + 1, m.start() + am.end(1) - 1
+    # One attribute after the other, so that text inside a value is never taken for one.
+    for am in _ATTRIBUTE.finditer(raw, m.start(), m.end()):
+        if am.group(1) == attr.encode():
+            return am.start(2) + 1, am.end(2) - 1
+    return None
 
 
 def apply_edits(text: str, pick) -> tuple[str, dict]:

@@ -156,12 +156,11 @@ def accounts_delete_where(spark: SparkSession, data_dir: str, role: str = "EXTER
                           ids: Sequence[int] = (3, 3, 10, -5, 999999999), write: bool = True) -> DataFrame:
     """Remove accounts whose role equals ``role`` or whose id is listed; a
     NULL role keeps its row."""
-    df = _accounts(spark, data_dir, ["account_id", "login", "role"])
     listed = spark.createDataFrame([(int(i),) for i in ids], "account_id bigint")
-    out = changes.delete_where(df, F.col("role") == F.lit(role), "account_id", listed)
+    out = changes.delete_where(_accounts(spark, data_dir), F.col("role") == F.lit(role), "account_id", listed)
     if write:
         out = spark.read.parquet(write_version(out, "accounts"))
-    return out
+    return out.select("account_id", "login", "role")
 
 
 ACCOUNTS_DELETE_WHERE_SQL = """

@@ -26,6 +26,13 @@ def tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes
 
 
+def whole_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct parsed nodes with every stored column, for jobs that write the
+    tree again."""
+    nodes, _ = hierarchy.tree_nodes(read_table(spark, data_dir, "org_tree"))
+    return nodes
+
+
 def org_tree_load_listing(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Parse text paths into a tree table, quarantine paths that do not
     parse, and list every node in depth-first order with its position,
@@ -89,21 +96,23 @@ def org_tree_delete_subtree(spark: SparkSession, data_dir: str, roots: Sequence[
                             write: bool = True) -> DataFrame:
     """The tree without the listed nodes and their descendants, written as a
     new table version."""
-    remaining = hierarchy.delete_subtrees(tree(spark, data_dir), hierarchy.path_list(spark, roots, "root_path"))
-    remaining = remaining.select("node_path", "node_name")
+    remaining = hierarchy.delete_subtrees(whole_tree(spark, data_dir),
+                                          hierarchy.path_list(spark, roots, "root_path")).drop("levels")
     if write:
         remaining = spark.read.parquet(write_version(remaining, "org_tree"))
-    return remaining
+    return remaining.select("node_path", "node_name")
 
 
 def insert_children_into(nodes: DataFrame, requests: DataFrame, write: bool = True) -> DataFrame:
     """Label requested new children and, when ``write``, append them to a new
-    version of the tree table.  Existing rows are unchanged."""
+    version of the tree table.  Existing rows are unchanged; new ones are
+    created now."""
     added = hierarchy.insert_children(nodes, requests)
     if write:
         added = checkpointed(added)
-        target = write_version(nodes.select("node_path", "node_name"), "org_tree")
-        added.select("node_path", "node_name").write.mode("append").parquet(target)
+        target = write_version(nodes.drop("levels"), "org_tree")
+        (added.select("node_path", "node_name", F.current_timestamp().alias("created_at"))
+         .write.mode("append").parquet(target))
     return added
 
 

@@ -38,7 +38,7 @@ def specimen_parse_errors(spark: SparkSession, data_dir: str, write: bool = True
     if write:
         p = checkpointed(p)
         write_version(p.filter(~F.col("blank") & F.col("reason").isNull())
-                      .select("source_file", "line_no", *MEASURES, LABEL), "specimens_parsed")
+                      .select("source_file", "line_no", "line", *MEASURES, LABEL), "specimens_parsed")
         write_version(p.filter(F.col("reason").isNotNull()).groupBy("reason")
                       .agg(F.count(F.lit(1)).alias("n_lines")), "specimen_parse_error_counts")
     return p.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")

@@ -31,18 +31,3 @@ def append_table(df: DataFrame, path: str) -> str:
     """Append the rows of ``df`` to the table stored at ``path``."""
     df.write.mode("append").parquet(path)
     return path
-
-
-def write_lookup_layout(df: DataFrame, path: str, lookup_columns: Sequence[str],
-                        join_key: str, files_per_key_range: int = 8) -> str:
-    """Write a table laid out for lookups and joins.
-
-    Rows are range-partitioned on the join key, so equal keys share files and
-    a join reads matching ranges, and sorted within each file on the lookup
-    columns, so Parquet row-group statistics let a filter on any of them skip
-    most row groups.  The layout keeps every row, repeats included."""
-    n = max(1, files_per_key_range)
-    laid_out = (df.repartitionByRange(n, join_key)
-                .sortWithinPartitions(*lookup_columns, join_key))
-    laid_out.write.mode("errorifexists").option("parquet.block.size", 8 * 1024 * 1024).parquet(path)
-    return path

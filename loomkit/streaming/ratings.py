@@ -9,10 +9,10 @@ Both stages survive stops and restarts: progress lives in checkpoint
 folders, the file sink commits each micro-batch atomically through its
 metadata log, and the rollup writes each micro-batch's partial aggregates
 under its batch id; a batch replayed after a failure writes a second
-attempt beside the first, and readers take one attempt per batch id, so
-nothing is lost, counted twice or deleted.  Neither stage keeps unbounded state: deduplication is keyed
-on the arrival time and evicted by the watermark, and the rollup keeps
-only per-batch partial sums that are merged when read."""
+attempt beside the first, and readers take one finished attempt per batch, so
+nothing is lost, counted twice or deleted.  The first stage keeps the distinct
+rows as its state; the rollup keeps only per-batch partial sums that are merged
+when read."""
 
 from __future__ import annotations
 
@@ -33,6 +33,7 @@ RATING_SCHEMA = StructType([
     StructField("ingested_at", TimestampType()),
 ])
 COLUMNS = [f.name for f in RATING_SCHEMA.fields]
+ATTEMPT_SCHEMA = "batch_id bigint, attempt string"
 
 
 @dataclass(frozen=True)
@@ -53,16 +54,16 @@ def good_rating() -> object:
 
 
 def ingest_ratings(spark: SparkSession, source: str, paths: IngestPaths,
-                   files_per_batch: int | None = None, lateness: str = "1 day",
+                   files_per_batch: int | None = None,
                    file_filter: str | None = None) -> None:
     """Run the ingestion stream over everything available at ``source`` (a
     folder or file pattern of Parquet rating exports) and stop.  Calling it
     again with the same ``paths`` picks up only files added since.
     ``file_filter`` limits the files read from ``source`` by name pattern.
 
-    Exact repeats carry the same arrival time, so deduplicating on all five
-    columns with a watermark on ``ingested_at`` drops every repeat while the
-    state for times older than ``lateness`` is evicted."""
+    A repeat may arrive in any later file, so the distinct rows seen so far are
+    kept as state and none is evicted: the result is the same for any order of
+    files and any batch size.  Large tables should keep this state in RocksDB."""
     use_utc(spark)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
@@ -71,7 +72,6 @@ def ingest_ratings(spark: SparkSession, source: str, paths: IngestPaths,
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source).select(*COLUMNS)
     clean = (stream.filter(good_rating())
-             .withWatermark("ingested_at", lateness)
              .dropDuplicates(COLUMNS))
     bad = stream.filter(~good_rating()).withColumn(
         "reason", F.when(F.col("rating").isNull(), "null_rating")
@@ -105,11 +105,12 @@ class RollupPaths:
     partials: str
     late: str
     checkpoint: str
+    finished: str
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "RollupPaths":
         base = work_path(spark, "daily_ratings_stream")
-        return cls(f"{base}/partials", f"{base}/late", f"{base}/_checkpoint")
+        return cls(f"{base}/partials", f"{base}/late", f"{base}/_checkpoint", f"{base}/finished")
 
 
 def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
@@ -118,10 +119,10 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
 
     A row is late when it arrived more than ``max_delay_days`` after it was
     rated; late rows are written to a side output and not counted.  Each
-    micro-batch's output is keyed by its batch id and an attempt id; a
-    replayed batch (same offsets, same rows) adds another attempt, and
-    readers keep the first attempt of each batch, so restarts neither lose
-    nor double-count rows."""
+    micro-batch's output is keyed by its batch id and an attempt id, and listed
+    in ``finished`` once all of it is written.  A replayed batch (same offsets,
+    same rows) adds another attempt, and readers take one finished attempt of
+    each batch, so restarts neither lose nor double-count rows."""
     use_utc(spark)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
@@ -130,13 +131,16 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
     late = (F.col("ingested_at").cast("double") - F.col("rated_at").cast("double")) > max_delay_days * 86400.0
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        name = uuid.uuid4().hex
+        attempt = f"batch_id={batch_id}/attempt={name}"
         marked = batch.withColumn("_late", late)
         marked.filter("_late").drop("_late").write.parquet(f"{paths.late}/{attempt}")
         (marked.filter(~F.col("_late"))
          .groupBy("movie_id", F.to_date("rated_at").alias("day"))
          .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
          .write.parquet(f"{paths.partials}/{attempt}"))
+        (batch.sparkSession.createDataFrame([(batch_id, name)], ATTEMPT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(paths.finished))
 
     q = (stream.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", paths.checkpoint)
@@ -144,24 +148,24 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
     q.awaitTermination()
 
 
-def first_attempts(df: DataFrame) -> DataFrame:
-    """Rows of one attempt per batch id (the smallest attempt id), so a
-    replayed batch is read once.  The attempt table has one row per batch and
-    is broadcast by the planner while it stays small."""
-    chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+def finished_attempts(df: DataFrame, paths: RollupPaths) -> DataFrame:
+    """Rows of one finished attempt per batch id, so that a replayed batch is
+    read once and a half-written one never."""
+    done = df.sparkSession.read.schema(ATTEMPT_SCHEMA).parquet(paths.finished)
+    chosen = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def read_late(spark: SparkSession, paths: RollupPaths) -> DataFrame:
     schema = StructType(RATING_SCHEMA.fields + [StructField("batch_id", LongType()),
                                                 StructField("attempt", StringType())])
-    return first_attempts(spark.read.schema(schema).parquet(paths.late)).drop("batch_id", "attempt")
+    return finished_attempts(spark.read.schema(schema).parquet(paths.late), paths).drop("batch_id", "attempt")
 
 
 def read_daily(spark: SparkSession, paths: RollupPaths) -> DataFrame:
     """Daily counts and means merged from all committed partial aggregates."""
     schema = "movie_id bigint, day date, n bigint, s double, batch_id bigint, attempt string"
-    partials = first_attempts(spark.read.schema(schema).parquet(paths.partials))
+    partials = finished_attempts(spark.read.schema(schema).parquet(paths.partials), paths)
     return (partials.groupBy("movie_id", "day")
             .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
 

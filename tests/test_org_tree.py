@@ -34,48 +34,48 @@ def test_listing_is_depth_first(spark, sf_small):
         seen.add(r.node_path)
 
 
-SMALL_TREE = [("/", "A"), ("/0/", "AA"), ("/0/1/", "AAA"), ("/0/2/", "AAB"), ("/1/", "AB"),
-              ("/1/0/", "ABA"), ("/1/1/", "ABB"), ("/1/1/1/", "ABBA"), ("/1/1/2/", "ABBB"),
-              ("/1/2/", "ABC"), ("/10/", "X"), ("/2.1/", "Y"), ("/-1/", "Z"), ("/10/3/7/", "orphan")]
+SMALL_TREE = [("/", "hq"), ("/3/", "sales"), ("/3/1/", "north"), ("/3/4/", "south"), ("/3/4/2/", "coast"),
+              ("/5/", "plant"), ("/5/2/", "press"), ("/5/2/6/", "tools"), ("/5/9/", "paint"), ("/50/", "depot"),
+              ("/5.1/", "annex"), ("/-2/", "archive"), ("/50/8/7/", "stray")]
 
 
 @pytest.fixture(scope="module")
 def small(spark):
-    df = spark.createDataFrame(SMALL_TREE + [("/0/", "AA")], "node_path string, node_name string")
+    df = spark.createDataFrame(SMALL_TREE + [("/3/", "sales")], "node_path string, node_name string")
     nodes, bad = hierarchy.tree_nodes(df)
     assert bad.count() == 0
     return nodes
 
 
 def test_small_tree_cases(spark, small):
-    sub = hierarchy.subtree(small, hierarchy.path_list(spark, ["/0/", "/0/1/", "/1/"], "root_path")).collect()
+    def listed(paths, name):
+        return hierarchy.path_list(spark, paths, name)
+
     by_root = {}
-    for r in sub:
+    for r in hierarchy.subtree(small, listed(["/3/", "/3/4/", "/5/"], "root_path")).collect():
         by_root.setdefault(r.root_path, set()).add(r.node_name)
-    assert by_root["/0/"] == {"AA", "AAA", "AAB"}
-    assert by_root["/0/1/"] == {"AAA"}
-    assert "X" not in by_root["/1/"]
-    anc = hierarchy.ancestors(small, hierarchy.path_list(spark, ["/1/1/1/", "/10/3/7/"], "target_path")).collect()
-    assert {r.node_name for r in anc if r.target_path == "/1/1/1/"} == {"ABBA", "ABB", "AB", "A"}
-    assert {r.node_name for r in anc if r.target_path == "/10/3/7/"} == {"orphan", "X", "A"}
-    rec = hierarchy.ancestors_recursive(small, hierarchy.path_list(spark, ["/10/3/7/"], "target_path")).collect()
-    assert {r.node_name for r in rec} == {"orphan"}
-    rest = hierarchy.delete_subtrees(small, hierarchy.path_list(spark, ["/0/"], "root_path"))
-    assert rest.count() == len(SMALL_TREE) - 3
-    top = hierarchy.top_branch(small, hierarchy.path_list(spark, ["/1/1/2/", "/"], "listed_path")).collect()
-    assert {r.node_name for r in top} == {"A", "AB", "ABA", "ABB", "ABBA", "ABBB", "ABC"}
+    assert by_root == {"/3/": {"sales", "north", "south", "coast"}, "/3/4/": {"south", "coast"},
+                       "/5/": {"plant", "press", "tools", "paint"}}
+    anc = hierarchy.ancestors(small, listed(["/5/2/6/", "/50/8/7/"], "target_path")).collect()
+    assert {r.node_name for r in anc if r.target_path == "/5/2/6/"} == {"tools", "press", "plant", "hq"}
+    assert {r.node_name for r in anc if r.target_path == "/50/8/7/"} == {"stray", "depot", "hq"}
+    rec = hierarchy.ancestors_recursive(small, listed(["/50/8/7/"], "target_path")).collect()
+    assert {r.node_name for r in rec} == {"stray"}
+    assert hierarchy.delete_subtrees(small, listed(["/3/"], "root_path")).count() == len(SMALL_TREE) - 4
+    top = hierarchy.top_branch(small, listed(["/5/2/6/", "/"], "listed_path")).collect()
+    assert {r.node_name for r in top} == {"hq", "plant", "press", "tools", "paint"}
     listing = small.orderBy("levels").select("node_name").collect()
-    assert [r.node_name for r in listing][:5] == ["A", "Z", "AA", "AAA", "AAB"]
+    assert [r.node_name for r in listing][:5] == ["hq", "archive", "sales", "north", "south"]
 
 
 def test_insert_children(spark, small):
     req = spark.createDataFrame(
-        [(1, "/1/", "last", "n1"), (2, "/1/", "first", "n2"), (3, "/1/", "first", "n3"),
-         (4, "/0/1/", "first", "n4"), (5, "/0/1/", "last", "n5"), (6, "/7/", "last", "lost"),
-         (7, "/", "last", "n7"), (8, "/1/", "last", "n8")],
+        [(1, "/5/", "last", "n1"), (2, "/5/", "first", "n2"), (3, "/5/", "first", "n3"),
+         (4, "/3/1/", "first", "n4"), (5, "/3/1/", "last", "n5"), (6, "/7/", "last", "lost"),
+         (7, "/", "last", "n7"), (8, "/5/", "last", "n8")],
         "request_id bigint, parent_path string, side string, node_name string")
     out = {r.request_id: r.node_path for r in hierarchy.insert_children(small, req).collect()}
-    assert out == {1: "/1/3/", 8: "/1/4/", 2: "/1/-2/", 3: "/1/-1/", 4: "/0/1/1/", 5: "/0/1/2/", 7: "/11/"}
+    assert out == {1: "/5/10/", 8: "/5/11/", 2: "/5/0/", 3: "/5/1/", 4: "/3/1/1/", 5: "/3/1/2/", 7: "/51/"}
     existing = {p for p, _ in SMALL_TREE}
     assert not existing & set(out.values())
 

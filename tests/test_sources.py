@@ -11,11 +11,11 @@ from loomkit.sources import sinks, tables
 def test_declared_csv_skips_blank_lines(spark, tmp_path):
     # Made-up measurement lines for the test, with blank lines between them.
     p = tmp_path / "lines.data"
-    p.write_text("5.1,3.5,1.4,0.2,Iris-a\n\n4.9,3.0,1.4,0.2,Iris-a\n   \n6.3,3.3,6.0,2.5,Iris-b\n")
+    p.write_text("7.7,2.1,3.9,0.8,kind-a\n\n8.2,2.4,3.6,0.7,kind-a\n   \n9.1,1.2,7.3,3.1,kind-b\n")
     schema = "sepal_length double, sepal_width double, petal_length double, petal_width double, class string"
     rows = tables.read_csv_declared(spark, str(p), schema).collect()
-    assert [r["class"] for r in rows if r["class"] is not None] == ["Iris-a", "Iris-a", "Iris-b"]
-    assert rows[0].sepal_length == 5.1
+    assert [r["class"] for r in rows if r["class"] is not None] == ["kind-a", "kind-a", "kind-b"]
+    assert rows[0].sepal_length == 7.7
 
 
 def test_inferred_csv_with_header(spark, tmp_path):
@@ -26,16 +26,16 @@ def test_inferred_csv_with_header(spark, tmp_path):
 
 
 def test_range_matches_duckdb(spark):
-    for start, end, step in [(1, 30, 2), (11, 2, -1), (0, 0, 1)]:
+    for start, end, step in [(4, 49, 3), (25, 5, -4), (0, 0, 1)]:
         got = [r.id for r in tables.number_range(spark, start, end, step, 6).collect()]
         want = [r[0] for r in duckdb.sql(f"SELECT * FROM range({start}, {end}, {step})").fetchall()]
         assert got == want
 
 
 def test_tagged_rows(spark):
-    df = tag_rows(tables.number_range(spark, 1, 30, 2, 6)).collect()
+    df = tag_rows(tables.number_range(spark, 4, 49, 3, 5)).collect()
     assert len({r.row_id for r in df}) == 15
-    assert {r.partition_id for r in df} == set(range(6))
+    assert {r.partition_id for r in df} == set(range(5))
     for r in df:
         assert r.row_id >> 33 == r.partition_id
 
@@ -60,18 +60,13 @@ def test_versions_and_append(spark):
     assert sorted(r.id for r in spark.read.parquet(second).collect()) == [0, 1, 2, 10, 11]
     assert spark.read.parquet(first).count() == 5
 
-def test_lookup_layout(spark, tmp_path):
-    laid = sinks.write_lookup_layout(spark.range(100).withColumn("k", F.col("id") % 7), str(tmp_path / "l"),
-                                     ["k"], "id", 4)
-    assert spark.read.parquet(laid).count() == 100
-
-
 def test_paths_round_trip(spark):
     texts = ["/", "/1/", "/1/2.1/", "/-1/0/", "/10/3/7/"]
-    df = spark.createDataFrame([(t,) for t in texts + ["1/", "/a/", "/1//"]], "p string")
+    df = spark.createDataFrame([(t,) for t in texts + ["1/", "/a/", "/1//", "/1/\n", "/99999999999999999999/"]], "p string")
     out = df.select("p", paths.parse_path(F.col("p")).alias("l")).collect()
     parsed = {r.p: r.l for r in out}
     assert parsed["/1/2.1/"] == [[1], [2, 1]] and parsed["/"] == []
     assert parsed["1/"] is None and parsed["/a/"] is None and parsed["/1//"] is None
+    assert parsed["/1/\n"] is None and parsed["/99999999999999999999/"] is None
     back = df.select("p", paths.path_text(paths.parse_path(F.col("p"))).alias("t")).collect()
     assert all(r.t == r.p for r in back if r.p in texts)

@@ -22,19 +22,20 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 
 def test_parse_reasons(spark):
-    rows = [("a", 1, "5.1,3.5,1.4,0.2,Iris-a\r"), ("a", 2, "   "), ("a", 3, "sepal_length,b,c,d,class"),
-            ("a", 4, "5.1,3.5,1.4,Iris-a"), ("a", 5, "5.1,3.5,NA,0.2,Iris-a"), ("a", 6, "5.1,3.5,1.4,0.2, "),
-            ("a", 7, "5.1,3.5,1.4,0.2,x,extra"), ("a", 8, ".5,+1.,1.4,0.2,IRIS-A ")]
+    # Made-up measurement lines for the test, most of them faulty.
+    rows = [("a", 1, "7.7,2.1,3.9,0.8,kind-a\r"), ("a", 2, "   "), ("a", 3, "sepal_length,b,c,d,class"),
+            ("a", 4, "7.7,2.1,3.9,kind-a"), ("a", 5, "7.7,2.1,NA,0.8,kind-a"), ("a", 6, "7.7,2.1,3.9,0.8, "),
+            ("a", 7, "7.7,2.1,3.9,0.8,x,extra"), ("a", 8, ".5,+1.,3.9,0.8,KIND-A ")]
     df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
     out = {r.line_no: r for r in parse_lines(df, "line", specimens.MEASURES, ["class"]).collect()}
-    assert out[1].reason is None and out[1]["class"] == "Iris-a" and out[1].petal_width == 0.2
+    assert out[1].reason is None and out[1]["class"] == "kind-a" and out[1].petal_width == 0.8
     assert out[2].blank and out[2].reason is None
     assert out[3].reason == "bad_number"
     assert out[4].reason == "field_count"
     assert out[5].reason == "bad_number"
     assert out[6].reason == "empty_class"
     assert out[7].reason == "field_count"
-    assert out[8].reason is None and out[8].sepal_length == 0.5 and out[8]["class"] == "IRIS-A"
+    assert out[8].reason is None and out[8].sepal_length == 0.5 and out[8]["class"] == "KIND-A"
 
 
 def test_species_classifier_laws(spark, data_root):

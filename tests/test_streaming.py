@@ -34,7 +34,7 @@ def expected_clean(rows):
 
 
 def test_ingest_independent_of_batches_and_restarts(spark):
-    rows = made_up_rows()
+    rows = made_up_rows()[::-1]  # the oldest arrivals come in the last files
     base = tempfile.mkdtemp(prefix="ingest-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     landing = f"{base}/landing"
     write_slices(spark, landing, rows[: len(rows) // 2], 3)
@@ -51,7 +51,7 @@ def test_ingest_independent_of_batches_and_restarts(spark):
     assert set(got) == want
     bad = spark.read.parquet(paths.quarantine).count()
     assert bad == sum(1 for r in rows if not (r[2] is not None and r[2] == r[2] and 0.5 <= r[2] <= 5.0))
-    roll = streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck2")
+    roll = streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck2", f"{base}/finished")
     streams.rollup_daily(spark, paths.clean, roll, files_per_batch=1)
     streams.rollup_daily(spark, paths.clean, roll, files_per_batch=1)
     daily = {(r.movie_id, r.day): r for r in streams.read_daily(spark, roll).collect()}
@@ -82,5 +82,9 @@ def test_replayed_batch_is_read_once(spark):
         part.write.parquet(f"{base}/partials/batch_id=0/attempt={attempt}")
     spark.createDataFrame([(7, dt.date(2020, 1, 1), 1, 4.0)], part.schema).write.parquet(
         f"{base}/partials/batch_id=1/attempt=c")
-    daily = streams.read_daily(spark, streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck")).first()
+    # Both attempts of batch 0 ended; the smaller one of batch 1 stopped half-way.
+    spark.createDataFrame([(1, dt.date(2020, 1, 1), 9, 9.0)], part.schema).write.parquet(
+        f"{base}/partials/batch_id=1/attempt=b")
+    spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], streams.ATTEMPT_SCHEMA).write.parquet(f"{base}/finished")
+    daily = streams.read_daily(spark, streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck", f"{base}/finished")).first()
     assert daily.n_ratings == 3 and daily.mean_rating == 11.0 / 3
