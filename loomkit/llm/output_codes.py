@@ -52,7 +52,7 @@ def codewords(languages: int) -> np.ndarray:
     the largest smallest distance among fixed draws."""
     if languages <= 6:
         splits = np.arange(1, 1 << max(0, languages - 1))
-        return np.array([(splits >> k & 1) * 2 - 1 for k in range(languages)]).reshape(languages, -1)
+        return np.array([(splits >> k & 1) * 2 - 1 for k in range(languages)]).reshape(languages, len(splits))
     bits, best, gap = int(np.ceil(10 * np.log2(languages))), None, -1
     random = np.random.default_rng(0)
     for _ in range(50):
