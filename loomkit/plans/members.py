@@ -216,7 +216,12 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("username_key", normalized_key(F.col("username")))
              .withColumn("token_ok", _token_ok())
              .withColumn("rule_errors", registration_errors(F.col("name"), F.col("email"), F.col("username"),
-                                                            F.col("password"))))
+                                                            F.col("password")))
+             # Only the salted hash is kept from here on: the posts are stored between steps.
+             .withColumn("password_salt", F.substring(F.sha2(F.concat_ws(
+                 ":", F.lit("salt"), F.col("post_id").cast("string"), F.col("session_token")), 256), 1, 16))
+             .withColumn("password_hash", F.sha2(F.concat("password_salt", "password"), 256))
+             .drop("password", "form_data"))
     members = _members(spark, data_dir, ["member_id", "email", "username"])
     stored_e = members.select(normalized_key(F.col("email")).alias("email_key")).filter("email_key IS NOT NULL").distinct()
     stored_u = members.select(normalized_key(F.col("username")).alias("username_key")).filter("username_key IS NOT NULL").distinct()
@@ -250,11 +255,8 @@ def member_registration(spark: SparkSession, data_dir: str, write: bool = True)
     beside it."""
     judged = checkpointed(admit_registrations(spark, data_dir))
     if write:
-        salt = F.substring(F.sha2(F.concat_ws(":", F.lit("salt"), F.col("post_id").cast("string"),
-                                              F.col("session_token")), 256), 1, 16)
         new_members = judged.filter("success").select(
-            "member_id", "name", "email", "username", salt.alias("password_salt"),
-            F.sha2(F.concat(salt, F.col("password")), 256).alias("password_hash"),
+            "member_id", "name", "email", "username", "password_salt", "password_hash",
             F.col("received_at").alias("created_at"))
         target = write_version(_members(spark, data_dir), "members")
         new_members.write.mode("append").parquet(target)
