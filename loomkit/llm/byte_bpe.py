@@ -55,6 +55,7 @@ class ByteBpe:
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items()}
         self.ranks = {(raw(a), raw(b)): r for r, (a, b) in enumerate(
             m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])}
+        self.byte_ranks = {a + b: r for (a, b), r in self.ranks.items() if len(a) == len(b) == 1}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.words = regex.compile(WORDS)
@@ -69,7 +70,8 @@ class ByteBpe:
             return self._long_parts(word)
         look = self.ranks.get
         bounds = list(range(len(word) + 1))
-        ranks = [look((word[i:i + 1], word[i + 1:i + 2]), NO_MERGE) for i in range(len(word) - 1)]
+        of_bytes = self.byte_ranks.get
+        ranks = [of_bytes(word[i:i + 2], NO_MERGE) for i in range(len(word) - 1)]
         while ranks:
             least = min(ranks)
             if least == NO_MERGE:
