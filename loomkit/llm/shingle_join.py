@@ -4,10 +4,12 @@ If two sets are similar enough, they share a shingle among the first few of
 each under any common order of all shingles.  Two such orders are used; both put
 frequent shingles last, so a passage that many documents quote is rarely among
 the first, and they shuffle the rest differently.  Candidates must share a first
-shingle under both orders before their whole sets are compared.
+shingle under both orders before their whole sets are compared.  The places of
+shared shingles also bound how many more can follow; since rare shingles come
+first, near copies with too many own passages fail that bound at once.
 
 No step makes all pairs of a large group.  Under each shared shingle every
-document is first compared with one pivot; the links found join most of a family
+document is first compared with two pivots; the links found join most of a family
 of near copies.  Only pairs that still lie in different components are compared
 after that, so every link that could join two components is tested."""
 
@@ -67,25 +69,27 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarra
     return tokens[order], np.log2(np.maximum(table["count"].to_numpy(np.float64), 1)).astype(np.uint64)[order]
 
 
-def first_shingles(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> list[np.ndarray]:
-    """For each order, a frequency class followed by a salted hash, the shingles
-    of a set that a similar one must share one of."""
+def first_shingles(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray],
+                   percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a set that a similar one must share one of, for each
+    order (a frequency class followed by a salted hash).  Those of the first
+    order are given in that order, those of the second as their ranks, cut to 31
+    bits."""
     known, classes = frequent
-    count = len(tokens) + (-percent * len(tokens) // 100) + 1
-    if count >= len(tokens):
-        return [tokens] * len(ORDERS)
+    count = min(len(tokens) + (-percent * len(tokens) // 100) + 1, len(tokens))
     late = np.zeros(len(tokens), dtype=np.uint64)
     if len(known):
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
         late = np.where(known[at] == tokens, classes[at], 0).astype(np.uint64) << np.uint64(58)
-    return [tokens[np.argpartition(late | (tokens * np.uint64(salt) >> np.uint64(6)), count - 1)[:count]]
-            for salt in ORDERS]
+    one, two = (late | (tokens * np.uint64(salt) >> np.uint64(6)) for salt in ORDERS)
+    head = np.argpartition(one, count - 1)[:count]
+    return tokens[head[np.argsort(one[head])]], np.partition(two, count - 1)[:count] >> np.uint64(33)
 
 
 def described(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, node (the key of its
-    set, null if empty).  ``first`` and ``second`` hold the first shingles under
-    the two orders, once per set and Arrow batch."""
+    set, null if empty).  ``first`` and ``second`` hold what ``first_shingles``
+    gives, once per set and Arrow batch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +102,7 @@ def described(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent
                 sizes.append(len(tokens))
                 one, two = first_shingles(tokens, frequent, percent) if new else (None, None)
                 first.append(one.view(np.int64) if new else None)
-                second.append(two.astype(np.uint32).view(np.int32) if new else None)
+                second.append(two.astype(np.int32) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.int32()))],
@@ -134,29 +138,47 @@ def whole_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(sets, "node bigint, tokens array<bigint>").dropDuplicates(["node"])
 
 
-def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add ``a`` and ``b``: a column of each end of a pair."""
-    return (pairs.join(nodes.select(F.col("node").alias("left"), F.col(column).alias("a")), "left")
-            .join(nodes.select(F.col("node").alias("right"), F.col(column).alias("b")), "right"))
+def _both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """Add ``a`` and ``b``: the columns of each end of a pair."""
+    return (pairs.join(nodes.select(F.col("node").alias("left"), F.struct(*columns).alias("a")), "left")
+            .join(nodes.select(F.col("node").alias("right"), F.struct(*columns).alias("b")), "right"))
+
+
+def _enough(common: Column, a_size: Column, b_size: Column, percent: int) -> Column:
+    """Whether sets with ``common`` shingles in common are similar."""
+    return common * (100 + percent) >= (a_size + b_size) * percent
+
+
+def _places_fit(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can be similar if the first shingle that they share is at
+    these places (``pos``) of them."""
+    most = F.least(a["n_shingles"] - a["pos"], b["n_shingles"] - b["pos"])
+    return _enough(most, a["n_shingles"], b["n_shingles"], percent)
+
+
+def _ranks_fit(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can be similar, given their first ranks under the second
+    order.  Up to the smaller of both last ranks all common shingles are known;
+    cut ranks that coincide only raise the bound."""
+    def beyond(side: Column) -> Column:
+        return side["n_shingles"] - F.size(F.filter(side["second"], lambda rank: rank < F.least(a["last"], b["last"])))
+
+    common = F.size(a["second"]) + F.size(b["second"]) - F.size(F.array_union(a["second"], b["second"]))
+    return (common > 0) & _enough(common + F.least(beyond(a), beyond(b)), a["n_shingles"], b["n_shingles"], percent)
 
 
 def verified(pairs: DataFrame, seconds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``left``, ``right``) that are similar.  Whole sets are only
-    made for pairs that share a first shingle under the second order too."""
-    shared = stored(_both(pairs, seconds, "second").filter(F.arrays_overlap("a", "b")).select("left", "right"),
-                    "candidate-pairs")
+    made for pairs that the second order lets pass too."""
+    shared = stored(_both(pairs, seconds, "second", "last", "n_shingles").filter(_ranks_fit(F.col("a"), F.col("b"), percent))
+                    .select("left", "right"), "candidate-pairs")
     if not shared.take(1):
         return shared
     ends = shared.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     sets = stored(whole_sets(texts, ends), "shingle-sets")
-    common = F.size(F.array_intersect("a", "b"))
+    common = F.size(F.array_intersect("a.tokens", "b.tokens"))
     return (_both(shared, sets, "tokens")
-            .select("left", "right", common.alias("c"), (F.size("a") + F.size("b")).alias("n"))
-            .filter(F.col("c") * 100 >= (F.col("n") - F.col("c")) * percent).select("left", "right"))
-
-
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+            .filter(_enough(common, F.size("a.tokens"), F.size("b.tokens"), percent)).select("left", "right"))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -172,31 +194,35 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         text_or_empty(text).cast("binary").alias("text"))
     rows = stored(described(texts, frequent_shingles(texts), percent), "shingle-rows")
 
-    each = rows.filter("first is not null").select("node", "n_shingles", F.explode("first").alias("token"))
-    under = Window.partitionBy("token")
-    members = stored(each.withColumn("pivot", F.min(F.struct("node", "n_shingles")).over(under))
-                     .withColumn("last", F.max("node").over(under)).filter("pivot.node != last").drop("last"),
+    each = rows.filter("first is not null").select("node", "n_shingles", F.posexplode("first").alias("pos", "token"))
+    under, member = Window.partitionBy("token"), F.struct("node", "n_shingles", "pos")
+    members = stored(each.select("token", member.alias("member"), F.min(member).over(under).alias("low"),
+                                 F.max(member).over(under).alias("high")).filter("low.node != high.node"),
                      "shared-shingles")
-    nodes = members.select("node").distinct()
-    seconds = stored(rows.filter("second is not null").select("node", "second").join(nodes, "node", "left_semi")
-                     .dropDuplicates(["node"]), "second-shingles")
+    nodes = members.select("member.node").distinct()
+    seconds = stored(rows.filter("second is not null").select("node", "n_shingles", "second", F.array_max("second").alias("last"))
+                     .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "second-shingles")
+
+    def pairs(a: Column, b: Column) -> list[Column]:
+        return [F.least(a["node"], b["node"]).alias("left"), F.greatest(a["node"], b["node"]).alias("right")]
 
-    star = stored(members.filter((F.col("node") != F.col("pivot.node"))
-                                 & _sizes_fit(F.col("n_shingles"), F.col("pivot.n_shingles"), percent))
-                  .select(F.col("pivot.node").alias("left"), F.col("node").alias("right")).distinct(), "pivot-pairs")
+    star = stored(members.select("member", F.explode(F.array("low", "high")).alias("pivot"))
+                  .filter((F.col("member.node") != F.col("pivot.node"))
+                          & _places_fit(F.col("member"), F.col("pivot"), percent))
+                  .select(*pairs(F.col("member"), F.col("pivot"))).distinct(), "pivot-pairs")
     links = stored(verified(star, seconds, texts, percent), "pivot-links")
     roots = connected_components(links)
 
-    placed = (members.select("token", "node", "n_shingles").distinct().join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
+    placed = (members.select("token", "member", F.col("member.node").alias("node")).distinct()
+              .join(roots, "node", "left").select("token", "member", F.coalesce("root", "node").alias("root")))
     main = (placed.groupBy("token", "root").count().groupBy("token")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
             .filter("roots > 1"))
-    split = stored(placed.join(main, "token"), "split-groups")
+    split = stored(placed.join(main, "token").drop("roots"), "split-groups")
     a, b = split.filter("root != main").alias("a"), split.alias("b")
     rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
-                   & _sizes_fit(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
-            .select(F.least("a.node", "b.node").alias("left"), F.greatest("a.node", "b.node").alias("right"))
+                   & _places_fit(F.col("a.member"), F.col("b.member"), percent))
+            .select(*pairs(F.col("a.member"), F.col("b.member")))
             .distinct().join(star, ["left", "right"], "left_anti"))
     more = stored(verified(stored(rest, "other-pairs"), seconds, texts, percent), "other-links")
     if more.take(1):
