@@ -170,8 +170,8 @@ def _ranks_fit(a: Column, b: Column, percent: int) -> Column:
 def verified(pairs: DataFrame, seconds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``left``, ``right``) that are similar.  Whole sets are only
     made for pairs that the second order lets pass too."""
-    shared = stored(_both(pairs, seconds, "second", "last", "n_shingles").filter(_ranks_fit(F.col("a"), F.col("b"), percent))
-                    .select("left", "right"), "candidate-pairs")
+    shared = stored(_both(pairs, seconds, "second", "last", "n_shingles")
+                    .filter(_ranks_fit(F.col("a"), F.col("b"), percent)).select("left", "right"), "candidate-pairs")
     if not shared.take(1):
         return shared
     ends = shared.select(F.explode(F.array("left", "right")).alias("node")).distinct()
@@ -200,7 +200,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                  F.max(member).over(under).alias("high")).filter("low.node != high.node"),
                      "shared-shingles")
     nodes = members.select("member.node").distinct()
-    seconds = stored(rows.filter("second is not null").select("node", "n_shingles", "second", F.array_max("second").alias("last"))
+    seconds = stored(rows.filter("second is not null")
+                     .select("node", "n_shingles", "second", F.array_max("second").alias("last"))
                      .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "second-shingles")
 
     def pairs(a: Column, b: Column) -> list[Column]:
