@@ -193,15 +193,18 @@ def read_ratings_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 15,
-                       seed: int = 1234, test_share: float = 0.3, export_path: str | None = None):
+                       seed: int = 1234, test_share: float = 0.3, export_path: str | None = None, blocks: int = 10):
     """Fit (once per session and data source) an explicit ALS factorisation
     on a seeded 70% of the usable (user, movie) pairs, read from the stored
     table or, with ``export_path``, from CSV export files.
 
+    ``blocks`` is the number of user blocks and of item blocks: each ALS step
+    runs one task per block, and data is exchanged between all pairs of them.
+
     Returns ``(model, train, test)``.  The split draws on ``(user_id,
     movie_id)`` only, so it does not change with partitioning.  ALS ids are
     32-bit; the table promises ids below 2^31."""
-    key = (spark.sparkContext.applicationId, data_dir, export_path, rank, max_iter, seed, test_share)
+    key = (spark.sparkContext.applicationId, data_dir, export_path, rank, max_iter, seed, test_share, blocks)
     if key not in _MODELS:
         from pyspark.ml.recommendation import ALS
 
@@ -212,9 +215,6 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
         u = checkpointed(u)
         train = u.filter(F.col("part") == "train")
         test = u.filter(F.col("part") == "test")
-        # Factor blocks set the parallelism of every ALS iteration; follow
-        # the session's shuffle width so larger clusters get more blocks.
-        blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
         als = ALS(rank=rank, maxIter=max_iter, seed=seed, userCol="user", itemCol="item",
                   ratingCol="rating", coldStartStrategy="nan", nonnegative=False,
                   numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5)

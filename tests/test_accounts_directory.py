@@ -129,3 +129,10 @@ def test_directory_layout_round_trip(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in buf.getvalue()
     assert "Exchange hashpartitioning" not in buf.getvalue()
+
+
+def test_lookup_layout_writes_one_file_per_bucket(spark, sf_small):
+    for table, (name, path) in directory.write_directory_layout(spark, sf_small, buckets=3).items():
+        files = spark.read.parquet(path).inputFiles()
+        assert len(files) <= 3, (table, files)
+        spark.sql(f"DROP TABLE {name}")
