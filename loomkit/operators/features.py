@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # Java's ``\s``: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
-SPARSE_VECTOR_SCHEMA = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def binarize(value: Column, threshold: float) -> Column:
     """1.0 when strictly above ``threshold``, 0.0 otherwise, NULL for NULL."""
@@ -85,8 +83,7 @@ def hashed_term_counts(df: DataFrame, tokens_col: str, num_features: int = 4096)
     # never-null copy of the tokens.
     safe = df.withColumn("_terms", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features).transform(safe)
-    parsed = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), f"struct<v:{SPARSE_VECTOR_SCHEMA}>")["v"]
-    return (tf.withColumn("_sv", parsed)
+    return (tf.withColumn("_sv", F.unwrap_udt("_tf"))
             .withColumn("tf_indices", F.col("_sv.indices"))
             .withColumn("tf_values", F.col("_sv.values"))
             .drop("_tf", "_sv", "_terms"))
@@ -97,14 +94,13 @@ def idf_weights(tf: DataFrame, num_features: int = 4096) -> Column:
     all buckets, computed by one aggregate over ``tf`` (``tf_indices``
     column) and broadcast to every task as a scalar subquery.  Its size is
     bounded by ``num_features``, not by the data."""
-    per_bucket = (tf.select(F.explode("tf_indices").alias("b"))
+    # Every document also counts for bucket -1, which so holds their number.
+    per_bucket = (tf.select(F.explode(F.concat(F.array(F.lit(-1)), "tf_indices")).alias("b"))
                   .groupBy("b").agg(F.count(F.lit(1)).alias("df")))
-    n_docs = tf.agg(F.count(F.lit(1)).cast("double")).scalar()
-    table = (per_bucket.agg(F.map_from_entries(F.collect_list(F.struct("b", "df"))).alias("m"))
-             .withColumn("n", n_docs))
+    table = per_bucket.agg(F.map_from_entries(F.collect_list(F.struct("b", "df"))).alias("m"))
     dense = table.select(F.transform(
         F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda b: F.log((F.col("n") + 1.0) / (F.coalesce(F.element_at("m", b), F.lit(0)) + 1.0))))
+        lambda b: F.log((F.element_at("m", F.lit(-1)) + 1.0) / (F.coalesce(F.element_at("m", b), F.lit(0)) + 1.0))))
     return dense.scalar()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import paths
@@ -82,23 +82,16 @@ def ancestors(nodes: DataFrame, targets: DataFrame, target_col: str = "target_pa
 
 
 def ancestors_recursive(nodes: DataFrame, targets: DataFrame, target_col: str = "target_path") -> DataFrame:
-    """Walk parent links upward from each existing target, one level per
-    step, stopping at the root or the first missing parent.  Runs as a
-    recursive common table expression, whose depth is bounded by the tree's
-    depth."""
-    spark = nodes.sparkSession
-    query = f"""
-    WITH RECURSIVE walk(target, levels, node_path, node_name, distance) AS (
-      SELECT q.{target_col}, t.levels, t.node_path, t.node_name, 0
-      FROM {{targets}} q JOIN {{tree}} t ON q.levels = t.levels
-      UNION ALL
-      SELECT w.target, t.levels, t.node_path, t.node_name, w.distance + 1
-      FROM walk w JOIN {{tree}} t ON t.levels = slice(w.levels, 1, size(w.levels) - 1)
-      WHERE size(w.levels) > 0
-    )
-    SELECT target AS {target_col}, node_path, node_name, CAST(distance AS INT) AS distance FROM walk
-    """
-    return spark.sql(query, targets=targets, tree=nodes.select("levels", "node_path", "node_name"))
+    """The chain of parent links upward from each existing target, ending at
+    the root or below the first missing parent.
+
+    An ancestor belongs to the chain if there is one at every smaller distance
+    too.  So one join finds the chains of any number of targets, where following
+    the links would take a join per level."""
+    upward = Window.partitionBy(target_col).orderBy("distance")
+    return (ancestors(nodes, targets, target_col)
+            .withColumn("_step", F.dense_rank().over(upward) - 1)
+            .filter(F.col("_step") == F.col("distance")).drop("_step"))
 
 
 def top_branch(nodes: DataFrame, listed: DataFrame, listed_col: str = "listed_path") -> DataFrame:

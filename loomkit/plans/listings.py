@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
 from loomkit.operators import features, models
+from loomkit.sources.sinks import write_version, written
 from loomkit.sources.tables import read_table, spread
 
 
@@ -140,7 +141,7 @@ FROM car_listings WHERE model IS NOT NULL GROUP BY model
 
 
 def _one_hot_of(df: DataFrame, col: str) -> DataFrame:
-    index = features.frequency_index(df, col, f"{col}_idx").select(col, f"{col}_idx")
+    index = written(features.frequency_index(df, col, f"{col}_idx").select(col, f"{col}_idx"), f"{col}_categories")
     k = index.agg(F.count(F.lit(1))).scalar()
     size, hot = features.one_hot_position(F.col(f"{col}_idx"), k)
     return index.select(col, size.alias(f"{col}_size"), hot.alias(f"{col}_hot"))
@@ -149,8 +150,9 @@ def _one_hot_of(df: DataFrame, col: str) -> DataFrame:
 def listing_one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency index and drop-last one-hot position of origin and model.
 
-    The category tables hold one row per distinct value and are joined back
-    by broadcast hash join when small (adaptive execution decides)."""
+    The category tables hold one row per distinct value.  They are written
+    first, so that a small one is known to be small and the listings are never
+    shuffled by a frequent origin."""
     df = _listings(spark, data_dir, ["listing_id", "origin", "model"])
     out = df.join(_one_hot_of(df, "origin"), "origin", "left").join(_one_hot_of(df, "model"), "model", "left")
     return out.select("listing_id", "origin_size", "origin_hot", "model_size", "model_hot")
@@ -472,8 +474,6 @@ def saved_word_vectors(spark: SparkSession, data_dir: str, vector_size: int = 3,
     """The word vectors learned from the descriptions, fitted once per
     session and data folder and saved as a table; every job that uses word
     vectors in the session reads this same table."""
-    from loomkit.sources.sinks import write_version
-
     key = (spark.sparkContext.applicationId, data_dir, vector_size, seed)
     if key not in _WORD_VECTORS:
         vectors = fit_word_vectors(description_words(spark, data_dir), vector_size, seed)

@@ -23,8 +23,7 @@ def accepted_documents(spark: SparkSession, data_dir: str,
                        keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: well-formed documents rooted at ``appcmd``
     without a DOCTYPE, with their parsed sites, and every other row with a
-    reason.  Accepted rows carry ``is_latest``: no other accepted row has the
-    same file path and a later load (ties: the larger config id).
+    reason.
 
     Each document is parsed exactly once: the parsed summaries (and the text,
     when ``keep_text``) are checkpointed, and every later step reads them."""
@@ -33,12 +32,17 @@ def accepted_documents(spark: SparkSession, data_dir: str,
     shredded = checkpointed(shredded.select(*cols))
     accepted = shredded.filter(F.col("doc.ok"))
     quarantine = shredded.filter(~F.col("doc.ok")).select("config_id", F.col("doc.reason").alias("reason"))
+    return accepted, quarantine
+
+
+def marked_latest(accepted: DataFrame) -> DataFrame:
+    """Add ``is_latest``: no other accepted row has the same file path and a
+    later load (ties: the larger config id)."""
     newest = (accepted.groupBy("file_path")
               .agg(F.max(F.struct("loaded_at", "config_id")).alias("_newest")))
-    marked = (accepted.join(newest, "file_path")
-              .withColumn("is_latest", F.struct("loaded_at", "config_id") == F.col("_newest"))
-              .drop("_newest"))
-    return marked, quarantine
+    return (accepted.join(newest, "file_path")
+            .withColumn("is_latest", F.struct("loaded_at", "config_id") == F.col("_newest"))
+            .drop("_newest"))
 
 
 def site_config_ingest(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
@@ -46,7 +50,7 @@ def site_config_ingest(spark: SparkSession, data_dir: str, write: bool = True) -
     whether they are the latest load of their file; rejected rows go to a
     quarantine table with a reason."""
     accepted, quarantine = accepted_documents(spark, data_dir, keep_text=write)
-    out = accepted.select(
+    out = marked_latest(accepted).select(
         "config_id", "file_path", "loaded_at",
         F.size("doc.sites").cast("int").alias("n_sites"),
         F.aggregate("doc.sites", F.lit(0), lambda acc, s: acc + F.size(s["bindings"])).cast("int").alias("n_bindings"),
@@ -102,7 +106,7 @@ def site_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site of the latest load of each file with binding, HTTPS,
     missing-SSL-flag and directory counts."""
     accepted, _ = accepted_documents(spark, data_dir)
-    s = xmldocs.sites(accepted.filter("is_latest"), ["config_id", "file_path"])
+    s = xmldocs.sites(marked_latest(accepted).filter("is_latest"), ["config_id", "file_path"])
     b = F.col("site.bindings")
     return s.select(
         "file_path", "config_id", "site_ordinal", xmldocs.typed_id(F.col("site.id")).alias("site_id"),
@@ -159,7 +163,7 @@ def site_binding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number of claiming sites and files.  One grouped aggregate over the
     exploded bindings; a hot address costs one partial row per task."""
     accepted, _ = accepted_documents(spark, data_dir)
-    s = xmldocs.sites(accepted.filter("is_latest"), ["config_id", "file_path"])
+    s = xmldocs.sites(marked_latest(accepted).filter("is_latest"), ["config_id", "file_path"])
     b = s.select("file_path", "site_ordinal", F.explode("site.bindings").alias("b")).filter(F.col("b.info").isNotNull())
     return (b.groupBy(F.col("b.info").alias("binding_information"))
             .agg(F.count_distinct("file_path", "site_ordinal").alias("n_sites"),

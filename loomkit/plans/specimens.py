@@ -3,13 +3,17 @@ by a declared schema, profiled, scaled and used to train a classifier."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import features, models
 from loomkit.operators.delimited import parse_lines
-from loomkit.session import checkpointed
-from loomkit.sources.sinks import write_version
+from loomkit.session import checkpointed, work_path
+from loomkit.sources.sinks import write_version, written
 from loomkit.sources.tables import read_table, spread
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -94,24 +98,28 @@ UNION ALL SELECT 'petal_width', count(petal_width), avg(petal_width), stddev_sam
 """
 
 
-def labelled_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable lines with ``label``: the class index by falling frequency,
-    ties alphabetical (exact text, so case variants are separate labels)."""
-    u = usable_specimens(spark, data_dir)
-    index = features.frequency_index(u, LABEL, "label").select(LABEL, F.col("label").cast("double"))
-    return u.join(index, LABEL)
+def species_index(usable: DataFrame) -> DataFrame:
+    """``class`` and its ``label``: the class index by falling frequency, ties
+    alphabetical (exact text, so case variants are separate labels)."""
+    index = features.frequency_index(usable, LABEL, "label").select(LABEL, F.col("label").cast("double").alias("label"))
+    return written(index, "species_index")
 
 
-def specimen_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each measure with the label index, all four
-    from one aggregate; NULL for zero variance or fewer than two lines."""
-    df = labelled_specimens(spark, data_dir)
+def label_correlations(labelled: DataFrame) -> DataFrame:
+    """Pearson correlation of each measure with ``label``, all four from one
+    aggregate; NULL for zero variance or fewer than two lines."""
     corr = lambda m: F.try_divide(F.covar_samp(m, "label"), F.stddev_samp(m) * F.stddev_samp("label"))
-    stats = df.agg(*[corr(m).alias(m) for m in MEASURES])
+    stats = labelled.agg(*[corr(m).alias(m) for m in MEASURES])
     rows = F.array(*[F.struct(F.lit(m).alias("feature"), F.col(m).alias("correlation")) for m in MEASURES])
     return stats.select(F.inline(rows))
 
 
+def specimen_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each measure with the class index over usable lines."""
+    usable = usable_specimens(spark, data_dir)
+    return label_correlations(usable.join(species_index(usable), LABEL))
+
+
 SPECIMEN_FEATURE_CORRELATION_SQL = _DUCK_PARSE + """
 , lab AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS label FROM u GROUP BY class),
   j AS (SELECT u.*, CAST(lab.label AS DOUBLE) AS label FROM u JOIN lab USING (class))
@@ -160,38 +168,57 @@ SELECT source_file, line_no,
 FROM u, s
 """
 
-_FITTED: dict = {}
+
+@dataclass(frozen=True)
+class SpeciesModel:
+    """A fitted classifier with the class name of each label."""
+
+    index: DataFrame
+    fitted: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, labelled: DataFrame, index: DataFrame, max_iter: int = 100) -> SpeciesModel:
+        """Fit a multinomial logistic regression without regularisation."""
+        estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter)
+        return cls(index, estimator.fit(cls.vectors(labelled)))
+
+    @staticmethod
+    def vectors(lines: DataFrame) -> DataFrame:
+        return VectorAssembler(inputCols=MEASURES, outputCol="features").transform(lines)
+
+    def score(self, lines: DataFrame) -> DataFrame:
+        """Add ``prediction`` (a label) to lines with the four measures."""
+        return self.fitted.transform(self.vectors(lines)).drop("features", "rawPrediction", "probability")
+
+    def name_species(self, lines: DataFrame) -> DataFrame:
+        """Add ``species``, the name of the predicted class."""
+        names = self.index.select(F.col("label").alias("prediction"), F.col(LABEL).alias("species"))
+        return self.score(lines).join(names, "prediction", "left").drop("prediction")
 
 
 def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
                        test_share: float = 0.2, max_iter: int = 100, write: bool = True) -> DataFrame:
-    """Multinomial logistic regression of the species on the four measures.
-
-    Usable lines are split 80/20 by a seeded draw on the line's identity,
-    the model is fitted without regularisation on the 80% and the held-out
-    20% is scored.  The fitted label index and model are kept for scoring
-    other frames in this session."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    df = labelled_specimens(spark, data_dir)
-    df = df.withColumn("part", models.split_part(seed, ["source_file", "line_no", "line"], test_share))
-    data = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(df)
-    train = data.filter(F.col("part") == "train")
-    test = data.filter(F.col("part") == "test")
-    model = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter).fit(train)
-    _FITTED[(spark.sparkContext.applicationId, data_dir, "species")] = model
+    """Quality of a classifier of the species by the four measures.
+
+    Usable lines are split 80/20 by a seeded draw on the line's identity; the
+    model is fitted on the 80% and scored on the held-out 20%.  With ``write``,
+    the model is saved beside its class index, with a profile of the measures
+    and their correlation with the label."""
+    usable = usable_specimens(spark, data_dir)
+    index = species_index(usable)
+    part = models.split_part(seed, ["source_file", "line_no", "line"], test_share)
+    lines = written(usable.join(index, LABEL).select(*MEASURES, "label", part.alias("part")), "specimens_labelled")
+    model = SpeciesModel.fit(lines.filter("part = 'train'"), index, max_iter)
     if write:
-        # The profile of the measures and the label index, and each measure's
-        # correlation with the label, are kept beside the model.
-        profile = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
-                                    F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
-                                    F.max(c).alias("max")).alias(c) for c in MEASURES + ["label"]])
+        model.fitted.save(work_path(spark, "species_model"))
+        profile = lines.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
+                                       F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
+                                       F.max(c).alias("max")).alias(c) for c in MEASURES + ["label"]])
         rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("s")) for c in MEASURES + ["label"]])
         write_version(profile.select(F.inline(rows)).select("column_name", "s.*"), "specimen_profile")
-        write_version(specimen_feature_correlation(spark, data_dir), "specimen_label_correlation")
-    metrics = models.classification_metrics(model.transform(test))
-    counts = df.agg(F.count_if(F.col("part") == "train").alias("n_train"),
-                    F.count_if(F.col("part") == "test").alias("n_test"))
+        write_version(label_correlations(lines), "specimen_label_correlation")
+    metrics = models.classification_metrics(model.score(lines.filter("part = 'test'")))
+    counts = lines.agg(F.count_if(F.col("part") == "train").alias("n_train"),
+                       F.count_if(F.col("part") == "test").alias("n_test"))
     return models.side_by_side(metrics, counts).select(
         "accuracy", "weighted_f1", "weighted_precision", "weighted_recall", "n_train", "n_test")

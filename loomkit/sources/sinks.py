@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame
 from loomkit.session import work_path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and read it back.  Joins
+    with the result are planned from its true size."""
+    return df.sparkSession.read.parquet(write_version(df, name))
+
+
 def write_version(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                   path: str | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and return its path.

@@ -68,6 +68,25 @@ def test_small_tree_cases(spark, small):
     assert [r.node_name for r in listing][:5] == ["hq", "archive", "sales", "north", "south"]
 
 
+def test_parent_chains_of_many_targets(spark, small):
+    # More chain links than a recursive query may return.
+    spark.conf.set("spark.sql.cteRecursionRowLimit", 5)
+    try:
+        targets = hierarchy.path_list(spark, [p for p, _ in SMALL_TREE], "target_path")
+        got = {(r.target_path, r.node_path) for r in hierarchy.ancestors_recursive(small, targets).collect()}
+    finally:
+        spark.conf.unset("spark.sql.cteRecursionRowLimit")
+    known, want = {p for p, _ in SMALL_TREE}, set()
+    for target in known:
+        at = target
+        while at in known:
+            want.add((target, at))
+            if at == "/":
+                break
+            at = at[:at[:-1].rindex("/") + 1]
+    assert got == want
+
+
 def test_insert_children(spark, small):
     req = spark.createDataFrame(
         [(1, "/5/", "last", "n1"), (2, "/5/", "first", "n2"), (3, "/5/", "first", "n3"),

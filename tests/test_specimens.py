@@ -46,3 +46,18 @@ def test_species_classifier_laws(spark, data_root):
     assert abs(r.n_test / usable - 0.2) <= 0.02
     assert r.accuracy >= 0.75 and r.weighted_f1 >= 0.70
     assert np.isclose(r.weighted_recall, r.accuracy)
+
+
+def test_species_model_names_new_lines(spark):
+    # Made-up measurements of two kinds that lie far apart.
+    kinds = {"wide": (9.0, 8.0, 1.0, 1.0), "long": (1.0, 2.0, 9.0, 7.0)}
+    lines = spark.createDataFrame(
+        [(*[m + 0.1 * (i % (k + 2)) for k, m in enumerate(measures)], name)
+         for name, measures in kinds.items() for i in range(12 if name == "wide" else 9)],
+        ", ".join(f"{m} double" for m in specimens.MEASURES) + ", class string")
+    index = specimens.species_index(lines)
+    assert {r["class"]: r.label for r in index.collect()} == {"wide": 0.0, "long": 1.0}
+    model = specimens.SpeciesModel.fit(lines.join(index, "class"), index)
+    new = spark.createDataFrame([(1, 9.1, 8.2, 1.3, 0.9), (2, 1.2, 2.2, 8.8, 7.1)],
+                                "line_no int, " + ", ".join(f"{m} double" for m in specimens.MEASURES))
+    assert {r.line_no: r.species for r in model.name_species(new).collect()} == {1: "wide", 2: "long"}
