@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loomkit.llm.arrays import let, running_sums
+from loomkit.llm.arrays import let, outside, running_sums
 
 #: Names that assign a secret, the assignment, and the value's characters.
 ASSIGNED = r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""
+LONG_ASSIGNED = ASSIGNED.removesuffix("+)") + "{12,})"
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
 ENDPOINT = r"https?://[^\s\"'<>]+"
@@ -107,11 +108,30 @@ def span_list(spans: Column) -> Column:
 
 def masked(text: Column) -> Column:
     """The text with the value of every secret replaced by ``MASK``.  A linked
-    secret is masked wherever it occurs in the text.  Null stays null."""
-    weak = F.transform(linked_spans(text), lambda s: F.substring(
-        text, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")))
-    out = F.aggregate(F.array_distinct(weak), text, lambda rest, s: F.replace(rest, s, F.lit(MASK)))
-    for pattern, put in ((ASSIGNED.removesuffix("+)") + "{12,})", "$1" + MASK), (r"AKIA[A-Z0-9]{14,}", MASK),
-                         (r"[0-9a-f]{16,}", MASK)):
-        out = F.regexp_replace(out, pattern, put)
-    return out
+    secret is masked wherever it occurs in the text.  Null stays null.
+
+    All places are found in the text as it is, so that secrets which overlap are
+    masked as one and no part of the longer stays."""
+    def part(s: Column) -> Column:
+        return F.substring(text, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))
+
+    def place(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def value(s: Column) -> Column:  # the name that assigns it stays
+        name = F.when(s["rank"] == 0, F.length(F.regexp_extract(part(s), ASSIGNED, 1))).otherwise(F.lit(0))
+        return place(s["start"] + name.cast("bigint"), s["end"])
+
+    def everywhere(secret: Column) -> Column:
+        size = F.length(secret).cast("bigint")
+        gaps = F.split(text, F.concat(F.lit(r"\Q"), secret, F.lit(r"\E")), -1)
+        ends = running_sums(F.transform(gaps, lambda gap: F.length(gap).cast("bigint") + size))
+        return F.transform(F.slice(ends, F.lit(2), F.size(gaps) - 1), lambda end: place(end - size, end))
+
+    # A short value may itself be the name that assigns a long one.
+    strong = F.concat(strong_spans(text), matches(text, LONG_ASSIGNED, 0, text.rlike(LONG_ASSIGNED)))
+    linked = let(linked_spans(text), lambda spans: F.concat(
+        F.transform(spans, lambda s: place(s["start"], s["end"])),
+        F.flatten(F.transform(F.array_distinct(F.transform(spans, part)), everywhere))))
+    return F.when(text.isNotNull(), let(F.concat(F.transform(strong, value), linked), lambda places: F.when(
+        F.size(places) == 0, text).otherwise(F.array_join(outside(text, places), MASK))))

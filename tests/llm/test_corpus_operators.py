@@ -131,6 +131,21 @@ def test_linked_secrets(spark):
     assert rows[6].m is None and rows[1].m == texts[1]
 
 
+def test_masks_leave_no_part_of_a_secret(spark):
+    # Made-up credentials.
+    weak, sign, run = "aB3" * 9, "x1-Y2_z3-" * 4, "0af" * 6
+    cases = {
+        f"https://host/x token=eyJh.{weak}.{sign} end": "https://host/x token=[SECRET] end",
+        f"https://host/x Zz9{run}{weak} end": "https://host/x [SECRET] end",
+        f"https://host/x {weak}{' ' * 300}\n\n{weak}, {weak}": f"https://host/x [SECRET]{' ' * 300}\n\n[SECRET], [SECRET]",
+        "secret=token:abcdefghijklmno é password = 'abcdefghijkl'": "secret=token:[SECRET] é password = '[SECRET]'",
+        f"é {run} " * 1500: "é [SECRET] " * 1500,
+        "no secret": "no secret", "": "", None: None}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "i int, text string")
+    found = df.select("i", linked_secrets.masked(F.col("text")).alias("m")).orderBy("i").collect()
+    assert [r.m for r in found] == list(cases.values())
+
+
 def test_line_rules_and_counts(spark):
     prose = "A plain sentence that says something. "
     texts = [prose * 3 + "\nHome | News | Sport | Contact", "Home | News | Sport | Contact | More\nHi.", "", "a b c a b c d"]
