@@ -75,7 +75,8 @@ class ChunkedCounter:
                 right = self._starts(data, start, end)
                 cut = self._splice(data, left, right, start, b)
                 if cut is None and start == done:  # no boundary at all: take both chunks as one
-                    b, left, overlap = end, self._starts(data, done, end), self.overlap
+                    # From one character earlier, so that a space put before the text can't join what follows.
+                    b, left, overlap = end, self._starts(data, whole(max(0, done - 1)), end), self.overlap
                 else:
                     overlap *= 4
             if cut is not None:

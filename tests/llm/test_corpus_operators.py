@@ -48,6 +48,15 @@ def test_chunked_counts_equal_whole_counts():
     assert small.counts(texts) == [len(small.model.encode(t)) for t in texts]
 
 
+def test_long_runs_after_a_first_line():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    runs = ["=" * 5000, "-" * 5003, "_" * 4999, "a" * 5001, "acgt" * 1250, "中" * 3000]
+    texts = [first + run + last for run in runs for first in ("x\n", "é\n", "one line\n\n") for last in ("", "\nend")]
+    for chunk, overlap in ((60, 6), (1000, 100)):
+        counter = overlap_tokens.ChunkedCounter(path, chunk, overlap)
+        assert counter.counts(texts) == [len(counter.model.encode(t)) for t in texts]
+
+
 def test_bins_reach_the_best_sum():
     random = np.random.default_rng(2)
     for _ in range(60):
