@@ -32,27 +32,19 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words in 3-word windows that occur twice or more.
 
-    A window is a long: its hash in the high bits, its place in as many low bits
-    as the text needs.  Sorting brings equal windows together, in time n log n.
-    Hashes keep over 48 bits in texts of up to 65,000 words, which makes a false
-    repeat there a matter of one text in millions."""
-
-    def count(low: Column) -> Column:
-        hashed = F.transform(F.slice(words, F.lit(1), F.size(words) - 2), lambda w, i: F.xxhash64(
-            w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("bigint")))
-
-        def same(a: Column, b: Column) -> Column:
-            return F.coalesce(a.bitwiseXOR(b).between(F.lit(0), low), F.lit(False))
-
-        places = let(F.sort_array(hashed), lambda s: F.transform(
-            F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))),
-            lambda x: x.bitwiseAND(low)))
-        return let(places, lambda p: F.size(F.array_distinct(F.concat(
-            p, F.transform(p, lambda x: x + 1), F.transform(p, lambda x: x + 2)))))
-
-    bits = F.length(F.bin(F.size(words).cast("bigint")))
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(
-        let(F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1, count))
+    A window is its 64-bit hash and its place.  Sorting brings equal windows
+    together, in time n log n, and no part of the hash is given up in long
+    texts."""
+    hashed = F.transform(F.slice(words, F.lit(1), F.size(words) - 2), lambda w, i: F.struct(
+        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
+
+    def same(a: Column, b: Column) -> Column:
+        return F.coalesce(a["hash"] == b["hash"], F.lit(False))
+
+    places = let(F.sort_array(hashed), lambda s: F.transform(
+        F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))), lambda x: x["at"]))
+    return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(places, lambda p: F.size(F.array_distinct(F.concat(
+        p, F.transform(p, lambda x: x + 1), F.transform(p, lambda x: x + 2))))))
 
 
 def document_counts(text: Column) -> Column:

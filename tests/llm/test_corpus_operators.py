@@ -165,6 +165,15 @@ def test_line_rules_and_counts(spark):
     assert rows[3].n.n_repeat_words == 6 and rows[3].n.n_words == 7 and rows[2].n.n_words == 0
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of "n7701787 x y" and "n10983070 x y" differ in their last 17 bits only.
+    words = [f"w{i}" for i in range(70_000)]
+    text = " ".join(["n7701787 x y", *words, "n10983070 x y"])
+    df = spark.createDataFrame([(0, text), (1, f"{text} w5 w6 w7")], "i int, text string")
+    rows = df.select("i", line_cleaning.document_counts(F.col("text")).alias("n")).orderBy("i").collect()
+    assert [r.n.n_repeat_words for r in rows] == [0, 6]
+
+
 def test_hilbert_neighbours_and_even_shards(spark):
     cells = spark.range(512).select("id", *(F.expr(f"cast((id div {8 ** k}) % 8 as int)").alias(f"c{k}") for k in range(3)))
     placed = cells.withColumn("at", hilbert_shards.hilbert_index([F.col(f"c{k}") for k in range(3)], bits=3))
