@@ -177,8 +177,9 @@ class SpeciesModel:
     fitted: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, index: DataFrame, max_iter: int = 100) -> SpeciesModel:
-        """Fit a multinomial logistic regression without regularisation."""
+    def fit(cls, labelled: DataFrame, index: DataFrame, max_iter: int = 10_000) -> SpeciesModel:
+        """Fit a multinomial logistic regression without regularisation, until its
+        tolerance is reached; ``max_iter`` only bounds a fit that never ends."""
         estimator = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter)
         return cls(index, estimator.fit(cls.vectors(labelled)))
 
@@ -197,7 +198,7 @@ class SpeciesModel:
 
 
 def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
-                       test_share: float = 0.2, max_iter: int = 100, write: bool = True) -> DataFrame:
+                       test_share: float = 0.2, max_iter: int = 10_000, write: bool = True) -> DataFrame:
     """Quality of a classifier of the species by the four measures.
 
     Usable lines are split 80/20 by a seeded draw on the line's identity; the

@@ -48,6 +48,13 @@ def test_species_classifier_laws(spark, data_root):
     assert np.isclose(r.weighted_recall, r.accuracy)
 
 
+def test_species_fit_ends_by_its_tolerance(spark, sf_small):
+    usable = specimens.usable_specimens(spark, sf_small)
+    index = specimens.species_index(usable)
+    fitted = specimens.SpeciesModel.fit(usable.join(index, specimens.LABEL), index).fitted
+    assert fitted.summary.totalIterations < fitted.getMaxIter()
+
+
 def test_species_model_names_new_lines(spark):
     # Made-up measurements of two kinds that lie far apart.
     kinds = {"wide": (9.0, 8.0, 1.0, 1.0), "long": (1.0, 2.0, 9.0, 7.0)}
