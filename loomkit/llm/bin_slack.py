@@ -99,7 +99,7 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPlan:
     return PackingPlan(*table.T.copy(), sequences=sequence)
 
 
-def _encoder(name: str, folder: str | None):
+def text_encoder(name: str, folder: str | None):
     """A fast encoder for a byte-level BPE vocabulary file; special strings in
     a text become their own ids, as the file asks for."""
     codec = ByteBpe(tokenizer_file(name, folder))
@@ -117,7 +117,7 @@ def token_pieces(docs: DataFrame, name: str, folder: str | None = None, capacity
     bound_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(("bin_slack", name, folder), lambda: _encoder(name, folder))
+        encoder = kept(("bin_slack", name, folder), lambda: text_encoder(name, folder))
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import (bin_slack, byte_bpe, discriminant, hilbert_shards, line_cleaning, linked_secrets, output_codes,
-                         overlap_tokens, shingle_join, trie_owners)
+                         overlap_tokens, shingle_join, token_files, trie_owners)
 from loomkit.llm.workers import bound_batches, stored, text_or_empty
 from loomkit.sources.tables import read_table
 
@@ -95,6 +95,14 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and CRC-32 of every document's ids in files of packed ids,
+    as read back from them.  Id 2 ends each document."""
+    path = token_files.write_files(documents(spark, data_dir, "doc_id", "text"), BYTE_BPE, end_id=2)
+    found = token_files.read_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(found).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = documents(spark, data_dir, "doc_id", "text")
