@@ -10,8 +10,11 @@ first, near copies with too many own passages fail that bound at once.
 
 No step makes all pairs of a large group.  Under each shared shingle every
 document is first compared with two pivots; the links found join most of a family
-of near copies.  Only pairs that still lie in different components are compared
-after that, so every link that could join two components is tested."""
+of near copies.  What still lies in different components is compared after that:
+as pairs where few documents share the shingle, and otherwise in blocks, within
+tasks that pass on only links which join two components.  So every link that
+could join two components is tested, and the rows written grow with the
+documents."""
 
 from __future__ import annotations
 
@@ -19,6 +22,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -33,6 +37,10 @@ PERCENT = 80
 #: Size of the table of frequent shingles, which only steers the orders.
 FREQUENT = 1 << 20
 BITMAP_WORDS = 1 << 20
+#: Shingles with this frequency class (a binary logarithm) or a higher one are dealt out in parts.
+HOT_CLASS, HOT_PARTS = 12, 64
+#: Under a shingle of more documents, those still apart are compared in blocks of so many.
+FEW, BLOCK = 32, 1024
 #: Odd factors; each makes another order of the shingles of one frequency class.
 ORDERS = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 
@@ -167,20 +175,99 @@ def _ranks_fit(a: Column, b: Column, percent: int) -> Column:
     return (common > 0) & _enough(common + F.least(beyond(a), beyond(b)), a["n_shingles"], b["n_shingles"], percent)
 
 
-def verified(pairs: DataFrame, seconds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``left``, ``right``) that are similar.  Whole sets are only
-    made for pairs that the second order lets pass too."""
-    shared = stored(_both(pairs, seconds, "second", "last", "n_shingles")
-                    .filter(_ranks_fit(F.col("a"), F.col("b"), percent)).select("left", "right"), "candidate-pairs")
-    if not shared.take(1):
-        return shared
-    ends = shared.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-    sets = stored(whole_sets(texts, ends), "shingle-sets")
+def candidates(pairs: DataFrame, seconds: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``left``, ``right``) that the second order lets pass too."""
+    return stored(_both(pairs, seconds, "second", "last", "n_shingles")
+                  .filter(_ranks_fit(F.col("a"), F.col("b"), percent)).select("left", "right"), "candidate-pairs")
+
+
+def ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
     common = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    return (_both(shared, sets, "tokens")
+    return (_both(pairs, sets, "tokens")
             .filter(_enough(common, F.size("a.tokens"), F.size("b.tokens"), percent)).select("left", "right"))
 
 
+def joining_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], askers: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Compare each of the ``askers`` (places) with all other sets, and return
+    only links that join two components, given the roots known so far."""
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    part, own, links = np.unique(roots, return_inverse=True)[1], np.zeros(codes.max() + 1, bool), []
+    for i in askers:
+        if (part == part[i]).all():
+            continue
+        tokens = codes[starts[i]:starts[i] + sizes[i]]
+        own[tokens] = True
+        common = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        own[tokens] = False
+        near = (common * (100 + percent) >= (sizes + sizes[i]) * percent) & (part != part[i])
+        for other in np.unique(part[near]):
+            links.append((int(nodes[i]), int(nodes[np.flatnonzero(near & (part == other))[0]])))
+            part[part == other] = part[i]
+    return links
+
+
+def block_links(members: DataFrame, sets: DataFrame, percent: int, across: bool) -> DataFrame:
+    """Links between the members (``node``, ``root``) of large families that join
+    components.  Families are cut into blocks of ``BLOCK`` members; each task
+    compares those outside the family's main component with one block, their
+    own or, if ``across``, every one.  Pairs that bring nothing new are never
+    written."""
+    families = (members.groupBy("family", "root").count().groupBy("family")
+                .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"),
+                     F.sum("count").alias("size"), F.max("count").alias("most")).filter("roots > 1"))
+    placed = (members.join(families, "family").withColumn("asks", F.col("root") != F.col("main"))
+              .withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("hash", F.xxhash64("node")))
+    own = F.pmod("hash", "blocks")
+    if across:
+        groups = F.ceil((F.col("size") - F.col("most")) / BLOCK)
+        far = placed.filter("blocks > 1")
+        kept = ["family", "node", "root"]
+        cells = far.select(*kept, F.lit(False).alias("asks"), own.alias("block"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1)).alias("group")).union(
+            far.filter("asks").select(*kept, "asks", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)),
+                                      F.pmod("hash", groups)))
+    else:
+        cells = placed.select("family", "node", "root", "asks", own.alias("block"), F.lit(0).alias("group"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        columns = [cell.column(c).to_numpy() for c in ("node", "root", "asks")]
+        sets = [t.values.to_numpy() for t in cell.column("tokens")]
+        links = joining_links(*columns[:2], sets, np.flatnonzero(columns[2]), percent)
+        return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["left", "right"])
+
+    return (cells.join(sets, "node").groupBy("family", "block", "group")
+            .applyInArrow(compare, "left bigint, right bigint"))
+
+
+def shared_shingles(rows: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """First shingles (``token``) with the sets that they may show to be similar:
+    ``member``, and two pivots, ``low`` and ``high``.
+
+    If a shingle is the first that two similar sets share, it is among the first
+    few of the smaller one, so larger sets only matter beside such a smaller one.
+    Very frequent shingles are dealt out in parts with pivots of their own."""
+    hot = frequent[0][frequent[1] >= HOT_CLASS].view(np.int64)
+    parts = rows.sparkSession.createDataFrame(pd.DataFrame({"token": hot, "hot": True}), "token bigint, hot boolean")
+    each = (rows.filter("first is not null").select("node", "n_shingles", F.posexplode("first").alias("pos", "token"))
+            .join(F.broadcast(parts), "token", "left").withColumn("hot", F.col("hot").isNotNull()))
+    under = Window.partitionBy("token", F.when(F.col("hot"), F.pmod("node", F.lit(HOT_PARTS))))
+    member, size = F.struct("node", "n_shingles", "pos"), F.col("n_shingles")
+    early = F.col("pos") * (100 + percent) <= size * (100 - percent)
+    found = each.select("token", "hot", member.alias("member"), F.min(member).over(under).alias("low"),
+                        F.max(member).over(under).alias("high"), early.alias("early"),
+                        F.min(F.when(early, size)).over(under).alias("least"))
+    useful = (F.col("low.node") != F.col("high.node")) & (F.col("early") | (F.col("member.n_shingles") >= F.col("least")))
+    return found.filter(F.col("hot") | useful).select("token", "member", "low", "high")
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_key (a hash of the text),
     n_shingles, component_id.
@@ -192,14 +279,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"),
                         text_or_empty(text).cast("binary").alias("text"))
-    rows = stored(described(texts, frequent_shingles(texts), percent), "shingle-rows")
-
-    each = rows.filter("first is not null").select("node", "n_shingles", F.posexplode("first").alias("pos", "token"))
-    under, member = Window.partitionBy("token"), F.struct("node", "n_shingles", "pos")
-    members = stored(each.select("token", member.alias("member"), F.min(member).over(under).alias("low"),
-                                 F.max(member).over(under).alias("high")).filter("low.node != high.node"),
-                     "shared-shingles")
-    nodes = members.select("member.node").distinct()
+    frequent = frequent_shingles(texts)
+    rows = stored(described(texts, frequent, percent), "shingle-rows")
+    members = stored(shared_shingles(rows, frequent, percent), "shared-shingles")
+    nodes = members.select("member.node").union(members.select("low.node")).union(members.select("high.node")).distinct()
     seconds = stored(rows.filter("second is not null")
                      .select("node", "n_shingles", "second", F.array_max("second").alias("last"))
                      .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "second-shingles")
@@ -211,23 +294,31 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .filter((F.col("member.node") != F.col("pivot.node"))
                           & _places_fit(F.col("member"), F.col("pivot"), percent))
                   .select(*pairs(F.col("member"), F.col("pivot"))).distinct(), "pivot-pairs")
-    links = stored(verified(star, seconds, texts, percent), "pivot-links")
-    roots = connected_components(links)
+    near = candidates(star, seconds, percent)
+    roots = connected_components(similar_pairs(near, stored(whole_sets(texts, ends(near)), "shingle-sets"), percent))
 
     placed = (members.select("token", "member", F.col("member.node").alias("node")).distinct()
               .join(roots, "node", "left").select("token", "member", F.coalesce("root", "node").alias("root")))
-    main = (placed.groupBy("token", "root").count().groupBy("token")
-            .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-            .filter("roots > 1"))
+    main = (placed.groupBy("token", "root").agg(F.count("*").alias("count"), F.min("member.node").alias("least"))
+            .groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"),
+                                  F.sum("count").alias("size"), F.min("least").alias("family")).filter("roots > 1"))
     split = stored(placed.join(main, "token").drop("roots"), "split-groups")
-    a, b = split.filter("root != main").alias("a"), split.alias("b")
+    few = split.filter(F.col("size") <= FEW)
+    a, b = few.filter("root != main").alias("a"), few.alias("b")
     rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
                    & _places_fit(F.col("a.member"), F.col("b.member"), percent))
             .select(*pairs(F.col("a.member"), F.col("b.member")))
             .distinct().join(star, ["left", "right"], "left_anti"))
-    more = stored(verified(stored(rest, "other-pairs"), seconds, texts, percent), "other-links")
-    if more.take(1):
-        roots = connected_components(roots.toDF("left", "right").union(more))
+    near = candidates(rest, seconds, percent)
+    many = stored(split.filter(F.col("size") > FEW).select("family", "member.node", "root").distinct(), "large-families")
+    sets = stored(whole_sets(texts, ends(near).union(many.select("node")).distinct()), "shingle-sets")
+    found = similar_pairs(near, sets, percent).union(block_links(many, sets, percent, across=False))
+    roots = connected_components(roots.toDF("left", "right").union(found))
+    moved = (many.drop("root").join(roots, "node", "left")
+             .select("family", "node", F.coalesce("root", "node").alias("root")))
+    last = stored(block_links(moved, sets, percent, across=True), "links-across-blocks")
+    if last.take(1):
+        roots = connected_components(roots.toDF("left", "right").union(last))
 
     least = (rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
