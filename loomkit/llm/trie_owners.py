@@ -177,8 +177,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     groups = stored(local_groups(docs, doc_id, text), "equal-texts")
-    stay = find_owners(groups, text).filter("group_id = keep_group").select("group_id")
-    return groups.join(stay, "group_id", "left_semi").select("row.*")
+    gone = find_owners(groups, text).filter("group_id != keep_group").select("group_id")
+    return groups.join(gone, "group_id", "left_anti").select("row.*")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import sys
 import types
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,34 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
+_noted: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it
     back.  Later steps, and retries after a lost executor, read these files."""
-    return df.sparkSession.read.parquet(write_version(df, name))
+    path = write_version(df, name)
+    if _noted:
+        _noted[-1].append(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def noted_tables(paths: list[str]) -> Iterator[None]:
+    """Add the path of every table that is ``stored`` meanwhile to ``paths``."""
+    _noted.append(paths)
+    try:
+        yield
+    finally:
+        _noted.pop()
+
+
+def remove_noted(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables that ``noted_tables`` has listed, and empty the list."""
+    java = spark._jvm.org.apache.hadoop.fs.Path
+    while paths:
+        path = java(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_or_empty(column: str) -> Column:
