@@ -25,7 +25,9 @@ def parse_path(path: Column) -> Column:
     levels = F.filter(F.split(path, "/", -1), lambda s: s != F.lit(""))
     parsed = F.transform(levels, lambda lbl: F.transform(
         F.split(lbl, "\\.", -1), lambda n: n.try_cast("bigint")))
-    return F.when(is_valid_path(path) & ~F.exists(F.flatten(parsed), lambda n: n.isNull()), parsed)
+    # As the element of an array the result is parsed once and then tested.
+    whole = F.transform(F.array(parsed), lambda p: F.when(~F.exists(p, lambda lbl: F.exists(lbl, lambda n: n.isNull())), p))
+    return F.when(is_valid_path(path), F.get(whole, 0))
 
 
 def path_text(levels: Column) -> Column:

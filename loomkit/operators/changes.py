@@ -70,3 +70,18 @@ def fill_by_rules(target: Column, rules: list[tuple[Column, Column | object]]) -
         v = value if isinstance(value, Column) else F.lit(value)
         chain = F.when(holds(cond), v) if chain is None else chain.when(holds(cond), v)
     return F.coalesce(target, chain) if chain is not None else target
+
+
+def changed_values(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Every value that differs between two versions of a table, as the key,
+    ``column_name``, ``old_value`` and ``new_value`` (as text).  NULL equals NULL
+    only.  Rows are matched by ``key``, which must be unique; those of one version
+    only are left out."""
+    columns = [c for c in before.columns if c != key]
+    pairs = (before.select(key, F.struct(*columns).alias("old"))
+             .join(after.select(key, F.struct(*columns).alias("new")), key))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").cast("string").alias("old_value"),
+                                F.col(f"new.{c}").cast("string").alias("new_value"),
+                                F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")).alias("same")) for c in columns])
+    return (pairs.select(key, F.explode(F.filter(values, lambda v: ~v["same"])).alias("v"))
+            .select(key, "v.column_name", "v.old_value", "v.new_value"))

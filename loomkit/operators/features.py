@@ -133,3 +133,11 @@ def min_max_columns(df: DataFrame, columns: Sequence[str], lo: float = 0.0, hi:
         c: F.when(row[c]["b"] == row[c]["a"], F.lit(mid))
             .otherwise((F.col(c) - row[c]["a"]) / (row[c]["b"] - row[c]["a"]) * (hi - lo) + lo)
         for c in columns})
+
+
+def formula_columns(formula: str, df: DataFrame) -> list[str]:
+    """Columns of ``df`` that an R formula uses, as ``RFormula`` understands it."""
+    parsed = df.sparkSession._jvm.org.apache.spark.ml.feature.RFormulaParser.parse(formula).resolve(df._jdf.schema())
+    terms = parsed.terms()
+    return [c for c in df.columns if c == parsed.label() or any(
+        terms.apply(i).contains(c) for i in range(terms.length()))]

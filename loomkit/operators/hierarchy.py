@@ -149,3 +149,20 @@ def insert_children(nodes: DataFrame, requests: DataFrame) -> DataFrame:
              .otherwise(F.col("lo") - (F.col("_m") - F.col("_k") + 1)))
     return ranked.select("request_id", F.concat(F.col("parent_path"), label.cast("string"), F.lit("/")).alias("node_path"),
                          "node_name")
+
+
+def branch_sizes(nodes: DataFrame) -> DataFrame:
+    """Each node with ``n_children``, ``n_below`` (all nodes below it) and
+    ``levels_below``.
+
+    Every node counts once for each path above it.  The counts are added up
+    within each task before they are shuffled, as the root lies above all."""
+    size = F.size("levels")
+    above = nodes.filter(size > 0).select(size.alias("level"), F.explode(F.transform(
+        F.sequence(F.lit(0), size - 1), lambda k: F.slice("levels", 1, k))).alias("levels"))
+    counts = above.groupBy("levels").agg(F.count_if(F.col("level") == F.size("levels") + 1).alias("n_children"),
+                                         F.count("*").alias("n_below"), F.max("level").alias("deepest"))
+    zero = F.lit(0).cast("bigint")
+    return nodes.join(counts, "levels", "left").select(
+        "node_path", "node_name", F.coalesce("n_children", zero).alias("n_children"),
+        F.coalesce("n_below", zero).alias("n_below"), F.coalesce(F.col("deepest") - size, F.lit(0)).alias("levels_below"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from loomkit.functions.strings import trim_pad
 from loomkit.operators import changes, subtypes
 from loomkit.operators.ids import sequential_ids
+from loomkit.sources.published import publish, publish_appended
 from loomkit.sources.sinks import write_version
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, table_path
 
 ACCOUNT_COLUMNS = ["account_id", "first_name", "last_name", "login", "discriminator",
                    "role", "vpn_client_role", "email", "created_at"]
@@ -96,7 +97,8 @@ def backfill_counts(before: DataFrame, new_role: str) -> DataFrame:
 
     ``records_updated`` counts rows whose final value equals their rule's
     value even when it was already there; ``n_changed`` counts real changes;
-    ``error_count`` counts rows whose rule could not be evaluated."""
+    ``error_count`` counts rows whose rule could not be evaluated, which is none:
+    the rules only compare texts."""
     after = changes.fill_by_rules(F.col("vpn_client_role"), vpn_role_rules(new_role))
     role = F.col("role")
     matched = ((role.isNull() & (after == F.lit(new_role)))
@@ -106,7 +108,7 @@ def backfill_counts(before: DataFrame, new_role: str) -> DataFrame:
         F.count_if(F.coalesce(matched, F.lit(False))).alias("records_updated"),
         F.count_if(changed).alias("n_changed"),
         F.count_if(after.isNull()).alias("n_left_null"),
-        F.count_if(F.col("account_id").isNull()).alias("error_count"),
+        F.count_if(F.lit(False)).alias("error_count"),
     )
 
 
@@ -126,7 +128,7 @@ SELECT count(*) FILTER (WHERE (role IS NULL AND after = 'C_TEST_FROM_VS')
                            OR (role = 'INTERNAL' AND after = 'I_UA')) AS records_updated,
        count(*) FILTER (WHERE before IS NULL AND after IS NOT NULL) AS n_changed,
        count(*) FILTER (WHERE after IS NULL) AS n_left_null,
-       count(*) FILTER (WHERE account_id IS NULL) AS error_count
+       count(*) FILTER (WHERE false) AS error_count
 FROM f
 """
 
@@ -227,19 +229,24 @@ FROM accounts
 """
 
 
-def guarded_role_transfer(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 3,
-                          new_role: str = "Global Administrator", write: bool = True) -> DataFrame:
-    """Move a role between accounts as one all-or-nothing change that
-    commits only when the receiving account exists."""
-    df = _accounts(spark, data_dir)
-    out = changes.guarded_update(
+def transferred_role(df: DataFrame, from_id: int, to_id: int, new_role: str) -> DataFrame:
+    """Accounts after a role has moved, or as they were if no account has ``to_id``."""
+    return changes.guarded_update(
         df,
         [(F.col("account_id") == F.lit(from_id), {"role": None}),
          (F.col("account_id") == F.lit(to_id), {"role": new_role})],
         check=lambda updated: updated.filter(
             (F.col("account_id") == F.lit(to_id)) & (F.col("role") == F.lit(new_role))).exists())
+
+
+def guarded_role_transfer(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 3,
+                          new_role: str = "Global Administrator", write: bool = True) -> DataFrame:
+    """Move a role between accounts as one all-or-nothing change that
+    commits only when the receiving account exists.  The result is published as
+    ``accounts_role_transfer``."""
+    out = transferred_role(_accounts(spark, data_dir), from_id, to_id, new_role)
     if write:
-        out = spark.read.parquet(write_version(out, "accounts"))
+        out = publish(out, data_dir, "accounts_role_transfer")
     return out.select(*ACCOUNT_COLUMNS)
 
 
@@ -254,6 +261,37 @@ FROM accounts
 """
 
 
+def accounts_maintenance_changes(spark: SparkSession, data_dir: str, new_vpn_role: str = DEFAULT_NEW_VPN_ROLE,
+                                 from_id: int = 1, to_id: int = 3, new_role: str = "Global Administrator",
+                                 renamed_id: int = 3, first_name: str = "Johnny") -> DataFrame:
+    """Run all maintenance of the accounts: fill missing VPN roles, move a role
+    and rename one person, in this order.
+
+    The changed table is published as ``accounts_maintained``; the stored one
+    stays.  Returns every value that differs between the two."""
+    before = _accounts(spark, data_dir)
+    after = transferred_role(backfill_vpn_role(before, new_vpn_role), from_id, to_id, new_role)
+    after = changes.update_where(after, F.col("account_id") == F.lit(renamed_id), {"first_name": first_name})
+    return changes.changed_values(before, publish(after, data_dir, "accounts_maintained"), "account_id")
+
+
+ACCOUNTS_MAINTENANCE_CHANGES_SQL = """
+WITH c AS (
+  SELECT account_id, first_name, role, vpn_client_role,
+         CASE WHEN account_id = 3 THEN 'Johnny' ELSE first_name END AS new_first_name,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM accounts WHERE account_id = 3) THEN role
+              WHEN account_id = 3 THEN 'Global Administrator' WHEN account_id = 1 THEN NULL ELSE role END AS new_role,
+         coalesce(vpn_client_role, CASE WHEN role IS NULL THEN 'C_TEST_FROM_VS'
+                                        WHEN role = 'INTERNAL' THEN 'I_UA' END) AS new_vpn_client_role
+  FROM accounts)
+SELECT * FROM (
+  SELECT account_id, 'first_name' AS column_name, first_name AS old_value, new_first_name AS new_value FROM c
+  UNION ALL SELECT account_id, 'role', role, new_role FROM c
+  UNION ALL SELECT account_id, 'vpn_client_role', vpn_client_role, new_vpn_client_role FROM c)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
 def login_trim_pad(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
     """Space-trimmed logins and fixed-width padded forms."""
     df = _accounts(spark, data_dir, ["account_id", "login"])
@@ -279,7 +317,8 @@ def accounts_append_identity(spark: SparkSession, data_dir: str, write: bool = T
     above the current maximum, in (created_at, member_id) order.
 
     The numbering runs in parallel (see ``sequential_ids``); the current
-    maximum is a scalar subquery evaluated once."""
+    maximum is a scalar subquery evaluated once.  The longer table is published as
+    ``accounts_with_members``; stored accounts aren't copied."""
     accounts = _accounts(spark, data_dir)
     members = read_table(spark, data_dir, "members", ["member_id", "username", "email", "created_at"])
     next_id = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0)) + 1).scalar()
@@ -291,8 +330,7 @@ def accounts_append_identity(spark: SparkSession, data_dir: str, write: bool = T
             "account_id", none.alias("first_name"), none.alias("last_name"), "login",
             F.lit("User").alias("discriminator"), none.alias("role"),
             none.alias("vpn_client_role"), "email", "created_at")
-        target = write_version(accounts.select(*ACCOUNT_COLUMNS), "accounts")
-        new_rows.write.mode("append").parquet(target)
+        publish_appended(new_rows, data_dir, "accounts_with_members", to=table_path(data_dir, "accounts"))
     return numbered.select("member_id", "account_id", "login")
 
 

@@ -6,15 +6,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, RFormula, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, RFormula, StandardScaler, StopWordsRemover, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
 from loomkit.operators import features, models
 from loomkit.sources.sinks import write_version, written
-from loomkit.sources.tables import read_table, spread
+from loomkit.sources.tables import input_state, read_table, spread
 
 
 def _listings(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -358,6 +359,35 @@ FROM (SELECT listing_id,
 """
 
 
+#: A word in more than one of so many descriptions is common.
+COMMON = 1000
+
+
+def listing_keywords(spark: SparkSession, data_dir: str, stop_words: Sequence[str] | None = None,
+                     top: int = 5) -> DataFrame:
+    """The words of each description with the largest number of occurrences times
+    ``ln((N + 1) / (df + 1))``, without stop words (by default Spark's English ones).
+
+    Every word has its own count of descriptions.  Common words, of which there
+    can be only ``COMMON`` times as many as a description has different words on
+    average, are looked up in a broadcast table; so no task gets all listings of a
+    common word."""
+    words = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else stop_words
+    tokens = _tokens(spark, data_dir).filter(F.col("tokens").isNotNull())
+    kept = F.filter(features.remove_stop_words(F.col("tokens"), words), lambda t: t != F.lit(""))
+    found = written(tokens.select("listing_id", F.explode(kept).alias("word"))
+                    .groupBy("listing_id", "word").agg(F.count("*").cast("int").alias("n_occurrences")), "listing_words")
+    total = tokens.agg(F.count("*")).scalar()
+    df = written(found.groupBy("word").agg(F.count("*").alias("df")), "word_documents")
+    looked_up = found.join(F.broadcast(df.filter(F.col("df") * COMMON > total)), "word", "left")
+    rare = looked_up.filter("df IS NULL").drop("df").join(df, "word")
+    weighted = looked_up.filter("df IS NOT NULL").unionByName(rare).withColumn(
+        "weight", F.col("n_occurrences") * F.log((total + 1) / (F.col("df") + 1)))
+    best = Window.partitionBy("listing_id").orderBy(F.desc("weight"), "word")
+    return (weighted.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .select("listing_id", "rank", "word", "n_occurrences", "weight"))
+
+
 def _term_counts(spark: SparkSession, data_dir: str, num_features: int) -> DataFrame:
     t = _tokens(spark, data_dir).filter(F.col("tokens").isNotNull())
     return features.hashed_term_counts(t, "tokens", num_features)
@@ -396,6 +426,29 @@ def listing_formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("listing_id", F.col("label").cast("double"), vector_to_array("fv").alias("features"))
 
 
+FORMULA_COLUMNS = ["origin", "model", "rating", "price", "preference"]
+
+
+def listing_features_by_formula(spark: SparkSession, data_dir: str,
+                                formula: str = "preference ~ origin + rating * price") -> DataFrame:
+    """Label and features of every complete listing by an R formula over origin,
+    model, rating, price and preference.
+
+    ``RFormula`` reads the formula: ``+`` and ``-`` add and remove terms, ``.`` is
+    every column but the target, ``a:b`` a product, ``a*b`` both and their product,
+    ``(a + b)^n`` crosses up to n columns.  Texts become one-hot positions by
+    falling frequency (the last one dropped), a text target its index.  Listings
+    with a NULL in a column that the formula uses are left out."""
+    df = _listings(spark, data_dir, ["listing_id", *FORMULA_COLUMNS])
+    data = df.select(*FORMULA_COLUMNS)
+    used = features.formula_columns(formula, data)
+    complete = df.na.drop(subset=used)
+    fitted = RFormula(formula=formula, featuresCol="_features", labelCol="_label", forceIndexLabel=False,
+                      stringIndexerOrderType="frequencyDesc").fit(complete.select(*FORMULA_COLUMNS))
+    return fitted.transform(complete).select("listing_id", F.col("_label").cast("double").alias("label"),
+                                             vector_to_array("_features").alias("features"))
+
+
 def encoded_listing_features(df: DataFrame) -> DataFrame:
     """Standardised vectors of origin and model one-hot codes plus rating and
     price, fitted over the given rows (``pyspark.ml`` pipeline)."""
@@ -422,10 +475,10 @@ def listing_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_preference_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
-                                  test_share: float = 0.2, max_iter: int = 100) -> DataFrame:
+                                  test_share: float = 0.2, max_iter: int = 10_000) -> DataFrame:
     """Logistic regression of the yes/no preference on the standardised
-    listing vectors, trained on a seeded 80% draw by listing id and scored
-    on the rest.  Returns held-out accuracy, weighted F1 and the test part's
+    listing vectors, trained on a seeded 80% draw by listing id until its
+    tolerance is reached, and scored on the rest.  Returns held-out accuracy, weighted F1 and the test part's
     majority share."""
     from pyspark.ml.classification import LogisticRegression
 
@@ -471,10 +524,9 @@ _WORD_VECTORS: dict = {}
 
 
 def saved_word_vectors(spark: SparkSession, data_dir: str, vector_size: int = 3, seed: int = 42) -> DataFrame:
-    """The word vectors learned from the descriptions, fitted once per
-    session and data folder and saved as a table; every job that uses word
-    vectors in the session reads this same table."""
-    key = (spark.sparkContext.applicationId, data_dir, vector_size, seed)
+    """The word vectors learned from the descriptions, saved as a table that all
+    jobs of the session read.  They are fitted again when the listings change."""
+    key = (spark.sparkContext.applicationId, input_state(_listings(spark, data_dir)), vector_size, seed)
     if key not in _WORD_VECTORS:
         vectors = fit_word_vectors(description_words(spark, data_dir), vector_size, seed)
         _WORD_VECTORS[key] = write_version(vectors, "word_vectors")

@@ -15,8 +15,9 @@ from loomkit.operators import admission, models
 from loomkit.operators.ids import sequential_ids
 from loomkit.operators.relational import anti_join_any_key, any_key_lookup
 from loomkit.session import checkpointed
+from loomkit.sources.published import publish_appended, read_published
 from loomkit.sources.sinks import write_version
-from loomkit.sources.tables import read_table, spread
+from loomkit.sources.tables import read_table, spread, table_path
 
 FORM_KEYS = ["_token", "name", "email", "username", "password", "remember_me"]
 
@@ -250,28 +251,25 @@ def member_registration(spark: SparkSession, data_dir: str, write: bool = True)
     """Admit sign-up posts in arrival order and reply per post.
 
     Admitted posts become members (salted SHA-256 password hashes,
-    ``created_at`` = arrival time) appended to a new version of the member
-    table; the JSON reply ``{errors, success}`` of every post is written
-    beside it."""
+    ``created_at`` = arrival time); stored and new ones are published as
+    ``members``, where sign-ins find them (see ``member_return_logins``).  The
+    JSON reply ``{errors, success}`` of every post is written too."""
     judged = checkpointed(admit_registrations(spark, data_dir))
     if write:
         new_members = judged.filter("success").select(
             "member_id", "name", "email", "username", "password_salt", "password_hash",
             F.col("received_at").alias("created_at"))
-        target = write_version(_members(spark, data_dir), "members")
-        new_members.write.mode("append").parquet(target)
+        publish_appended(new_members, data_dir, "members", to=table_path(data_dir, "members"))
         write_version(judged.select("post_id", F.to_json(F.struct("errors", "success")).alias("reply")),
                       "registration_replies")
     return judged.select("post_id", "errors", "success", "member_id")
 
 
-def member_login(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Resolve each sign-in post to a member by username or e-mail (the
-    smallest matching id), check the salted password hash and reply."""
-    posts = (decoded_posts(spark, data_dir, "login")
-             .withColumn("token_ok", _token_ok())
-             .withColumn("_ident", normalized_key(F.col("username"))))
-    members = _members(spark, data_dir, ["member_id", "name", "email", "username", "password_salt", "password_hash"])
+def login_replies(posts: DataFrame, members: DataFrame, key: str, write: bool = True) -> DataFrame:
+    """Resolve decoded sign-in posts to members by username or e-mail (the
+    smallest matching id), check the salted password hash and reply.  With
+    ``write``, a remember-me cookie is kept for every success that asks for one."""
+    posts = posts.withColumn("token_ok", _token_ok()).withColumn("_ident", normalized_key(F.col("username")))
     keyed = members.select("member_id", normalized_key(F.col("username")).alias("u"),
                            normalized_key(F.col("email")).alias("e"))
     resolved = any_key_lookup(posts, keyed, "_ident", ["u", "e"], "member_id")
@@ -285,16 +283,38 @@ def member_login(spark: SparkSession, data_dir: str, write: bool = True) -> Data
     verified = F.coalesce(F.sha2(F.concat(F.col("password_salt"), F.col("password")), 256) == F.col("password_hash"),
                           F.lit(False))
     out = resolved.select(
-        "post_id", "remember_me",
+        key, "remember_me",
         F.when(F.col("token_ok"), F.col("member_id")).alias("member_id"),
         F.when(F.col("token_ok"), errors).otherwise(F.array().cast("array<string>")).alias("errors"),
         (F.col("token_ok") & matched & verified).alias("success"))
     if write:
         out = checkpointed(out)
         cookies = (out.filter(F.col("success") & F.col("remember_me").isNotNull())
-                   .join(members, "member_id").select("post_id", member_json(members).alias("cookie")))
+                   .join(members, "member_id").select(key, member_json(members).alias("cookie")))
         write_version(cookies, "remember_me_cookies")
-    return out.select("post_id", "member_id", "errors", "success")
+    return out.select(key, "member_id", "errors", "success")
+
+
+def member_login(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Replies to the stored sign-in posts, given the stored members."""
+    members = _members(spark, data_dir, ["member_id", "name", "email", "username", "password_salt", "password_hash"])
+    return login_replies(decoded_posts(spark, data_dir, "login"), members, "post_id", write)
+
+
+def member_return_logins(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Replies to the later sign-ins, given the members that registration has
+    published, so that people who signed up meanwhile are known.
+    ``new_member`` tells them from stored members.
+
+    If registration has not run on this data folder yet, it runs first."""
+    members = read_published(spark, data_dir, "members")
+    if members is None:
+        member_registration(spark, data_dir)
+        members = read_published(spark, data_dir, "members")
+    posts = forms.decode_form(read_table(spark, data_dir, "return_logins"), "form_data", FORM_KEYS, {"_token": "token"})
+    # Registration numbers new members above all stored ones.
+    last_stored = _members(spark, data_dir, ["member_id"]).agg(F.coalesce(F.max("member_id"), F.lit(0))).scalar()
+    return login_replies(posts, members, "login_id", write).withColumn("new_member", F.col("member_id") > last_stored)
 
 
 def member_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:

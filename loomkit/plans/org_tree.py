@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import paths
-from loomkit.operators import hierarchy
+from loomkit.operators import hierarchy, tree_moves
 from loomkit.operators.ids import sequential_ids
 from loomkit.session import checkpointed
+from loomkit.sources.published import publish
 from loomkit.sources.sinks import write_version
 from loomkit.sources.tables import read_table
 
@@ -196,3 +197,32 @@ SELECT o.node_path, o.node_name, o.missing_parent,
         ORDER BY length(n.node_path) DESC LIMIT 1) AS nearest_ancestor
 FROM o
 """
+
+
+def org_tree_branch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct children, units below and levels below of every unit."""
+    return hierarchy.branch_sizes(tree(spark, data_dir))
+
+
+ORG_TREE_BRANCH_SIZES_SQL = """
+WITH n AS (SELECT node_path, any_value(node_name) AS node_name,
+                  CAST(length(node_path) - length(replace(node_path, '/', '')) - 1 AS INTEGER) AS lvl
+           FROM org_tree GROUP BY node_path)
+SELECT a.node_path, a.node_name, count(*) FILTER (WHERE b.lvl = a.lvl + 1) AS n_children,
+       count(*) - 1 AS n_below, max(b.lvl) - a.lvl AS levels_below
+FROM n a JOIN n b ON starts_with(b.node_path, a.node_path) GROUP BY a.node_path, a.node_name, a.lvl
+"""
+
+
+def org_tree_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put units with all below them under the new parents that ``org_tree_moves``
+    asks for, one request after another.
+
+    The tree with the new paths is published as ``org_tree_moved``, the requests
+    that could not be met, with the reason, as ``org_tree_rejected_moves``."""
+    nodes = checkpointed(whole_tree(spark, data_dir))
+    moves = read_table(spark, data_dir, "org_tree_moves")
+    accepted, rejected = tree_moves.judged_moves(nodes, moves)
+    publish(moves.join(rejected, "move_id"), data_dir, "org_tree_rejected_moves")
+    moved = publish(tree_moves.moved_tree(nodes, accepted).drop("levels"), data_dir, "org_tree_moved")
+    return moved.select("node_path", "new_path", "node_name")

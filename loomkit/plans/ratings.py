@@ -6,13 +6,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import dates
-from loomkit.operators import models
+from loomkit.operators import headed_csv, models
+from loomkit.operators.delimited import DECIMAL
+from loomkit.operators.top_scores import top_scores
 from loomkit.session import checkpointed
-from loomkit.sources.tables import read_table
+from loomkit.sources.published import publish, read_published
+from loomkit.sources.tables import input_state, read_csv_inferred, read_table
 
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 MIN_RATING, MAX_RATING = 0.5, 5.0
@@ -181,22 +184,77 @@ FROM cal LEFT JOIN d USING (day)
 _MODELS: dict = {}
 
 
+EXPORT_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
+
+
+def ratings_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lines of CSV ratings exports, whose headers name the columns
+    userId, movieId, rating and timestamp in any order.
+
+    Lines that do not fit are published as ``ratings_export_quarantine`` with the
+    reason, the others, with types inferred from them alone, as
+    ``ratings_export``, which the recommender can train on."""
+    lines = headed_csv.named_fields(read_table(spark, data_dir, "ratings_export_lines"), EXPORT_COLUMNS)
+    whole = [F.col(c).rlike(headed_csv.WHOLE) & F.col(c).try_cast("bigint").isNotNull()
+             for c in ("userId", "movieId", "timestamp")]
+    rating = (F.col("rating") == "") | F.col("rating").rlike(DECIMAL)
+    reason = (F.when(F.col("kind").isin("no_header", "field_count"), F.col("kind"))
+              .when(F.col("kind") != "row", None).when(~(whole[0] & whole[1]), "bad_id")
+              .when(~whole[2], "bad_timestamp").when(~rating, "bad_rating"))
+    lines = checkpointed(lines.withColumn("reason", reason))
+    publish(lines.filter("reason IS NOT NULL").select("source_file", "line_no", "line", "reason"), data_dir,
+            "ratings_export_quarantine")
+    rows = lines.filter("kind = 'row' AND reason IS NULL")
+    types = headed_csv.inferred_types(rows, EXPORT_COLUMNS)
+    typed = rows.select("source_file", "line_no", *[F.nullif(F.col(c), F.lit("")).cast(types[c]).alias(c)
+                                                    for c in EXPORT_COLUMNS])
+    return publish(typed.select("source_file", "line_no", *export_ratings()), data_dir, "ratings_export")
+
+
+def export_ratings() -> list[Column]:
+    """The columns of an export by the names and types of the ratings table."""
+    return [F.col("userId").cast("bigint").alias("user_id"), F.col("movieId").cast("bigint").alias("movie_id"),
+            F.col("rating").cast("double").alias("rating"),
+            F.timestamp_seconds(F.col("timestamp").cast("bigint")).alias("rated_at")]
+
+
+RATINGS_EXPORT_LOAD_SQL = """
+WITH l AS (SELECT source_file, line_no, regexp_replace(line, '\\r$', '') AS line FROM ratings_export_lines),
+f AS (SELECT source_file, line_no, list_transform(string_split(line, ','),
+             lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS f FROM l WHERE line <> ''),
+h AS (SELECT source_file, f AS h FROM f WHERE line_no = 1
+      AND list_sort(f) = list_sort(['userId', 'movieId', 'rating', 'timestamp'])),
+v AS (SELECT source_file, line_no, f[list_position(h, 'userId')] AS u, f[list_position(h, 'movieId')] AS m,
+             f[list_position(h, 'rating')] AS r, f[list_position(h, 'timestamp')] AS t
+      FROM f JOIN h USING (source_file) WHERE line_no > 1 AND len(f) = 4)
+SELECT source_file, line_no, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id,
+       CAST(nullif(r, '') AS DOUBLE) AS rating, to_timestamp(CAST(t AS BIGINT)) AS rated_at
+FROM v WHERE regexp_full_match(u, '[+-]?[0-9]+') AND regexp_full_match(m, '[+-]?[0-9]+')
+         AND regexp_full_match(t, '[+-]?[0-9]+') AND regexp_full_match(r, '([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))?')
+"""
+
+
 def read_ratings_export(spark: SparkSession, path: str) -> DataFrame:
     """Ratings from CSV export files with a header line and inferred column
-    types (inference costs one extra pass over the files)."""
-    from loomkit.sources.tables import read_csv_inferred
-
-    df = read_csv_inferred(spark, path)
-    return df.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
-                     F.col("rating").cast("double"), F.col("rated_at").cast("timestamp"),
-                     F.col("ingested_at").cast("timestamp"))
+    types (inference costs one extra pass over the files), named as in exports or
+    as in the ratings table.  The files must have their columns in one order;
+    ``ratings_export_load`` takes any."""
+    export = read_csv_inferred(spark, path)
+    if "user_id" not in export.columns:
+        return export.select(*export_ratings())
+    return export.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
+                         F.col("rating").cast("double"), F.col("rated_at").cast("timestamp"),
+                         F.col("ingested_at").cast("timestamp"))
 
 
 def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 15,
-                       seed: int = 1234, test_share: float = 0.3, export_path: str | None = None, blocks: int = 10):
-    """Fit (once per session and data source) an explicit ALS factorisation
-    on a seeded 70% of the usable (user, movie) pairs, read from the stored
-    table or, with ``export_path``, from CSV export files.
+                       seed: int = 1234, test_share: float = 0.3, export_path: str | None = None, blocks: int = 10,
+                       loaded_export: bool = False):
+    """Fit an explicit ALS factorisation on a seeded 70% of the usable (user,
+    movie) pairs, read from the stored table, from CSV export files
+    (``export_path``), or from the exports that ``ratings_export_load`` has
+    published (``loaded_export``).  A fit is kept for the session and used again
+    while its input files stay the same.
 
     ``blocks`` is the number of user blocks and of item blocks: each ALS step
     runs one task per block, and data is exchanged between all pairs of them.
@@ -204,11 +262,16 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
     Returns ``(model, train, test)``.  The split draws on ``(user_id,
     movie_id)`` only, so it does not change with partitioning.  ALS ids are
     32-bit; the table promises ids below 2^31."""
-    key = (spark.sparkContext.applicationId, data_dir, export_path, rank, max_iter, seed, test_share, blocks)
+    if loaded_export:
+        raw = read_published(spark, data_dir, "ratings_export")
+    else:
+        raw = read_ratings_export(spark, export_path) if export_path else _ratings(spark, data_dir, COLUMNS)
+    key = (spark.sparkContext.applicationId, input_state(raw), rank, max_iter, seed, test_share, blocks)
     if key not in _MODELS:
         from pyspark.ml.recommendation import ALS
 
-        raw = read_ratings_export(spark, export_path) if export_path else _ratings(spark, data_dir, COLUMNS)
+        if "ingested_at" not in raw.columns:
+            raw = raw.withColumn("ingested_at", F.col("rated_at"))
         u = usable_ratings(raw).select(
             F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
             "rating", models.split_part(seed, ["user_id", "movie_id"], test_share).alias("part"))
@@ -222,10 +285,11 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
     return _MODELS[key]
 
 
-def movie_recommender_evaluation(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+def movie_recommender_evaluation(spark: SparkSession, data_dir: str, export_path: str | None = None,
+                                 loaded_export: bool = False) -> DataFrame:
     """Held-out RMSE of the rank-10 factorisation over all test pairs (NaN
     when some pair cannot be scored) and over scorable pairs, with counts."""
-    model, _, test = fitted_recommender(spark, data_dir, export_path=export_path)
+    model, _, test = fitted_recommender(spark, data_dir, export_path=export_path, loaded_export=loaded_export)
     scored = model.transform(test)
     err = F.pow(F.col("prediction") - F.col("rating"), 2)
     unscorable = F.isnan("prediction")
@@ -236,25 +300,23 @@ def movie_recommender_evaluation(spark: SparkSession, data_dir: str, export_path
         F.count_if(unscorable).alias("n_unscorable"))
 
 
-def _ranked(recs: DataFrame, key: str, other: str, key_out: str, other_out: str) -> DataFrame:
-    return (recs.select(F.col(key).cast("bigint").alias(key_out),
-                        F.posexplode("recommendations").alias("pos", "r"))
-            .select(key_out, (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col(f"r.{other}").cast("bigint").alias(other_out),
-                    F.col("r.rating").alias("score")))
-
-
 def recommend_movies_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` best-scored training movies for every training user (movies
-    already rated are not excluded)."""
+    """The ``k`` best-scored training movies for every training user, ties by
+    movie_id (movies already rated are not excluded)."""
     model, _, _ = fitted_recommender(spark, data_dir)
-    return _ranked(model.recommendForAllUsers(k), "user", "item", "user_id", "movie_id")
+    return top_scores(model.userFactors, model.itemFactors, k).select(*_named("user_id", "movie_id"))
 
 
 def recommend_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` best-scored training users for every training movie."""
+    """The ``k`` best-scored training users for every training movie, ties by
+    user_id."""
     model, _, _ = fitted_recommender(spark, data_dir)
-    return _ranked(model.recommendForAllItems(k), "item", "user", "movie_id", "user_id")
+    return top_scores(model.itemFactors, model.userFactors, k).select(*_named("movie_id", "user_id"))
+
+
+def _named(key: str, other: str) -> list[Column]:
+    return [F.col("id").cast("bigint").alias(key), F.col("rank"), F.col("other").cast("bigint").alias(other),
+            F.col("score")]
 
 
 def recommend_for_user_subset(spark: SparkSession, data_dir: str,
@@ -262,13 +324,13 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str,
     """Top ``k`` movies of the listed users; unknown ids give no rows and
     repeated ids one set."""
     model, _, _ = fitted_recommender(spark, data_dir)
-    ids = spark.createDataFrame([(int(i),) for i in user_ids], "user int").distinct()
-    return _ranked(model.recommendForUserSubset(ids, k), "user", "item", "user_id", "movie_id")
+    listed = model.userFactors.filter(F.col("id").isin([int(i) for i in user_ids]))
+    return top_scores(listed, model.itemFactors, k).select(*_named("user_id", "movie_id"))
 
 
 def recommend_for_movie_subset(spark: SparkSession, data_dir: str,
                                movie_ids: Sequence[int] = (7, 14, 21, 10**9, 10**9 + 1), k: int = 3) -> DataFrame:
     """Top ``k`` users of the listed movies; unknown ids give no rows."""
     model, _, _ = fitted_recommender(spark, data_dir)
-    ids = spark.createDataFrame([(int(i),) for i in movie_ids], "item int").distinct()
-    return _ranked(model.recommendForItemSubset(ids, k), "item", "user", "movie_id", "user_id")
+    listed = model.itemFactors.filter(F.col("id").isin([int(i) for i in movie_ids]))
+    return top_scores(listed, model.userFactors, k).select(*_named("movie_id", "user_id"))

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import features, models
 from loomkit.operators.delimited import parse_lines
-from loomkit.session import checkpointed, work_path
+from loomkit.session import checkpointed
+from loomkit.sources.published import Published
 from loomkit.sources.sinks import write_version, written
 from loomkit.sources.tables import read_table, spread
 
@@ -187,9 +189,26 @@ class SpeciesModel:
     def vectors(lines: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=MEASURES, outputCol="features").transform(lines)
 
+    def keep(self, data_dir: str) -> None:
+        """Publish the model with its label index as ``species_model``."""
+        def write(folder: str) -> None:
+            self.index.write.parquet(f"{folder}/index")
+            self.fitted.save(f"{folder}/model")
+
+        Published(self.index.sparkSession, data_dir, "species_model").add_version(write)
+
+    @classmethod
+    def kept(cls, spark: SparkSession, data_dir: str) -> SpeciesModel | None:
+        """The model published last; None if there is none."""
+        folders = Published(spark, data_dir, "species_model").parts()
+        if folders:
+            return cls(spark.read.parquet(f"{folders[-1]}/index"), LogisticRegressionModel.load(f"{folders[-1]}/model"))
+
     def score(self, lines: DataFrame) -> DataFrame:
-        """Add ``prediction`` (a label) to lines with the four measures."""
-        return self.fitted.transform(self.vectors(lines)).drop("features", "rawPrediction", "probability")
+        """Add ``prediction`` (a label) and its ``probability`` to lines with the
+        four measures."""
+        return (self.fitted.transform(self.vectors(lines)).drop("features", "rawPrediction")
+                .withColumn("probability", F.get(vector_to_array("probability"), F.col("prediction").cast("int"))))
 
     def name_species(self, lines: DataFrame) -> DataFrame:
         """Add ``species``, the name of the predicted class."""
@@ -203,15 +222,15 @@ def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
 
     Usable lines are split 80/20 by a seeded draw on the line's identity; the
     model is fitted on the 80% and scored on the held-out 20%.  With ``write``,
-    the model is saved beside its class index, with a profile of the measures
-    and their correlation with the label."""
+    the model is published with its class index (see ``species_line_prediction``),
+    and a profile of the measures and their correlation with the label are saved."""
     usable = usable_specimens(spark, data_dir)
     index = species_index(usable)
     part = models.split_part(seed, ["source_file", "line_no", "line"], test_share)
     lines = written(usable.join(index, LABEL).select(*MEASURES, "label", part.alias("part")), "specimens_labelled")
     model = SpeciesModel.fit(lines.filter("part = 'train'"), index, max_iter)
     if write:
-        model.fitted.save(work_path(spark, "species_model"))
+        model.keep(data_dir)
         profile = lines.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
                                        F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
                                        F.max(c).alias("max")).alias(c) for c in MEASURES + ["label"]])
@@ -223,3 +242,18 @@ def species_classifier(spark: SparkSession, data_dir: str, seed: int = 1234,
                        F.count_if(F.col("part") == "test").alias("n_test"))
     return models.side_by_side(metrics, counts).select(
         "accuracy", "weighted_f1", "weighted_precision", "weighted_recall", "n_train", "n_test")
+
+
+def species_line_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the species of every line with four readable measures, whether its
+    class is known or not, by the model that ``species_classifier`` has kept.
+
+    Nothing is fitted here; if no model was kept for this data folder yet, the
+    classifier job runs first."""
+    model = SpeciesModel.kept(spark, data_dir)
+    if model is None:
+        species_classifier(spark, data_dir)
+        model = SpeciesModel.kept(spark, data_dir)
+    lines = parsed_specimens(spark, data_dir).filter(F.col("n_fields").isin(4, 5)).na.drop(subset=MEASURES)
+    return model.name_species(lines.select("source_file", "line_no", *MEASURES)).select(
+        "source_file", "line_no", F.col("species").alias("predicted_class"), "probability")

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def input_state(df: DataFrame) -> tuple:
+    """The files behind ``df`` with their sizes and times of change: what is kept
+    from a table is out of date once this differs."""
+    spark, found = df.sparkSession, []
+    for name in sorted(df.inputFiles()):
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(found)
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType | str,
                       header: bool = False) -> DataFrame:
     """Read CSV files with a declared schema (no inference pass).  Blank lines

@@ -142,6 +142,13 @@ def rollup_daily(spark: SparkSession, clean_path: str, paths: RollupPaths,
         (batch.sparkSession.createDataFrame([(batch_id, name)], ATTEMPT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(paths.finished))
 
+    # Readers need the folders even if no batch ever arrives.
+    empty = spark.createDataFrame([], RATING_SCHEMA)
+    unused = "batch_id=-1/attempt=none"
+    empty.write.mode("ignore").parquet(f"{paths.late}/{unused}")
+    empty.select("movie_id", F.to_date("rated_at").alias("day"), F.lit(0).cast("bigint").alias("n"), F.col("rating").alias("s")
+                 ).write.mode("ignore").parquet(f"{paths.partials}/{unused}")
+    spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("ignore").parquet(paths.finished)
     q = (stream.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loomkit.operators import top_scores
 from loomkit.plans import ratings
 
 
@@ -43,7 +44,33 @@ def test_user_recommendations_are_top_dot_products(spark, folder):
         scores = mat @ users[uid]
         assert np.allclose(g.score, [scores[list(item_ids).index(m)] for m in g.movie_id], rtol=1e-5)
         assert (np.diff(g.score.to_numpy()) <= 1e-6).all()
-        assert (scores > g.score.min() + 1e-4).sum() < 3 or len(g) == 3
+        assert len(g) == 3 and (scores > g.score.min() + 1e-4).sum() < 3
+
+
+def test_movie_recommendations_are_top_dot_products(spark, folder):
+    model, _, _ = ratings.fitted_recommender(spark, folder)
+    users, items = _factors(model)
+    recs = ratings.recommend_users_per_movie(spark, folder).toPandas()
+    assert set(recs.movie_id) == set(items)
+    mat = np.stack([users[i] for i in sorted(users)])
+    for movie, g in list(recs.groupby("movie_id"))[:300]:
+        scores = mat @ items[movie]
+        assert np.allclose(g.sort_values("rank").score, np.sort(scores)[::-1][:3], rtol=1e-5)
+
+
+def test_ties_go_to_the_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "BLOCK", 7)  # several blocks on both sides
+    random = np.random.default_rng(4)
+    kinds = random.normal(size=(5, 3)).astype(np.float32).tolist()  # many equal vectors
+    users, items = ([(int(i), kinds[i % 5]) for i in random.permutation(n)] for n in (20, 33))
+    made = [spark.createDataFrame(rows, "id int, features array<float>") for rows in (users, items)]
+    found = top_scores.top_scores(*made, 3).collect()
+    assert len(found) == 60
+    for u, vector in users:
+        scores = {i: np.float32(np.dot(np.array(vector, float), np.array(v, float))) for i, v in items}
+        best = sorted(scores, key=lambda i: (-round(float(scores[i]), 5), i))[:3]
+        assert [r.other for r in sorted(found, key=lambda r: r["rank"]) if r.id == u] == best
+    assert top_scores.top_scores(made[0], made[1].limit(0), 3).count() == 0
 
 
 def test_subsets_are_subsets(spark, folder):

@@ -88,3 +88,9 @@ def test_replayed_batch_is_read_once(spark):
     spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], streams.ATTEMPT_SCHEMA).write.parquet(f"{base}/finished")
     daily = streams.read_daily(spark, streams.RollupPaths(f"{base}/partials", f"{base}/late", f"{base}/ck", f"{base}/finished")).first()
     assert daily.n_ratings == 3 and daily.mean_rating == 11.0 / 3
+
+
+def test_rollup_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], streams.RATING_SCHEMA).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    found = streams.movie_daily_ratings_stream(spark, str(tmp_path))
+    assert found.count() == 0 and found.columns == ["movie_id", "day", "n_ratings", "mean_rating"]
