@@ -177,7 +177,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     groups = stored(local_groups(docs, doc_id, text), "equal-texts")
-    gone = find_owners(groups, text).filter("group_id != keep_group").select("group_id")
+    # Few rows go, so they are stored first: if their table is small, the documents aren't shuffled again.
+    gone = stored(find_owners(groups, text).filter("group_id != keep_group").select("group_id"), "copies")
     return groups.join(gone, "group_id", "left_anti").select("row.*")
 
 
