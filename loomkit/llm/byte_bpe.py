@@ -182,4 +182,17 @@ def decode_ids(ids: Column, name: str, folder: str | None = None) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, name: str, folder: str | None = None) -> Column:
+    """A struct of ``ids`` (see ``encode_text``) and ``decoded``, the text that
+    they stand for, for checks of both that encode each text once."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(name, folder)
+        ids = [codec.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    return both(text)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

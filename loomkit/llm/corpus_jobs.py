@@ -88,11 +88,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to ids and decoded again, as counts and digests."""
     docs = documents(spark, data_dir, "doc_id", "text")
-    ids = docs.select("doc_id", byte_bpe.encode_text(F.col("text"), BYTE_BPE).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode_ids(F.col("ids"), BYTE_BPE).alias("decoded"))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), BYTE_BPE).alias("t"))
+    return both.select("doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("t.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
