@@ -20,7 +20,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +101,8 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPlan:
 def text_encoder(name: str, folder: str | None):
     """A fast encoder for a byte-level BPE vocabulary file; special strings in
     a text become their own ids, as the file asks for."""
+    import tiktoken  # only encoding needs it
+
     codec = ByteBpe(tokenizer_file(name, folder))
     return tiktoken.Encoding(name, pat_str=WORDS, mergeable_ranks=codec.ids, special_tokens=codec.special)
 

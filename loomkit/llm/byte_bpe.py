@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +44,8 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary file."""
 
     def __init__(self, path: str):
+        import regex  # only encoding needs it
+
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         letters = byte_letters()
