@@ -1,4 +1,4 @@
-"""Jobs over stored documents as they are registered, against plain versions."""
+"""Jobs over stored documents against plain versions in Python."""
 
 import hashlib
 import os
