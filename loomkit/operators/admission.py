@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.operators.relational import left_join_sparse
 from loomkit.session import checkpoint_dir, checkpointed
 
 
@@ -73,7 +74,8 @@ def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Seq
 def earlier_holder(records: DataFrame, holders: DataFrame, order_col: str, key: str) -> DataFrame:
     """For each record, whether some holder with the same non-NULL ``key``
     comes strictly before it.  Holders are reduced to their earliest arrival
-    per key (a partial aggregate) before the join."""
+    per key (a partial aggregate) before the join; records without a key don't
+    meet in one task."""
     first = holders.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_col).alias("_held_from"))
     flag = F.coalesce(F.col("_held_from") < F.col(order_col), F.lit(False))
-    return records.join(first, key, "left").withColumn(f"held_{key}", flag).drop("_held_from")
+    return left_join_sparse(records, first, key, order_col).withColumn(f"held_{key}", flag).drop("_held_from")

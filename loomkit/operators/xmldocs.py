@@ -109,11 +109,13 @@ def shred_document(text: str | None) -> str:
 
 
 def shred_udf():
-    """Pandas UDF: the JSON summary of each document."""
+    """Pandas UDF: the JSON summary of each document.  It is declared
+    nondeterministic so that a plan which uses its result several times still
+    parses each document once."""
     @pandas_udf("string")
     def run(data: pd.Series) -> pd.Series:
         return data.map(shred_document)
-    return run
+    return run.asNondeterministic()
 
 
 def shred(df: DataFrame, data_col: str = "data") -> DataFrame:

@@ -13,7 +13,7 @@ from loomkit.functions import checks, dates, forms
 from loomkit.functions.strings import normalized_key
 from loomkit.operators import admission, models
 from loomkit.operators.ids import sequential_ids
-from loomkit.operators.relational import anti_join_any_key, any_key_lookup
+from loomkit.operators.relational import anti_join_any_key, any_key_lookup, left_join_sparse
 from loomkit.session import checkpointed
 from loomkit.sources.published import publish_appended, read_published
 from loomkit.sources.sinks import write_version
@@ -226,8 +226,9 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(spark, data_dir, ["member_id", "email", "username"])
     stored_e = members.select(normalized_key(F.col("email")).alias("email_key")).filter("email_key IS NOT NULL").distinct()
     stored_u = members.select(normalized_key(F.col("username")).alias("username_key")).filter("username_key IS NOT NULL").distinct()
-    posts = checkpointed(posts.join(stored_e.withColumn("_se", F.lit(True)), "email_key", "left")
-             .join(stored_u.withColumn("_su", F.lit(True)), "username_key", "left")
+    posts = left_join_sparse(posts, stored_e.withColumn("_se", F.lit(True)), "email_key", "post_id")
+    posts = left_join_sparse(posts, stored_u.withColumn("_su", F.lit(True)), "username_key", "post_id")
+    posts = checkpointed(posts
              .withColumn("member_clash", F.coalesce(F.col("_se"), F.lit(False)) | F.coalesce(F.col("_su"), F.lit(False)))
              .drop("_se", "_su"))
     candidates = posts.filter(F.col("token_ok") & (F.size("rule_errors") == 0) & ~F.col("member_clash"))

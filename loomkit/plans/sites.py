@@ -19,17 +19,18 @@ def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "site_configs", ["config_id", "file_path", "data", "loaded_at"]))
 
 
-def accepted_documents(spark: SparkSession, data_dir: str,
-                       keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
+def accepted_documents(spark: SparkSession, data_dir: str, keep_text: bool = False,
+                       reused: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: well-formed documents rooted at ``appcmd``
     without a DOCTYPE, with their parsed sites, and every other row with a
     reason.
 
-    Each document is parsed exactly once: the parsed summaries (and the text,
-    when ``keep_text``) are checkpointed, and every later step reads them."""
+    ``keep_text`` keeps the documents themselves.  A job that reads the result more
+    than once says ``reused``: the parsed summaries are then checkpointed, so that each
+    document is still parsed once.  Other jobs stream through and store nothing."""
     shredded = xmldocs.shred(_configs(spark, data_dir))
     cols = ["config_id", "file_path", "loaded_at", "doc"] + (["data"] if keep_text else [])
-    shredded = checkpointed(shredded.select(*cols))
+    shredded = checkpointed(shredded.select(*cols)) if reused else shredded.select(*cols)
     accepted = shredded.filter(F.col("doc.ok"))
     quarantine = shredded.filter(~F.col("doc.ok")).select("config_id", F.col("doc.reason").alias("reason"))
     return accepted, quarantine
@@ -49,7 +50,7 @@ def site_config_ingest(spark: SparkSession, data_dir: str, write: bool = True) -
     """Accepted documents with their site, binding and directory counts and
     whether they are the latest load of their file; rejected rows go to a
     quarantine table with a reason."""
-    accepted, quarantine = accepted_documents(spark, data_dir, keep_text=write)
+    accepted, quarantine = accepted_documents(spark, data_dir, keep_text=write, reused=True)
     out = marked_latest(accepted).select(
         "config_id", "file_path", "loaded_at",
         F.size("doc.sites").cast("int").alias("n_sites"),
@@ -105,7 +106,7 @@ def site_virtual_directories(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site of the latest load of each file with binding, HTTPS,
     missing-SSL-flag and directory counts."""
-    accepted, _ = accepted_documents(spark, data_dir)
+    accepted, _ = accepted_documents(spark, data_dir, reused=True)
     s = xmldocs.sites(marked_latest(accepted).filter("is_latest"), ["config_id", "file_path"])
     b = F.col("site.bindings")
     return s.select(
@@ -162,7 +163,7 @@ def site_binding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     one site across the latest load of every configuration file, with the
     number of claiming sites and files.  One grouped aggregate over the
     exploded bindings; a hot address costs one partial row per task."""
-    accepted, _ = accepted_documents(spark, data_dir)
+    accepted, _ = accepted_documents(spark, data_dir, reused=True)
     s = xmldocs.sites(marked_latest(accepted).filter("is_latest"), ["config_id", "file_path"])
     b = s.select("file_path", "site_ordinal", F.explode("site.bindings").alias("b")).filter(F.col("b.info").isNotNull())
     return (b.groupBy(F.col("b.info").alias("binding_information"))

@@ -4,8 +4,10 @@ from urllib.parse import unquote_to_bytes
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from loomkit.functions import forms
+from loomkit.operators.relational import left_join_sparse
 from loomkit.plans import members
 from tests.oracle import assert_same
 
@@ -235,3 +237,16 @@ def decode_any(form, keys):
             continue
         out[k] = decode_value(v) if sep else ""
     return {k: out.get(k) for k in keys}
+
+
+def test_rows_without_a_key_are_dealt_over_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 4 = 0, concat('k', id), null) AS k")
+    held = spark.createDataFrame([("k0", 1), ("k8", 2), (None, 3)], "k string, v int").hint("merge")
+    out = left_join_sparse(rows, held, "k", "id")
+    assert {(r.id, r.k, r.v) for r in out.filter("v IS NOT NULL").collect()} == {(0, "k0", 1), (8, "k8", 2)}
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        sizes = [r["count"] for r in left_join_sparse(rows, held, "k", "id").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 4000 and max(sizes) < 1000

@@ -198,3 +198,8 @@ def test_binding_conflicts(spark, case):
     want = {k: (len(v), len({p for p, _ in v})) for k, v in claims.items() if len(v) > 1}
     got = {r.binding_information: (r.n_sites, r.n_files) for r in sites.site_binding_conflicts(spark, folder).collect()}
     assert got == want
+
+
+def test_documents_read_once_are_parsed_once_and_not_stored(spark, sf_tiny):
+    plan = sites.site_virtual_directories(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1 and "ExistingRDD" not in plan
