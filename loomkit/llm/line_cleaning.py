@@ -17,8 +17,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Three or more entries with separators between them.
 NAVIGATION = r"(?:[|»›•][^|»›•]*){3}"
-#: Runs of marks that prose uses singly, three times in a line.
-SHOUTING = r"(?:[!*#$%&]{2,}[^!*#$%&]*){3}"
+#: Runs of marks that prose uses singly, three times in a line.  The ``+`` after
+#: ``{2,}`` takes a run whole, so that one long run, as before a heading, is one.
+SHOUTING = r"(?:[!*#$%&]{2,}+[^!*#$%&]*){3}"
 BOILERPLATE = (r"(?i)all rights reserved|copyright (?:©|\(c\)|[0-9]{4})|cookie policy|accept cookies|privacy policy|"
                r"terms of (?:use|service)|licensed under|subscribe to our|enable javascript|click here")
 MOST_LOST = 0.5

@@ -174,6 +174,12 @@ def test_long_texts_have_no_false_repeats(spark):
     assert [r.n.n_repeat_words for r in rows] == [0, 6]
 
 
+def test_one_run_of_marks_is_no_shouting(spark):
+    lines = ["###### Heading", "Stop!!!!!! he said", "win!! now!! here!!", "** a ** b ** c"]
+    text = spark.createDataFrame([("\n".join(lines),)], "text string")
+    assert text.select(line_cleaning.clean_lines(F.col("text"))).first()[0] == lines[:2]
+
+
 def test_hilbert_neighbours_and_even_shards(spark):
     cells = spark.range(512).select("id", *(F.expr(f"cast((id div {8 ** k}) % 8 as int)").alias(f"c{k}") for k in range(3)))
     placed = cells.withColumn("at", hilbert_shards.hilbert_index([F.col(f"c{k}") for k in range(3)], bits=3))
