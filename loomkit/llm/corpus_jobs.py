@@ -44,18 +44,27 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         linked_secrets.span_list(F.col("spans")).alias("spans"))
 
 
+def write_document_shards(docs: DataFrame, shards: int = SHARDS) -> str:
+    """Write whole documents as shards along a Hilbert curve through id, size, source
+    and language, with ``size``, ``text_crc32`` and ``curve_index`` beside them, and
+    return the path.  Null ids, names and texts lie at the start of their dimension."""
+    text = text_or_empty("text")
+    size = F.octet_length(text).cast("bigint") + 8
+    numbers = [F.col("doc_id"), 1000 * F.log2(size)]  # fine steps, as sizes may differ by less than a doubling
+    ends = docs.agg(*(end(n) for n in numbers for end in (F.min, F.max))).first()
+    cells = [*(hilbert_shards.scaled(n, F.lit(ends[2 * i]), F.lit(ends[2 * i + 1])) for i, n in enumerate(numbers)),
+             *(hilbert_shards.named(F.col(c), hilbert_shards.name_cuts(docs, c)) for c in ("source", "lang"))]
+    rows = docs.withColumns({"size": size, "text_crc32": F.crc32(text.cast("binary")),
+                             "curve_index": hilbert_shards.hilbert_index(cells)})
+    return hilbert_shards.write_shards(rows, "curve_index", ["doc_id", "text_crc32", "size"], shards)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents in 24 shards along a Hilbert curve through id, size, source and
-    language; row counts differ by one at most."""
-    docs = documents(spark, data_dir, "doc_id", "text", "lang", "source")
-    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    size = F.octet_length(text_or_empty("text")).cast("bigint") + 8
-    cells = [hilbert_shards.scaled(F.col("doc_id"), F.lit(ends["low"]), F.lit(ends["high"])),
-             hilbert_shards.scaled(F.log2(size), F.lit(3), F.lit(35)),
-             hilbert_shards.named(F.col("source")), hilbert_shards.named(F.col("lang"))]
-    rows = docs.select("doc_id", size.alias("size"), F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32"),
-                       hilbert_shards.hilbert_index(cells).alias("curve_index"))
-    return hilbert_shards.curve_shards(rows, "curve_index", ["doc_id", "text_crc32", "size"], SHARDS).select(
+    """Where each document lies in 24 written shards, as read back from their files;
+    row counts differ by one at most."""
+    path = write_document_shards(read_table(spark, data_dir, "documents"))
+    found = spark.read.schema("doc_id bigint, size bigint, text_crc32 bigint, curve_index bigint, slot bigint, shard int")
+    return found.parquet(path).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve_index")
 

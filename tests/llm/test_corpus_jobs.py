@@ -1,11 +1,13 @@
 """Jobs over stored documents against plain versions in Python."""
 
+import glob
 import hashlib
 import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from loomkit.llm import corpus_jobs
@@ -87,6 +89,28 @@ def test_shards(spark, folder, texts):
     assert all(s == list(range(len(s))) for s in shards) and max(map(len, shards)) - min(map(len, shards)) <= 1
 
 
+def test_filters_skip_shard_files(spark):
+    """Made-up documents in 4 languages from 30 sources, some without either."""
+    docs = spark.range(6000).selectExpr(
+        "id as doc_id", "repeat('word ', cast(pow(2, pmod(xxhash64(id, 1), 12)) as int)) as text",
+        "element_at(array('de', 'en', 'es', 'fr', null), cast(pmod(xxhash64(id, 2), 5) + 1 as int)) as lang",
+        "if(id % 50 = 0, null, concat('site', pmod(xxhash64(id, 3), 30))) as source", "'mine' as slot")
+    path = corpus_jobs.write_document_shards(docs, 64)
+    back = spark.read.parquet(path)
+    assert back.select("doc_id", "text", "lang", "source").exceptAll(docs.drop("slot")).isEmpty() and back.count() == 6000
+    files = [pq.ParquetFile(f).metadata.row_group(0) for f in glob.glob(f"{path.removeprefix('file:')}/*/*.parquet")]
+
+    def read(column, value):
+        stats = [next(g.column(i).statistics for i in range(g.num_columns) if g.column(i).path_in_schema == column)
+                 for g in files]
+        return np.mean([s.has_min_max and s.min <= value <= s.max for s in stats])
+
+    for column, values in {"lang": ["de", "en", "es", "fr"], "source": [f"site{i}" for i in range(30)],
+                           "size": [5 * 2 ** i + 8 for i in range(12)], "doc_id": range(0, 6000, 500)}.items():
+        assert np.mean([read(column, v) for v in values]) < 0.5, column
+    assert spark.read.schema(back.schema).parquet(corpus_jobs.write_document_shards(docs.limit(0), 5)).count() == 0
+
+
 @pytest.mark.parametrize("job, flag, least", [("document_languages", "lang", 0.95), ("document_quality", "quality", 0.9)])
 def test_held_out_accuracy(spark, folder, job, flag, least):
     table = "documents" if flag == "lang" else "labels"
