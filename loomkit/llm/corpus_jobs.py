@@ -72,8 +72,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether it survives line cleaning."""
     docs = documents(spark, data_dir, "doc_id", "text").withColumn("text", text_or_empty("text"))
+    shared = line_cleaning.shared_lines(docs)
     counted = docs.select("doc_id", line_cleaning.document_counts(F.col("text")).alias("n"),
-                          line_cleaning.cleaned(F.col("text"))["kept"].alias("cleaned"))
+                          line_cleaning.cleaned(F.col("text"), shared)["kept"].alias("cleaned"))
     failed = ((F.col("n.n_words") < line_cleaning.LEAST_WORDS)
               | (100 * F.col("n.n_repeat_words") > 50 * F.col("n.n_words")))
     return counted.select("doc_id", "n.*", failed.alias("base_failed"), (~failed & F.col("cleaned")).alias("kept"))

@@ -1,14 +1,17 @@
 """Line-first cleaning of documents.
 
 Rules look at one line at a time: navigation (menus of separated entries),
-punctuation (shouting, or more symbols than prose has) and boilerplate phrases.
+punctuation (shouting, or more symbols than prose has) and boilerplate, which is
+known by its phrases or by standing in many otherwise different documents.
 Failing lines are removed first; a document is then rejected if the removed
 lines held too much of its text.  Counts that describe the whole document are
 taken beside it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.arrays import let
@@ -22,6 +25,11 @@ NAVIGATION = r"(?:[|»›•][^|»›•]*){3}"
 SHOUTING = r"(?:[!*#$%&]{2,}+[^!*#$%&]*){3}"
 BOILERPLATE = (r"(?i)all rights reserved|copyright (?:©|\(c\)|[0-9]{4})|cookie policy|accept cookies|privacy policy|"
                r"terms of (?:use|service)|licensed under|subscribe to our|enable javascript|click here")
+#: A line of at most ``SHORT_LINE`` characters is boilerplate if it stands between
+#: different lines at least ``LEAST_PLACES`` times and once in ``SHARED_BY`` documents.
+SHORT_LINE = 200
+SHARED_BY = 200
+LEAST_PLACES = 20
 MOST_LOST = 0.5
 LEAST_WORDS = 50
 
@@ -48,10 +56,31 @@ def repeated_words(words: Column) -> Column:
         p, F.transform(p, lambda x: x + 1), F.transform(p, lambda x: x + 2))))))
 
 
+def filled_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+
+def shared_lines(docs: DataFrame, text: str = "text") -> list[int]:
+    """Hashes of the short lines that many documents share, such as menus,
+    notices and footers.
+
+    A line counts once for each pair of lines around it.  Copies of a document
+    share those too and count as one, so a text isn't boilerplate for having been
+    copied.  Null and empty texts have no lines.  At most ``SHARED_BY`` times as
+    many lines can pass as a document has on average, whatever the corpus holds."""
+    placed = let(filled_lines(F.col(text)), lambda lines: F.transform(lines, lambda line, i: F.struct(
+        F.when(F.length(line) <= SHORT_LINE, F.xxhash64(line)).alias("line"),
+        F.xxhash64(F.get(lines, i - 1), F.get(lines, i + 1)).alias("around"))))
+    places = (docs.select(F.explode(placed).alias("p")).select("p.*").filter("line IS NOT NULL")
+              .distinct().groupBy("line").agg(F.count("*").alias("n")))
+    least = max(LEAST_PLACES, docs.count() / SHARED_BY)
+    return [r.line for r in places.filter(F.col("n") >= least).select("line").collect()]
+
+
 def document_counts(text: Column) -> Column:
     """A struct of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
     The text must not be null."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = filled_lines(text)
     return let(words_of(text), lambda words: F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
@@ -60,14 +89,15 @@ def document_counts(text: Column) -> Column:
         repeated_words(words).cast("bigint").alias("n_repeat_words")))
 
 
-def clean_lines(text: Column) -> Column:
-    """The lines of a text that pass all line rules, as an array."""
+def clean_lines(text: Column, shared: Sequence[int] = ()) -> Column:
+    """The lines of a text that pass all line rules, as an array.  ``shared``
+    holds what ``shared_lines`` found in the corpus."""
     return F.filter(F.split(text, "\n"), lambda line: ~(
-        line.rlike(NAVIGATION) | line.rlike(SHOUTING) | line.rlike(BOILERPLATE)))
+        line.rlike(NAVIGATION) | line.rlike(SHOUTING) | line.rlike(BOILERPLATE) | F.xxhash64(line).isin(list(shared))))
 
 
-def cleaned(text: Column) -> Column:
+def cleaned(text: Column, shared: Sequence[int] = ()) -> Column:
     """A struct of ``text`` (the lines that stay) and ``kept`` (false if more
     than ``MOST_LOST`` of the characters went).  The text must not be null."""
-    return let(F.array_join(clean_lines(text), "\n"), lambda rest: F.struct(
+    return let(F.array_join(clean_lines(text, shared), "\n"), lambda rest: F.struct(
         rest.alias("text"), (F.length(rest) >= (1 - MOST_LOST) * F.length(text)).alias("kept")))

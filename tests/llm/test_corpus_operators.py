@@ -223,3 +223,17 @@ def test_similar_groups_equal_brute_force(spark):
     stay = shingle_join.drop_similar(rows.withColumn("left", F.lit(1)))
     assert {r.doc_id for r in stay.collect()} == set(least) and stay.columns == ["doc_id", "text", "left"]
     assert shingle_join.similar_groups(rows.limit(0)).count() == 0
+
+
+def test_lines_that_many_documents_share(spark):
+    # Made up for the test: a footer under 25 different texts, 60 copies of one text, and texts without lines.
+    texts = [f"opening {i}\nHome and contact\nclosing {i}" for i in range(25)]
+    copied = "first line\nsecond line\nthird line"
+    docs = spark.createDataFrame([(t,) for t in [*texts, *[copied] * 60, None, "", "\n \n", "x" * 300]], "text string")
+    shared = line_cleaning.shared_lines(docs)
+    assert shared == [docs.select(F.xxhash64(F.lit("Home and contact"))).first()[0]]
+    rows = docs.filter("text IS NOT NULL").select("text", line_cleaning.cleaned(F.col("text"), shared).alias("c")).collect()
+    for r in rows:
+        assert r.c.text == r.text.replace("\nHome and contact", "")
+        assert r.c.kept == (2 * len(r.c.text) >= len(r.text))
+    assert line_cleaning.shared_lines(docs.limit(0)) == []
