@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import (OneHotEncoder, RFormula, StandardScaler, StopWordsRemover, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import dates, strings
@@ -363,6 +363,15 @@ FROM (SELECT listing_id,
 COMMON = 1000
 
 
+def _look_up_words(found: DataFrame, values: DataFrame, total: Column) -> DataFrame:
+    """Add what ``values`` holds for each word of ``found``, ``df`` included: in
+    how many of all ``total`` descriptions the word stands.  Common words are
+    looked up in a broadcast table, the others by a join."""
+    looked_up = found.join(F.broadcast(values.filter(F.col("df") * COMMON > total)), "word", "left")
+    rare = looked_up.filter("df IS NULL").select(found.columns).join(values, "word")
+    return looked_up.filter("df IS NOT NULL").unionByName(rare)
+
+
 def listing_keywords(spark: SparkSession, data_dir: str, stop_words: Sequence[str] | None = None,
                      top: int = 5) -> DataFrame:
     """The words of each description with the largest number of occurrences times
@@ -379,9 +388,7 @@ def listing_keywords(spark: SparkSession, data_dir: str, stop_words: Sequence[st
                     .groupBy("listing_id", "word").agg(F.count("*").cast("int").alias("n_occurrences")), "listing_words")
     total = tokens.agg(F.count("*")).scalar()
     df = written(found.groupBy("word").agg(F.count("*").alias("df")), "word_documents")
-    looked_up = found.join(F.broadcast(df.filter(F.col("df") * COMMON > total)), "word", "left")
-    rare = looked_up.filter("df IS NULL").drop("df").join(df, "word")
-    weighted = looked_up.filter("df IS NOT NULL").unionByName(rare).withColumn(
+    weighted = _look_up_words(found, df, total).withColumn(
         "weight", F.col("n_occurrences") * F.log((total + 1) / (F.col("df") + 1)))
     best = Window.partitionBy("listing_id").orderBy(F.desc("weight"), "word")
     return (weighted.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
@@ -539,8 +546,8 @@ def description_word2vec(spark: SparkSession, data_dir: str, vector_size: int =
     give each description the mean of its words' vectors (each occurrence
     counted, zeros without words).
 
-    The mean is computed by joining exploded words to the saved vectors and
-    averaging per listing, so the vocabulary is never broadcast whole."""
+    The words are looked up in the saved vectors and averaged per listing; only the
+    vectors of common words are broadcast, never the whole vocabulary."""
     words = description_words(spark, data_dir)
     vectors = saved_word_vectors(spark, data_dir, vector_size, seed)
     return mean_word_vectors(words, vectors, vector_size)
@@ -548,12 +555,15 @@ def description_word2vec(spark: SparkSession, data_dir: str, vector_size: int =
 
 def mean_word_vectors(words: DataFrame, vectors: DataFrame, vector_size: int) -> DataFrame:
     """Element-wise mean of the vectors of each row's words (each occurrence
-    counted; zeros for a row without words), by an equi-join of exploded
-    words to the vector table and an average per row key."""
-    exploded = words.select("listing_id", F.explode("words").alias("word"))
-    sums = (exploded.join(vectors, "word")
-            .groupBy("listing_id")
-            .agg(*[F.avg(F.col("vector")[i]).alias(f"d{i}") for i in range(vector_size)]))
+    counted; zeros for a row without words).
+
+    A word that a row repeats is looked up once, and no task gets all rows of a
+    common word."""
+    found = written(words.select("listing_id", F.explode("words").alias("word"))
+                    .groupBy("listing_id", "word").agg(F.count("*").alias("n")), "listing_words")
+    values = written(vectors.join(found.groupBy("word").agg(F.count("*").alias("df")), "word"), "word_values")
+    sums = (_look_up_words(found, values, words.agg(F.count("*")).scalar()).groupBy("listing_id")
+            .agg(*[(F.sum(F.col("n") * F.col("vector")[i]) / F.sum("n")).alias(f"d{i}") for i in range(vector_size)]))
     zeros = F.array(*[F.lit(0.0) for _ in range(vector_size)])
     out = words.select("listing_id").join(sums, "listing_id", "left")
     doc = F.when(F.col("d0").isNull(), zeros).otherwise(F.array(*[F.col(f"d{i}") for i in range(vector_size)]))

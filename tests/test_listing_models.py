@@ -157,3 +157,14 @@ def test_word_jobs_share_saved_vectors(spark, sf_small):
     a = {r.listing_id: r.doc_vector for r in docs.collect()}
     b = {r.listing_id: r.doc_vector for r in again.collect()}
     assert a.keys() == b.keys() and all(np.allclose(a[k], b[k]) for k in a)
+
+
+@pytest.mark.parametrize("common", [1, 4, 1000])  # no word, some words or all words are common
+def test_mean_vectors_of_common_and_rare_words(spark, monkeypatch, common):
+    monkeypatch.setattr(listings, "COMMON", common)
+    words = spark.createDataFrame([(1, ["a", "a", "b"]), (2, ["a"]), (3, []), (4, ["a", "c"]), (5, ["a", "d"])],
+                                  "listing_id long, words array<string>")
+    vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0]), ("c", [1.0, 1.0])],
+                                    "word string, vector array<double>")
+    found = {r.listing_id: r.doc_vector for r in listings.mean_word_vectors(words, vectors, 2).collect()}
+    assert found == {1: [2.0, 2.0], 2: [3.0, 0.0], 3: [0.0, 0.0], 4: [2.0, 0.5], 5: [3.0, 0.0]}
