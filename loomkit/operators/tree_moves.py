@@ -5,7 +5,10 @@ and that only on the units which requests name.  So every request climbs from it
 new parent: up to the nearest unit above that has been moved, over to the place
 that this unit went to, and on.  All requests climb at once, one such step in each
 round; one waits where an earlier request for a unit on its way isn't decided yet.
-A round moves a few columns of the requests, never the tree."""
+A round moves a few columns of the requests, never the tree.
+
+Where the tree meets the requests, it is on the left of a semi or left join: only
+the right side of these is ever broadcast."""
 
 from __future__ import annotations
 
@@ -25,7 +28,7 @@ def _upwards(moves: DataFrame) -> DataFrame:
     units = moves.select(F.col("unit").alias("above")).distinct()
     each = moves.select("move_id", F.explode(paths.prefixes(F.col("target"))).alias("p")).select(
         "move_id", F.col("p.prefix").alias("above"), F.col("p.distance").alias("distance"))
-    ways = (each.join(units, "above").groupBy("move_id")
+    ways = (each.join(units, "above", "left_semi").groupBy("move_id")
             .agg(F.sort_array(F.collect_list(F.struct("distance", "above"))).alias("way")))
     none = F.array().cast("array<struct<distance:int,above:array<array<bigint>>>>")
     return moves.join(ways, "move_id", "left").withColumn("way", F.coalesce("way", none))
@@ -60,9 +63,10 @@ def judged_moves(nodes: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFra
     """Accepted requests (move_id, unit, target) and rejected ones (move_id,
     reason).  ``moves`` has move_id, node_path and new_parent_path, named by the
     paths in ``nodes``, and is applied by ascending move_id."""
-    known = nodes.select(F.col("levels").alias("l")).distinct()
     parsed = moves.select("move_id", paths.parse_path(F.col("node_path")).alias("unit"),
                           paths.parse_path(F.col("new_parent_path")).alias("target"))
+    wanted = parsed.select(F.explode(F.array("unit", "target")).alias("levels"))
+    known = nodes.select("levels").join(wanted, "levels", "left_semi").distinct().withColumnRenamed("levels", "l")
     named = (parsed.join(known.withColumn("u", F.lit(True)), F.col("unit") == F.col("l"), "left").drop("l")
              .join(known.withColumn("t", F.lit(True)), F.col("target") == F.col("l"), "left").drop("l"))
     reason = F.when(F.col("u").isNull() | F.col("t").isNull(), UNKNOWN).when(F.size("unit") == 0, ROOT)
@@ -83,7 +87,7 @@ def _new_labels(nodes: DataFrame, accepted: DataFrame) -> DataFrame:
     below = nodes.filter(F.size("levels") > 0).select(F.explode(F.transform(
         F.sequence(F.lit(1), F.size("levels")), lambda k: F.struct(
             F.slice("levels", 1, k - 1).alias("target"), F.get("levels", k - 1)[0].alias("number")))).alias("b"))
-    highest = (below.select("b.target", "b.number").join(parents, "target").groupBy("target")
+    highest = (below.select("b.target", "b.number").join(parents, "target", "left_semi").groupBy("target")
                .agg(F.max("number").alias("highest")))
     numbered = sequential_ids(accepted, [F.col("move_id")], "k", group_by=["target"])
     return (numbered.join(highest, "target", "left")
@@ -96,7 +100,7 @@ def _deepest(each: DataFrame, key: str, placed: DataFrame) -> DataFrame:
     prefixes = each.select(key, "levels", F.explode(paths.prefixes(F.col("levels"))).alias("p")).select(
         key, "levels", F.col("p.prefix").alias("unit"), F.col("p.distance").alias("distance"))
     rest = F.substring(paths.path_text(F.slice("levels", F.size("unit") + 1, F.col("distance"))), 2, 1 << 30)
-    return (prefixes.join(placed.select("unit"), "unit").select(key, "unit", "distance", rest.alias("rest"))
+    return (prefixes.join(placed.select("unit"), "unit", "left_semi").select(key, "unit", "distance", rest.alias("rest"))
             .groupBy(key).agg(F.min_by(F.struct(F.col("unit").alias("up"), "rest"), "distance").alias("m"))
             .select(key, "m.up", "m.rest"))
 
@@ -116,6 +120,7 @@ def moved_tree(nodes: DataFrame, accepted: DataFrame) -> DataFrame:
         placed = checkpointed(placed.join(upper, "up", "left").select(
             "unit", F.col("up2").alias("up"), F.concat(F.coalesce("text2", F.lit("")), "text").alias("text")))
     found = _deepest(nodes.select("node_path", "levels"), "node_path", placed).join(
-        placed.select(F.col("unit").alias("up"), "text"), "up")
-    return nodes.join(found.select("node_path", F.concat("text", "rest").alias("new_path")), "node_path", "left").withColumn(
-        "new_path", F.coalesce("new_path", "node_path"))
+        placed.select(F.col("unit").alias("up"), "text"), "up", "left")
+    # Most of the tree may have moved, so this side is never broadcast.
+    new_paths = found.select("node_path", F.concat("text", "rest").alias("new_path")).hint("merge")
+    return nodes.join(new_paths, "node_path", "left").withColumn("new_path", F.coalesce("new_path", "node_path"))

@@ -81,3 +81,11 @@ def test_branch_sizes(spark, sf_tiny):
     one = hierarchy.path_list(spark, ["/1/"], "root_path")
     below = hierarchy.subtree(org_tree.tree(spark, sf_tiny), one).count()
     assert sizes.filter("node_path = '/1/'").first().n_below == below - 1
+
+
+def test_only_requests_are_broadcast(spark):
+    """The paths of a tree, repeated for every level, outgrow its stored size."""
+    tree = spark.createDataFrame([("/1/2/3/",)], "node_path string").withColumn("levels", paths.parse_path(F.col("node_path")))
+    units = spark.range(1000).select(paths.parse_path(F.concat(F.lit("/"), F.col("id"), F.lit("/"))).alias("unit"))
+    plan = tree_moves._deepest(tree, "node_path", units)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
