@@ -168,3 +168,11 @@ def test_mean_vectors_of_common_and_rare_words(spark, monkeypatch, common):
                                     "word string, vector array<double>")
     found = {r.listing_id: r.doc_vector for r in listings.mean_word_vectors(words, vectors, 2).collect()}
     assert found == {1: [2.0, 2.0], 2: [3.0, 0.0], 3: [0.0, 0.0], 4: [2.0, 0.5], 5: [3.0, 0.0]}
+
+
+def test_vectors_that_are_not_centred_stay_sparse(spark):
+    rows = [("Europe", f"model {i % 50}", i % 5, 100.0 * i) for i in range(200)]
+    df = spark.createDataFrame(rows, "origin string, model string, rating int, price double")
+    vectors = [r.scaled for r in listings.encoded_listing_features(df, centred=False).collect()]
+    assert all(v.numNonzeros() <= 4 for v in vectors)
+    assert sum(len(v.indices) for v in vectors) <= 4 * len(vectors)
