@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import bin_slack, corpus_jobs, linked_secrets, output_codes, shingle_join, trie_owners
-from loomkit.llm.workers import bound_batches, noted_tables, remove_noted, stored
+from loomkit.llm.workers import noted_tables, remove_noted, stored
+from loomkit.session import bound_batches
 from loomkit.sources.tables import read_table
 
+#: From this score on (0 to 1), a text's language is believed more than its label.
+CERTAIN = 0.99
+
 _leftovers: list[str] = []
 
 
@@ -41,7 +45,9 @@ def stage(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str,
                    languages: Sequence[str] | None = None) -> DataFrame:
     """Keep documents whose language can be told, or only those in the given
-    ``languages``, and name the language of those that have none in ``lang``.
+    ``languages``, and name their language in ``lang``, by which the packed
+    pieces can be chosen and weighted.  Missing labels are filled, and a label is
+    replaced where the text is certainly in another language.
 
     The classifier learns from their own ``lang`` column, where ``und`` is no
     label.  Ambiguous documents stay: they are text, in one of two close
@@ -53,7 +59,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str,
     if not model.languages:
         return docs
     found = docs.select(F.struct("*").alias("row"), output_codes.identify(F.col("text"), model).alias("found"))
-    label = F.coalesce(F.nullif(F.col("row.lang"), F.lit(output_codes.UNKNOWN)),
+    label = F.coalesce(F.when(F.col("found.score") >= CERTAIN, F.col("found.lang")),
+                       F.nullif(F.col("row.lang"), F.lit(output_codes.UNKNOWN)),
                        F.when(~F.col("found.ambiguous"), F.col("found.lang")))
     if languages is not None:
         found = found.filter(F.coalesce(label, F.col("found.lang")).isin(*languages))
@@ -83,8 +90,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 @stage
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048.  ``ids`` holds those of
-    a piece as little-endian unsigned 32-bit numbers."""
-    pieces = bin_slack.token_pieces(docs, corpus_jobs.BYTE_BPE)
+    a piece as little-endian unsigned 32-bit numbers, ``lang`` its language."""
+    labels = [c for c in docs.columns if c == "lang"]
+    pieces = bin_slack.token_pieces(docs, corpus_jobs.BYTE_BPE, labels=labels)
     return bin_slack.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 

@@ -14,7 +14,7 @@ parallel and then look up their place in the plan."""
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.byte_bpe import WORDS, ByteBpe
-from loomkit.llm.workers import bound_batches, kept, stored, text_or_empty, tokenizer_file
+from loomkit.llm.workers import kept, stored, text_or_empty, tokenizer_file
+from loomkit.session import bound_batches
 
 CAPACITY = 2048
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids binary, _task int, _nth bigint")
@@ -108,13 +109,15 @@ def text_encoder(name: str, folder: str | None):
 
 
 def token_pieces(docs: DataFrame, name: str, folder: str | None = None, capacity: int = CAPACITY,
-                 end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 end_id: int = 0, doc_id: str = "doc_id", text: str = "text",
+                 labels: Sequence[str] = ()) -> DataFrame:
     """Tokens of every document followed by ``end_id``, cut into pieces of at
     most ``capacity`` ids: doc_id, piece, start, length, ids (little-endian
     unsigned 32-bit).  Only documents above the capacity are cut, and their
     first piece takes the remainder.  A null text is empty: one piece that
     holds the end id.  ``_task`` and ``_nth`` number the pieces of each length
-    within the task that made them."""
+    within the task that made them.  Each piece repeats the document's ``labels``,
+    string columns."""
     bound_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,22 +125,24 @@ def token_pieces(docs: DataFrame, name: str, folder: str | None = None, capacity
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
-            for doc, string in zip(batch.column(0).to_pylist(), batch.column(1)):
+            named = [batch.column(2 + k).to_pylist() for k in range(len(labels))]
+            for doc, string, *marks in zip(batch.column(0).to_pylist(), batch.column(1), *named):
                 ids = np.append(encoder.encode_to_numpy(string.as_py(), allowed_special="all"), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
                     length = end - start
-                    rows.append((doc, piece, start, length, ids[start:end].tobytes(), task, seen[length]))
+                    rows.append((doc, piece, start, length, ids[start:end].tobytes(), task, seen[length], *marks))
                     seen[length] += 1
             if rows:
                 columns = list(zip(*rows))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(),
+                         *[pa.string() for _ in labels])
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 ["doc_id", "piece", "start", "length", "ids", "_task", "_nth"])
+                                                 ["doc_id", "piece", "start", "length", "ids", "_task", "_nth", *labels])
 
-    return (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
-            .mapInArrow(cut, PIECES))
+    return (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"), *labels)
+            .mapInArrow(cut, ", ".join([PIECES, *(f"{c} string" for c in labels)])))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loomkit.llm import (bin_slack, byte_bpe, discriminant, hilbert_shards, line_cleaning, linked_secrets, output_codes,
                          overlap_tokens, shingle_join, token_files, trie_owners)
-from loomkit.llm.workers import bound_batches, stored, text_or_empty
+from loomkit.llm.workers import stored, text_or_empty
+from loomkit.session import bound_batches
 from loomkit.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"

@@ -23,7 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.workers import bound_batches, stored
+from loomkit.llm.workers import stored
+from loomkit.session import bound_batches
 
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 BLANKS = " \t\n\v\f\r"

@@ -25,7 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.workers import bound_batches, stored
+from loomkit.llm.workers import stored
+from loomkit.session import bound_batches
 from loomkit.operators.ids import sequential_ids
 
 HEIGHT = 12

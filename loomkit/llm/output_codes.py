@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.workers import bound_batches
+from loomkit.session import bound_batches
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"

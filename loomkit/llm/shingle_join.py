@@ -31,7 +31,8 @@ from pyspark.sql.window import Window
 
 from loomkit.llm.components import connected_components
 from loomkit.llm.shingles import mixed, shingle_set, word_hashes
-from loomkit.llm.workers import bound_batches, stored, text_or_empty
+from loomkit.llm.workers import stored, text_or_empty
+from loomkit.session import bound_batches
 
 PERCENT = 80
 #: Size of the table of frequent shingles, which only steers the orders.

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.bin_slack import text_encoder
-from loomkit.llm.workers import bound_batches, kept, stored, text_or_empty
+from loomkit.llm.workers import kept, stored, text_or_empty
+from loomkit.session import bound_batches
 from loomkit.session import work_path
 
 #: Mark, bits per id, documents, token ids, task and number of the file.

@@ -19,7 +19,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.workers import bound_batches, stored
+from loomkit.llm.workers import stored
+from loomkit.session import bound_batches
 
 SPILL_BYTES = 64 * 1024 * 1024
 

@@ -70,3 +70,12 @@ def test_pipeline_without_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
         str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_pieces_name_the_language_of_their_text(spark):
+    """Made-up texts; one has the label of the other language."""
+    one, two = "alpha beta gamma delta " * 9, "ququ wuwu zuzu kuku " * 9
+    rows = [(i, one if i % 2 else two, "one" if i % 2 else "two") for i in range(40)] + [(40, one, "two")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    pieces = corpus_pipeline.packed(spark, corpus_pipeline.known_language(spark, docs, ""), "")
+    assert {r.doc_id: r.lang for r in pieces.collect()} == {i: "one" if i % 2 or i == 40 else "two" for i in range(41)}
