@@ -171,7 +171,7 @@ def test_mean_vectors_of_common_and_rare_words(spark, monkeypatch, common):
 
 
 def test_vectors_that_are_not_centred_stay_sparse(spark):
-    rows = [("Europe", f"model {i % 50}", i % 5, 100.0 * i) for i in range(200)]
+    rows = [(("Europe", "Asia")[i % 2], f"model {i % 50}", i % 5, 100.0 * i) for i in range(200)]
     df = spark.createDataFrame(rows, "origin string, model string, rating int, price double")
     vectors = [r.scaled for r in listings.encoded_listing_features(df, centred=False).collect()]
     assert all(v.numNonzeros() <= 4 for v in vectors)
