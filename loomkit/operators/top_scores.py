@@ -1,59 +1,159 @@
-"""The best partners of every vector by dot product, with ties broken by id."""
+"""The best partners of every vector by dot product, with ties broken by id.
+
+A score is at most the product of both lengths.  So once some good scores of a
+vector are known, only partners of a certain length can still be among its best.
+Vectors are kept in blocks by that length and partners in blocks by their own, and
+only blocks that can hold a better pair are compared."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 2048
+from loomkit.session import bound_batches, checkpointed
+
+BLOCK = 10_000
+SAMPLE = 512
+SLICE = 256
+SLACK = 1e-4  # far above the rounding errors of 32-bit products, relative to both lengths
 
 
-def block_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All dot products as 32-bit floats.  Each is summed in the same order, so
-    equal vectors have equal scores."""
-    total = np.zeros((len(left), len(right)))
+def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Dot products row by row as 32-bit floats.  Each is summed in the same order,
+    so equal vectors have equal scores."""
+    total = np.zeros(len(left))
     for a, b in zip(left.T.astype(float), right.T.astype(float)):
-        total += a[:, None] * b
+        total += a * b
     return total.astype(np.float32)
 
 
-def best_of_block(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best ``others`` (ascending ids) for each of ``ids``."""
-    least = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else scores.min(axis=1)
-    row, column = np.nonzero(scores >= least[:, None])
-    found = pd.DataFrame({"id": ids[row], "other": others[column], "score": scores[row, column]})
-    return found.sort_values(["id", "score", "other"], ascending=[True, False, True]).groupby("id").head(k)
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(float), axis=1)
+
+
+def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th best score of every row; minus infinity if it has fewer."""
+    if scores.shape[1] < k:
+        return np.full(len(scores), -np.inf)
+    return np.partition(scores, -k, axis=1)[:, -k].astype(float)
+
+
+def best_of_block(ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, other_ids: np.ndarray,
+                  others: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best ``others`` for each of ``ids``, leaving out scores below its floor."""
+    slack = SLACK * lengths(vectors) * lengths(others).max()
+    for start in range(0, len(ids), SLICE):
+        part = slice(start, start + SLICE)
+        rough, least = vectors[part] @ others.T, floors[part] - slack[part]
+        near = rough >= least[:, None].astype(np.float32)
+        if np.count_nonzero(near) > 4 * k * len(near):
+            least = np.maximum(least, kth_best(rough, k) - 2 * slack[part])
+            near = rough >= least[:, None].astype(np.float32)
+        row, column = np.nonzero(near)
+        if len(row):
+            found = pd.DataFrame({"id": ids[part][row], "other": other_ids[column],
+                                  "score": exact_scores(vectors[part][row], others[column])})
+            yield found.sort_values(["id", "score", "other"], ascending=[True, False, True]).groupby("id").head(k)
+
+
+def _likely_best(factors: DataFrame, others: DataFrame, k: int) -> np.ndarray:
+    """The ``others`` that are best for a sample of ``factors``: they have good
+    scores with most vectors."""
+    sample = factors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["features"]
+    if sample.empty:
+        return np.zeros((0, 1), np.float32)
+    sampled = np.stack(sample).astype(np.float32)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            kept = batch if kept is None else pd.concat([kept, batch])
+            if len(kept) > k:
+                scores = sampled @ np.stack(kept["features"]).T
+                kept = kept.iloc[np.unique(np.argpartition(scores, -k, axis=1)[:, -k:])]
+        if kept is not None:
+            yield kept
 
+    vectors, schema = others.select("features"), "features array<float>"
+    found = vectors.mapInPandas(best, schema).repartition(1).mapInPandas(best, schema).toPandas()["features"]
+    return np.stack(found).astype(np.float32) if len(found) else np.zeros((0, sampled.shape[1]), np.float32)
 
-def _blocks(factors: DataFrame, name: str) -> DataFrame:
-    count = F.ceil(factors.agg(F.count("*") / BLOCK).scalar())
-    return (factors.withColumn(name, F.pmod(F.xxhash64("id"), F.greatest(count, F.lit(1))))
-            .groupBy(name).agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias(f"{name}_rows")))
+
+def _blocks(vectors: DataFrame, name: str, measure: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+            copies: int | None = None) -> DataFrame:
+    """Blocks of vectors with similar bounds.  ``measure`` gives each vector's bound
+    and floor.  Of equal vectors in a block, the first ``copies`` by id are kept."""
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                rows = np.stack(batch["features"]).astype(np.float32)
+                bound, floor = measure(rows)
+                yield pd.DataFrame({"id": batch["id"], "vector": [r.tobytes() for r in rows], "bound": bound,
+                                    "floor": floor})
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                rows = batch.iloc[start:start + BLOCK].sort_values("id")
+                if copies is not None:
+                    rows = rows.groupby("vector").head(copies)
+                yield pd.DataFrame({"low": [rows["bound"].min()], "high": [rows["bound"].max()],
+                                    "ids": [rows["id"].to_numpy(np.int32).tobytes()],
+                                    "vectors": [b"".join(rows["vector"])],
+                                    "floors": [rows["floor"].to_numpy(float).tobytes()]})
+
+    rows = vectors.select("id", "features").mapInPandas(measured, "id int, vector binary, bound double, floor double")
+    blocks = rows.orderBy("bound", "id").mapInPandas(packed, "low double, high double, ids binary, vectors binary, floors binary")
+    return checkpointed(blocks.select(F.monotonically_increasing_id().alias(name),
+                                      *[F.col(c).alias(f"{name}_{c}") for c in blocks.columns]))
+
+
+def _paired(blocks: DataFrame, name: str, partners: DataFrame, partner: str, bound: str,
+            fits: Callable[[Column], Column]) -> DataFrame:
+    """Every block once for each partner block that it has to be compared with."""
+    bounds = partners.agg(F.collect_list(F.struct(partner, F.col(bound).alias("bound")))).scalar()
+    pairs = blocks.withColumn("_partner", F.explode(bounds)).filter(fits(F.col("_partner.bound")))
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.withColumn(partner, F.col("_partner")[partner]).drop("_partner").repartition(tasks, "left", "right")
 
 
 def top_scores(factors: DataFrame, others: DataFrame, k: int) -> DataFrame:
     """``id``, ``rank`` (from 1), ``other`` and ``score`` of the ``k`` best
     partners of every row of ``factors`` (id, features) among ``others``.
 
-    Both sides are cut into blocks; a task scores one block against another and
-    passes on ``k`` rows for each id, which are then merged."""
+    A task compares one block with another and passes on up to ``k`` rows for each
+    id, which are then merged.  The result is exact: the sample from which the first
+    good scores come decides only how many blocks can be left out."""
+    bound_batches(factors.sparkSession)
+    likely = _likely_best(factors, others, k)
+
+    def needed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least length of a partner that can be among the best, and the least score."""
+        size = lengths(rows)
+        floor = kth_best(rows @ likely.T, k) - SLACK * size * (lengths(likely).max() if len(likely) else 0)
+        return np.where(size > 0, floor / np.where(size > 0, size, 1), -np.inf), floor
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for left, right in zip(batch["left_rows"], batch["right_rows"]):
-                (ids, a), (other_ids, b) = (
-                    (np.array([r["id"] for r in rows]), np.array([r["features"] for r in rows])) for rows in (left, right))
-                yield best_of_block(ids, other_ids, block_scores(a, b), k)
-
-    right = _blocks(others, "right")
-    left = _blocks(factors, "left").withColumn("right", F.explode(right.agg(F.collect_list("right")).scalar()))
-    best = left.join(right, "right").select("left_rows", "right_rows").mapInPandas(
+            for pair in batch.itertuples():
+                ids, other_ids = np.frombuffer(pair.left_ids, np.int32), np.frombuffer(pair.right_ids, np.int32)
+                a, b = (np.frombuffer(v, np.float32).reshape(len(i), -1)
+                        for v, i in ((pair.left_vectors, ids), (pair.right_vectors, other_ids)))
+                yield from best_of_block(ids, a, np.frombuffer(pair.left_floors), other_ids, b, k)
+
+    left = _blocks(factors, "left", needed)
+    right = _blocks(others, "right", lambda rows: (lengths(rows), np.zeros(len(rows))), copies=k)
+    lefts = _paired(left, "left", right, "right", "right_high", lambda b: b * (1 + SLACK) >= F.col("left_low"))
+    rights = _paired(right, "right", left, "left", "left_low", lambda b: F.col("right_high") * (1 + SLACK) >= b)
+    best = lefts.join(rights, ["left", "right"]).select(
+        "left_ids", "left_vectors", "left_floors", "right_ids", "right_vectors").mapInPandas(
         score, "id int, other int, score float")
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -73,6 +73,36 @@ def test_ties_go_to_the_smallest_id(spark, monkeypatch):
     assert top_scores.top_scores(made[0], made[1].limit(0), 3).count() == 0
 
 
+def _vectors(spark, rows):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id int, features array<float>")
+
+
+def _compared_blocks(monkeypatch, folder):
+    """Count the comparisons of blocks, made in other processes, as files."""
+    inner = top_scores.best_of_block
+
+    def counted(*args):
+        import uuid
+
+        open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+        return inner(*args)
+
+    monkeypatch.setattr(top_scores, "BLOCK", 100)
+    monkeypatch.setattr(top_scores, "best_of_block", counted)
+
+
+def test_movies_too_short_to_win_are_not_compared(spark, monkeypatch, tmp_path):
+    _compared_blocks(monkeypatch, tmp_path)
+    random = np.random.default_rng(5)
+    users = random.uniform(0.5, 1, size=(600, 4)).astype(np.float32)
+    movies = random.uniform(0.5, 1, size=(2000, 4)).astype(np.float32)
+    movies[:1900] *= 0.1
+    found = top_scores.top_scores(_vectors(spark, users), _vectors(spark, movies), 3).toPandas()
+    best = np.argsort(-(users.astype(float) @ movies.T.astype(float)), axis=1)[:, :3]
+    assert (found.sort_values(["id", "rank"]).other.to_numpy().reshape(-1, 3) == best).all()
+    assert 0 < len(list(tmp_path.iterdir())) < 60  # of at least 120 pairs of blocks
+
+
 def test_subsets_are_subsets(spark, folder):
     all_users = ratings.recommend_movies_per_user(spark, folder)
     sub = ratings.recommend_for_user_subset(spark, folder, [1, 2, 3, 3, 10**9])
