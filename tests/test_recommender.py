@@ -103,6 +103,16 @@ def test_movies_too_short_to_win_are_not_compared(spark, monkeypatch, tmp_path):
     assert 0 < len(list(tmp_path.iterdir())) < 60  # of at least 120 pairs of blocks
 
 
+def test_users_with_equal_vectors_stay_few(spark, monkeypatch, tmp_path):
+    _compared_blocks(monkeypatch, tmp_path)
+    random = np.random.default_rng(6)
+    movies = random.uniform(0.5, 1, size=(300, 4)).astype(np.float32)
+    users = np.concatenate([np.full((1500, 4), 0.1), np.full((500, 4), 1)]).astype(np.float32)
+    found = top_scores.top_scores(_vectors(spark, movies), _vectors(spark, users), 3).toPandas()
+    assert (found.sort_values(["id", "rank"]).other.to_numpy().reshape(-1, 3) == [1500, 1501, 1502]).all()
+    assert 0 < len(list(tmp_path.iterdir())) < 40  # of at least 60 pairs of blocks
+
+
 def test_subsets_are_subsets(spark, folder):
     all_users = ratings.recommend_movies_per_user(spark, folder)
     sub = ratings.recommend_for_user_subset(spark, folder, [1, 2, 3, 3, 10**9])
