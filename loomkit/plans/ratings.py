@@ -44,6 +44,14 @@ def usable_ratings(df: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", "r.rating", "r.rated_at", "r.ingested_at"))
 
 
+def latest_ratings(df: DataFrame) -> DataFrame:
+    """The user, movie and rating of ``usable_ratings``.  Without the other columns,
+    less than half as much is sorted and shuffled."""
+    latest = F.max(F.struct("rated_at", "rating"))
+    return (df.filter(in_range("rating")).groupBy("user_id", "movie_id").agg(latest.alias("r"))
+            .select("user_id", "movie_id", "r.rating"))
+
+
 _DUCK_USABLE = """
 WITH usable AS (
   SELECT user_id, movie_id, rating, rated_at, ingested_at FROM movie_ratings
@@ -270,9 +278,7 @@ def fitted_recommender(spark: SparkSession, data_dir: str, rank: int = 10, max_i
     if key not in _MODELS:
         from pyspark.ml.recommendation import ALS
 
-        if "ingested_at" not in raw.columns:
-            raw = raw.withColumn("ingested_at", F.col("rated_at"))
-        u = usable_ratings(raw).select(
+        u = latest_ratings(raw).select(
             F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
             "rating", models.split_part(seed, ["user_id", "movie_id"], test_share).alias("part"))
         u = checkpointed(u)

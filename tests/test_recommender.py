@@ -113,6 +113,13 @@ def test_users_with_equal_vectors_stay_few(spark, monkeypatch, tmp_path):
     assert 0 < len(list(tmp_path.iterdir())) < 40  # of at least 60 pairs of blocks
 
 
+def test_training_ratings_are_the_latest_usable_ones(spark, folder):
+    ratings_table = spark.read.parquet(f"{folder}/movie_ratings.parquet")
+    found = ratings.latest_ratings(ratings_table)
+    wanted = ratings.usable_ratings(ratings_table).select("user_id", "movie_id", "rating")
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
 def test_subsets_are_subsets(spark, folder):
     all_users = ratings.recommend_movies_per_user(spark, folder)
     sub = ratings.recommend_for_user_subset(spark, folder, [1, 2, 3, 3, 10**9])
