@@ -223,29 +223,34 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
                  ":", F.lit("salt"), F.col("post_id").cast("string"), F.col("session_token")), 256), 1, 16))
              .withColumn("password_hash", F.sha2(F.concat("password_salt", "password"), 256))
              .drop("password", "form_data"))
+    # Whole posts are stored once.  The joins below carry only their keys.
+    posts = checkpointed(posts.withColumn("_row", F.monotonically_increasing_id()))
+    keys = posts.select("_row", "post_id", "_ord", "email_key", "username_key",
+                        (F.col("token_ok") & (F.size("rule_errors") == 0)).alias("passes"))
     members = _members(spark, data_dir, ["member_id", "email", "username"])
     stored_e = members.select(normalized_key(F.col("email")).alias("email_key")).filter("email_key IS NOT NULL").distinct()
     stored_u = members.select(normalized_key(F.col("username")).alias("username_key")).filter("username_key IS NOT NULL").distinct()
-    posts = left_join_sparse(posts, stored_e.withColumn("_se", F.lit(True)), "email_key", "post_id")
-    posts = left_join_sparse(posts, stored_u.withColumn("_su", F.lit(True)), "username_key", "post_id")
-    posts = checkpointed(posts
+    keys = left_join_sparse(keys, stored_e.withColumn("_se", F.lit(True)), "email_key", "post_id")
+    keys = left_join_sparse(keys, stored_u.withColumn("_su", F.lit(True)), "username_key", "post_id")
+    keys = checkpointed(keys
              .withColumn("member_clash", F.coalesce(F.col("_se"), F.lit(False)) | F.coalesce(F.col("_su"), F.lit(False)))
              .drop("_se", "_su"))
-    candidates = posts.filter(F.col("token_ok") & (F.size("rule_errors") == 0) & ~F.col("member_clash"))
+    candidates = keys.filter(F.col("passes") & ~F.col("member_clash"))
     admitted = admission.admit_in_order(candidates, "post_id", "_ord", ["email_key", "username_key"])
-    holders = posts.join(admitted, "post_id", "left_semi").select("_ord", "email_key", "username_key")
-    judged = admission.earlier_holder(posts, holders, "_ord", "email_key")
+    holders = keys.join(admitted, "post_id", "left_semi").select("_ord", "email_key", "username_key")
+    judged = admission.earlier_holder(keys, holders, "_ord", "email_key")
     judged = admission.earlier_holder(judged, holders, "_ord", "username_key")
     clash = F.col("member_clash") | F.col("held_email_key") | F.col("held_username_key")
-    errors = F.when(~F.col("token_ok"), F.array().cast("array<string>")).otherwise(
-        F.concat(F.col("rule_errors"), F.when(clash, F.array(clash_message(F.col("username"), F.col("email"))))
-                 .otherwise(F.array().cast("array<string>"))))
-    judged = judged.withColumn("errors", errors).withColumn(
-        "success", F.col("token_ok") & (F.size("errors") == 0))
+    judged = checkpointed(judged.select("_row", "post_id", "_ord", clash.alias("clash"),
+                                        (F.col("passes") & ~clash).alias("success")))
     next_id = members.agg(F.coalesce(F.max("member_id"), F.lit(0)) + 1).scalar()
     new_ids = sequential_ids(judged.filter("success").select("post_id", "_ord"), [F.col("_ord")], "member_id",
                              start=next_id).select("post_id", "member_id")
-    return judged.join(new_ids, "post_id", "left")
+    replies = judged.join(new_ids, "post_id", "left").select("_row", "clash", "success", "member_id")
+    errors = F.when(~F.col("token_ok"), F.array().cast("array<string>")).otherwise(
+        F.concat(F.col("rule_errors"), F.when(F.col("clash"), F.array(clash_message(F.col("username"), F.col("email"))))
+                 .otherwise(F.array().cast("array<string>"))))
+    return posts.join(replies, "_row").withColumn("errors", errors).drop("_row", "clash")
 
 
 def member_registration(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:

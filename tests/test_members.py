@@ -250,3 +250,17 @@ def test_rows_without_a_key_are_dealt_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_registration_joins_carry_no_whole_posts(spark, sf_tiny, monkeypatch):
+    joined = []
+
+    def seen(rows, *args):
+        joined.append(set(rows.columns))
+        return left_join_sparse(rows, *args)
+
+    monkeypatch.setattr(members, "left_join_sparse", seen)
+    monkeypatch.setattr(members.admission, "left_join_sparse", seen)
+    members.admit_registrations(spark, sf_tiny)
+    assert len(joined) == 4
+    assert not any(columns & {"name", "session_token", "password_hash"} for columns in joined)
