@@ -113,6 +113,36 @@ def test_users_with_equal_vectors_stay_few(spark, monkeypatch, tmp_path):
     assert 0 < len(list(tmp_path.iterdir())) < 40  # of at least 60 pairs of blocks
 
 
+class Multiplied(np.ndarray):
+    """Vectors that count the scores computed from them."""
+
+    scores = 0
+
+    def __array_ufunc__(self, ufunc, method, *inputs, **options):
+        plain = [x.view(np.ndarray) if isinstance(x, Multiplied) else x for x in inputs]
+        found = getattr(ufunc, method)(*plain, **options)
+        if ufunc is np.matmul:
+            Multiplied.scores += found.size
+        return found
+
+
+def test_users_that_point_elsewhere_are_not_scored(monkeypatch):
+    monkeypatch.setattr(top_scores, "WAITING", 50)
+    monkeypatch.setattr(Multiplied, "scores", 0)
+    random = np.random.default_rng(7)
+    tastes = random.normal(size=(40, 10))  # of equal length, so that length alone leaves out nobody
+    tastes /= np.linalg.norm(tastes, axis=1)[:, None]
+    movies, users = ((tastes[random.integers(40, size=n)] + random.normal(scale=0.02, size=(n, 10))).astype(np.float32)
+                     for n in (500, 6000))
+    users = users[top_scores.by_direction(users)]
+    found = top_scores.best_of_block(np.arange(500), movies.view(Multiplied), np.full(500, -np.inf), np.arange(6000),
+                                     users, 3)
+    best = np.argsort(-(movies.astype(float) @ users.T.astype(float)), axis=1)[:, :3]
+    found = found.sort_values(["id", "score"], ascending=[True, False])
+    assert (found.other.to_numpy().reshape(-1, 3) == best).all()
+    assert 0 < Multiplied.scores < 500 * 6000 / 4
+
+
 def test_training_ratings_are_the_latest_usable_ones(spark, folder):
     ratings_table = spark.read.parquet(f"{folder}/movie_ratings.parquet")
     found = ratings.latest_ratings(ratings_table)
