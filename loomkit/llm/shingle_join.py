@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from loomkit.llm.components import connected_components
 from loomkit.llm.shingles import mixed, shingle_set, word_hashes
-from loomkit.llm.workers import stored, text_or_empty
+from loomkit.llm.workers import noted_tables, remove_noted, stored, text_or_empty
 from loomkit.session import bound_batches
 
 PERCENT = 80
@@ -333,9 +333,18 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their component, with all
     their columns.  Rows that share that id all stay, and so do rows of a
-    component without ids."""
-    gone = (similar_groups(docs, doc_id, text, percent).filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("gone_id"), "text_key").distinct())
+    component without ids.
+
+    Only the list of dropped rows is stored beyond this call.  Its true size is
+    known to the join, which need not shuffle the documents if the list is short."""
+    tables: list[str] = []
+    try:
+        with noted_tables(tables):
+            groups = similar_groups(docs, doc_id, text, percent)
+        gone = stored(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+                      .select(F.col("doc_id").alias("gone_id"), "text_key").distinct(), "similar-copies")
+    finally:
+        remove_noted(docs.sparkSession, tables)
     row = docs.select(F.struct("*").alias("row"))
     same = F.col(f"row.{doc_id}").eqNullSafe(F.col("gone_id")) & (F.xxhash64(f"row.{text}") == F.col("text_key"))
     return row.join(gone, same, "left_anti").select("row.*")

@@ -1,12 +1,14 @@
 import glob
 import os
 import re
+import time
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loomkit.llm import byte_bpe, corpus_jobs
+from loomkit.llm import byte_bpe, corpus_jobs, workers
 
 
 def test_unlabelled_documents_stay(spark):
@@ -66,6 +68,32 @@ def test_whole_pipeline(spark, data_root):
     assert all(re.search(r"[^\W\d_]", docs[i]) for i in texts)
 
 
+def test_near_copies_leave_only_the_list_of_dropped_rows(spark):
+    """Made-up texts: each second one differs from the one before in its last word."""
+    texts = [" ".join(f"w{i // 2}-{k}" for k in range(60)) + f" end{i % 2}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    before = tables(spark)
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    left = tables(spark) - before
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 40, 2))
+    assert len(left) == 1 and "text" not in spark.read.parquet(*left).columns
+
+
+def shuffle_files(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in manager.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before, setting = shuffle_files(spark), spark.conf.get(workers.SHUFFLE_CLEANUP)
+    table = workers.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().repartition(3), "counts")
+    until = time.monotonic() + 20  # they are removed in the background
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left and table.count() == 7
+    assert spark.conf.get(workers.SHUFFLE_CLEANUP) == setting
+
+
 def test_pipeline_without_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
         str(tmp_path / "documents.parquet"))
