@@ -57,6 +57,14 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mixed(np.array([np.bitwise_xor.reduce(mixed(tokens + n)) ^ n]))[0] >> np.uint64(1))
 
 
+def repeated(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and how often.  ``tokens`` is sorted in
+    place, and only repeats are copied, as most values occur once."""
+    tokens.sort()
+    found, more = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+    return found, more + 1
+
+
 def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that recur most and their frequency classes, sorted by
     shingle.  A shingle is counted where it recurs within an Arrow batch, which
@@ -65,10 +73,11 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarra
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_key(s): s for s in _sets(batch, 0) if len(s)}
-            found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-            again = count > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[again].view(np.int64)), pa.array(count[again])],
-                                             ["token", "count"])
+            tokens = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+            del sets  # they take as much memory again
+            found, count = repeated(tokens)
+            del tokens
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["token", "count"])
 
     table = (texts.select("text").mapInArrow(recurring, "token bigint, count bigint")
              .groupBy("token").agg(F.sum("count").alias("count")).filter("count > 3")

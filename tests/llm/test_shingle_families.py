@@ -1,5 +1,6 @@
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -73,3 +74,17 @@ def test_rows_grow_with_the_family_not_its_square(spark, written):
         groups(spark, family(size, 6, 1))
         rows.append(sum(written.values()))
     assert rows[1] < 8 * rows[0]
+
+
+def test_repeats_are_counted_without_copies_of_all_shingles():
+    tokens = np.random.default_rng(3).integers(0, 1 << 62, 200_000).astype(np.uint64)
+    tokens[:3000] = tokens[3000]
+    tokens[-2:] = 5
+    values, counts = np.unique(tokens, return_counts=True)
+    tracemalloc.start()
+    found, count = shingle_join.repeated(tokens)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == values[counts > 1]).all() and (count == counts[counts > 1]).all()
+    assert peak < tokens.nbytes
+    assert [len(x) for x in shingle_join.repeated(np.zeros(0, np.uint64))] == [0, 0]
