org_tree_move_subtree: look for moved units once per folder

Symptom: moving branches spilled to disk on large trees. Every path was repeated for each level above it, and those rows were shuffled and sorted twice.
Evidence: on a tree of 3 million paths with 60,000 requests, two stages sorted 64 million such rows, spilled 1,749 MB to disk and held up to 622 MB in a task.
Fix: units in one folder move alike, so only folders look for moved units above them, by text instead of nested arrays. The requests are written first, so that their known size lets Spark broadcast them while they are few.
Effect: at 1 GB of input CPU 934 -> 639 s, shuffle 5.88 -> 0.98 GB, spill 0.14 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 974 -> 180 MB; at 6 GB of input CPU 3374 -> 1867 s, shuffle 35.57 -> 7.22 GB, spill 9.22 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 109 -> 20 s, peak JVM execution memory of a task 941 -> 843 MB; with hot keys, at 1 GB of input CPU 944 -> 625 s, shuffle 5.88 -> 0.98 GB, spill 0.14 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 974 -> 180 MB.

@@ -58,3 +58,9 @@ def prefixes(levels: Column) -> Column:
     size = F.size(levels)
     return F.transform(F.sequence(F.lit(0), size), lambda k: F.struct(
         F.slice(levels, 1, k).alias("prefix"), (size - k).alias("distance")))
+
+
+def text_prefixes(path: Column) -> Column:
+    """Every prefix of a canonical text path, root first."""
+    return F.transform(F.sequence(F.lit(1), F.size(F.split(path, "/")) - 1), lambda k: F.concat(
+        F.call_function("substring_index", path, F.lit("/"), k), F.lit("/")))

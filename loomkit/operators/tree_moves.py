@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loomkit.functions import paths
 from loomkit.operators.ids import sequential_ids
 from loomkit.session import checkpointed
+from loomkit.sources.sinks import written
 
 UNKNOWN, ROOT, BELOW_ITSELF = "no such unit", "the root cannot move", "the new parent lies below the unit"
 
@@ -80,17 +81,28 @@ def judged_moves(nodes: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFra
     return state.filter("accepted").select("move_id", "unit", "target"), rejected
 
 
-def _new_labels(nodes: DataFrame, accepted: DataFrame) -> DataFrame:
+def _folders(nodes: DataFrame) -> DataFrame:
+    """Every path directly above one of the tree, as the text ``folder``, with the
+    ``highest`` first number among the labels directly below it."""
+    return (nodes.filter(F.size("levels") > 0)
+            .select(paths.parent_text(paths.path_text(F.col("levels"))).alias("folder"),
+                    F.element_at("levels", -1)[0].alias("number"))
+            .groupBy("folder").agg(F.max("number").alias("highest")))
+
+
+def _new_labels(folders: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add ``label`` to accepted requests: they continue the numbers found
     directly below their new parent, in any path."""
-    parents = accepted.select("target").distinct()
-    below = nodes.filter(F.size("levels") > 0).select(F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("levels")), lambda k: F.struct(
-            F.slice("levels", 1, k - 1).alias("target"), F.get("levels", k - 1)[0].alias("number")))).alias("b"))
-    highest = (below.select("b.target", "b.number").join(parents, "target", "left_semi").groupBy("target")
+    parents = accepted.select(paths.path_text(F.col("target")).alias("parent")).distinct()
+    # Folders without a row of their own still name labels below the folders above them.
+    below = folders.select("folder", "highest", F.posexplode(paths.text_prefixes(F.col("folder"))).alias("k", "parent"))
+    label = F.get(F.split("folder", "/"), F.col("k") + 1)
+    number = F.when(F.col("parent") == F.col("folder"), F.col("highest")).otherwise(
+        F.substring_index(label, ".", 1).try_cast("bigint"))
+    highest = (below.select("parent", number.alias("number")).join(parents, "parent", "left_semi").groupBy("parent")
                .agg(F.max("number").alias("highest")))
     numbered = sequential_ids(accepted, [F.col("move_id")], "k", group_by=["target"])
-    return (numbered.join(highest, "target", "left")
+    return (numbered.withColumn("parent", paths.path_text(F.col("target"))).join(highest, "parent", "left")
             .withColumn("label", (F.coalesce("highest", F.lit(0)) + F.col("k")).cast("string")))
 
 
@@ -105,9 +117,25 @@ def _deepest(each: DataFrame, key: str, placed: DataFrame) -> DataFrame:
             .select(key, "m.up", "m.rest"))
 
 
+def _moved_folders(folders: DataFrame, places: DataFrame) -> DataFrame:
+    """The folders at or below moved units and their new paths, as ``folder`` and
+    ``folder_path``.  ``places`` has the new path ``text`` of each moved ``unit``."""
+    above = folders.select("folder", F.explode(paths.text_prefixes(F.col("folder"))).alias("unit"))
+    nearest = (above.join(places.select("unit"), "unit", "left_semi").groupBy("folder")
+               .agg(F.max(F.length("unit")).alias("size")).withColumn("unit", F.expr("left(folder, size)")))
+    return nearest.join(places, "unit", "left").select(
+        "folder", F.concat("text", F.expr("substring(folder, size + 1)")).alias("folder_path"))
+
+
 def moved_tree(nodes: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All columns of ``nodes`` and ``new_path``, after the accepted requests."""
-    last = (_new_labels(nodes, accepted).groupBy("unit")
+    """All columns of ``nodes`` and ``new_path``, after the accepted requests.
+
+    What lies in the same folder moves alike, so only folders look for moved units
+    above them.  Requests are written first: where they are few, their known size
+    lets the tree meet them without being shuffled."""
+    accepted = written(accepted, "accepted_moves")
+    folders = checkpointed(_folders(nodes))
+    last = (_new_labels(folders, accepted).groupBy("unit")
             .agg(F.max_by(F.struct("target", "label"), "move_id").alias("m")).select("unit", "m.target", "m.label"))
     last = checkpointed(last)
     above = _deepest(last.select("unit", F.col("target").alias("levels")).withColumnRenamed("unit", "own"), "own", last)
@@ -119,8 +147,12 @@ def moved_tree(nodes: DataFrame, accepted: DataFrame) -> DataFrame:
         upper = placed.select(F.col("unit").alias("up"), F.col("up").alias("up2"), F.col("text").alias("text2"))
         placed = checkpointed(placed.join(upper, "up", "left").select(
             "unit", F.col("up2").alias("up"), F.concat(F.coalesce("text2", F.lit("")), "text").alias("text")))
-    found = _deepest(nodes.select("node_path", "levels"), "node_path", placed).join(
-        placed.select(F.col("unit").alias("up"), "text"), "up", "left")
+    places = written(placed.select(paths.path_text(F.col("unit")).alias("unit"), "text"), "moved_units")
     # Most of the tree may have moved, so this side is never broadcast.
-    new_paths = found.select("node_path", F.concat("text", "rest").alias("new_path")).hint("merge")
-    return nodes.join(new_paths, "node_path", "left").withColumn("new_path", F.coalesce("new_path", "node_path"))
+    moved = _moved_folders(folders, places).hint("merge")
+    path = paths.path_text(F.col("levels"))
+    found = (nodes.withColumn("unit", path).withColumn("folder", paths.parent_text(F.col("unit")))
+             .withColumn("label", F.expr("substring(unit, length(folder) + 1)"))
+             .join(places, "unit", "left").join(moved, "folder", "left"))
+    return found.select(*nodes.columns, F.coalesce(
+        "text", F.concat("folder_path", "label"), "node_path").alias("new_path"))

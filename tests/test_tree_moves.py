@@ -89,3 +89,25 @@ def test_only_requests_are_broadcast(spark):
     units = spark.range(1000).select(paths.parse_path(F.concat(F.lit("/"), F.col("id"), F.lit("/"))).alias("unit"))
     plan = tree_moves._deepest(tree, "node_path", units)._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_few_requests_meet_the_tree_without_a_shuffle(spark):
+    """No row is sorted or sent for each level above a path."""
+    tree = spark.range(2000).select(F.concat(F.lit("/1/2/3/"), F.col("id"), F.lit("/")).alias("node_path")).union(
+        spark.createDataFrame([("/1/2/",), ("/4/",)], "node_path string")).withColumn("levels", paths.parse_path(F.col("node_path")))
+    asked = spark.createDataFrame([(1, "/1/2/", "/4/")], "move_id bigint, node_path string, new_parent_path string")
+    moved = tree_moves.moved_tree(tree, tree_moves.judged_moves(tree, asked)[0])
+    semi = [line for line in moved._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)
+    assert moved.filter("new_path LIKE '/4/1/3/%'").count() == 2000
+
+
+def test_repeated_and_unusual_paths(spark):
+    rows = [("/1/", "a"), ("/1/", None), ("/01/5/", "b"), ("/1/-0/", "c"), ("/2.1/", "d"), ("/2.1/7/8/", "e"), ("/02/", "f"), ("/", "g")]
+    tree = spark.createDataFrame(rows, "node_path string, node_name string").withColumn("levels", paths.parse_path(F.col("node_path")))
+    asked = spark.createDataFrame([(1, "/1/", "/2.1/"), (2, "/1/5/", "/")], "move_id bigint, node_path string, new_parent_path string")
+    moved = tree_moves.moved_tree(tree, tree_moves.judged_moves(tree, asked)[0])
+    new = {"/1/": "/2.1/8/", "/01/5/": "/3/", "/1/-0/": "/2.1/8/0/"}
+    found = sorted(map(str, moved.select("node_path", "node_name", "new_path").collect()))
+    want = spark.createDataFrame([(p, n, new.get(p, p)) for p, n in rows], "node_path string, node_name string, new_path string")
+    assert found == sorted(map(str, want.collect()))
