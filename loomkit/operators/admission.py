member_return_logins: settle sign-ups with fewer joins

Symptom: publishing the sign-ups before answering sign-ins shuffled 12 times the data for ten times the rows (215 to 2,634 MB, from 400,000 to 4 million posts).
Evidence: all posts were joined again by e-mail and username after admission had settled most of them, every round joined its winners a second time, and columns that nothing reads went along.
Fix: admission now returns the outcome of each candidate, so only rejected posts look for earlier holders; within a round, only those that did not win do. Unused post columns are dropped early. Replies are written and read back, so that cookies are joined by their true size.
Effect: at 1 GB of input CPU 796 -> 553 s, shuffle 2.57 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.88 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 222 -> 135 MB; at 6 GB of input CPU 2032 -> 1516 s, shuffle 15.08 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.14 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 733 -> 558 s, shuffle 2.57 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.88 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 222 -> 135 MB.

@@ -26,18 +26,19 @@ from loomkit.session import checkpoint_dir, checkpointed
 
 
 def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Sequence[str],
-                   stats: dict | None = None) -> DataFrame:
-    """Ids of the admitted candidates.
+                   stats: dict | None = None, outcomes: bool = False) -> DataFrame:
+    """Ids of the admitted candidates; with ``outcomes``, the ids, arrivals and keys
+    of all candidates and whether each is ``admitted``.
 
     ``candidates`` holds only records that passed their own checks and clash
     with no stored record; ``order_col`` is a unique, orderable arrival key
     and ``keys`` are normalised key columns (NULL matches nothing).  Each
-    round is one job: per key the earliest remaining arrival (a grouped
-    minimum), the winners, per key whether a winner holds it, and the
-    round's outcome per record, checkpointed once."""
+    round first finds the earliest remaining arrival per key (a grouped
+    minimum) and so the winners.  Only the others, mostly few, then look for
+    winners that hold one of their keys."""
     checkpoint_dir(candidates.sparkSession)
     state = checkpointed(candidates.select(id_col, order_col, *keys))
-    won_parts = []
+    parts = []
     rounds = 0
     while not state.isEmpty():
         rounds += 1
@@ -50,25 +51,23 @@ def admit_in_order(candidates: DataFrame, id_col: str, order_col: str, keys: Seq
         for k in keys:
             cond = F.col(k).isNull() | (F.col(order_col) == F.col(f"_first_{k}"))
             win = cond if win is None else win & cond
-        r = r.withColumn("_win", win).drop(*[f"_first_{k}" for k in keys])
+        r = checkpointed(r.select(id_col, order_col, *keys, win.alias("admitted")))
+        rest = r.filter(~F.col("admitted"))
         held = F.lit(False)
         for k in keys:
-            taken = r.filter(F.col("_win") & F.col(k).isNotNull()).select(k).distinct() \
+            taken = r.filter(F.col("admitted") & F.col(k).isNotNull()).select(k).distinct() \
                 .withColumn(f"_held_{k}", F.lit(True))
-            r = r.join(taken, k, "left")
+            rest = rest.join(taken, k, "left")
             held = held | F.coalesce(F.col(f"_held_{k}"), F.lit(False))
-        outcome = F.when(F.col("_win"), F.lit("won")).when(held, F.lit("lost")).otherwise(F.lit("open"))
-        r = checkpointed(r.select(id_col, order_col, *keys, outcome.alias("_outcome")))
-        won_parts.append(r.filter(F.col("_outcome") == "won").select(id_col))
-        state = r.filter(F.col("_outcome") == "open").drop("_outcome")
+        rest = checkpointed(rest.select(id_col, order_col, *keys, held.alias("_lost")))
+        parts += [r.filter("admitted"), rest.filter("_lost").withColumn("_lost", F.lit(False))]
+        state = rest.filter(~F.col("_lost")).drop("_lost")
     if stats is not None:
         stats["rounds"] = rounds
-    if not won_parts:
-        return candidates.sparkSession.createDataFrame([], f"{id_col} {dict(candidates.dtypes)[id_col]}")
-    admitted = won_parts[0]
-    for part in won_parts[1:]:
-        admitted = admitted.unionByName(part)
-    return admitted
+    decided = state.withColumn("admitted", F.lit(False))  # no candidate is left in it
+    for part in parts:
+        decided = decided.union(part)
+    return decided if outcomes else decided.filter("admitted").select(id_col)
 
 
 def earlier_holder(records: DataFrame, holders: DataFrame, order_col: str, key: str) -> DataFrame:

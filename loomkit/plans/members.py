@@ -16,7 +16,7 @@ from loomkit.operators.ids import sequential_ids
 from loomkit.operators.relational import anti_join_any_key, any_key_lookup, left_join_sparse
 from loomkit.session import checkpointed
 from loomkit.sources.published import publish_appended, read_published
-from loomkit.sources.sinks import write_version
+from loomkit.sources.sinks import write_version, written
 from loomkit.sources.tables import read_table, spread, table_path
 
 FORM_KEYS = ["_token", "name", "email", "username", "password", "remember_me"]
@@ -222,7 +222,7 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("password_salt", F.substring(F.sha2(F.concat_ws(
                  ":", F.lit("salt"), F.col("post_id").cast("string"), F.col("session_token")), 256), 1, 16))
              .withColumn("password_hash", F.sha2(F.concat("password_salt", "password"), 256))
-             .drop("password", "form_data"))
+             .drop("password", "form_data", "endpoint", "token", "session_token", "remember_me"))
     # Whole posts are stored once.  The joins below carry only their keys.
     posts = checkpointed(posts.withColumn("_row", F.monotonically_increasing_id()))
     keys = posts.select("_row", "post_id", "_ord", "email_key", "username_key",
@@ -235,14 +235,16 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = checkpointed(keys
              .withColumn("member_clash", F.coalesce(F.col("_se"), F.lit(False)) | F.coalesce(F.col("_su"), F.lit(False)))
              .drop("_se", "_su"))
-    candidates = keys.filter(F.col("passes") & ~F.col("member_clash"))
-    admitted = admission.admit_in_order(candidates, "post_id", "_ord", ["email_key", "username_key"])
-    holders = keys.join(admitted, "post_id", "left_semi").select("_ord", "email_key", "username_key")
-    judged = admission.earlier_holder(keys, holders, "_ord", "email_key")
-    judged = admission.earlier_holder(judged, holders, "_ord", "username_key")
+    # Admission itself settles who may join.  The others only need to know whether their reply names a clash.
+    may_join = F.coalesce(F.col("passes") & ~F.col("member_clash"), F.lit(False))
+    decided = admission.admit_in_order(keys.filter(may_join), "_row", "_ord", ["email_key", "username_key"], outcomes=True)
+    holders = decided.filter("admitted").select("_ord", "email_key", "username_key")
+    others = admission.earlier_holder(keys.filter(~may_join), holders, "_ord", "email_key")
+    others = admission.earlier_holder(others, holders, "_ord", "username_key")
     clash = F.col("member_clash") | F.col("held_email_key") | F.col("held_username_key")
-    judged = checkpointed(judged.select("_row", "post_id", "_ord", clash.alias("clash"),
-                                        (F.col("passes") & ~clash).alias("success")))
+    judged = checkpointed(
+        decided.select("_row", "_ord.post_id", "_ord", (~F.col("admitted")).alias("clash"), F.col("admitted").alias("success"))
+        .union(others.select("_row", "post_id", "_ord", clash, F.lit(False))))
     next_id = members.agg(F.coalesce(F.max("member_id"), F.lit(0)) + 1).scalar()
     new_ids = sequential_ids(judged.filter("success").select("post_id", "_ord"), [F.col("_ord")], "member_id",
                              start=next_id).select("post_id", "member_id")
@@ -250,7 +252,8 @@ def admit_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = F.when(~F.col("token_ok"), F.array().cast("array<string>")).otherwise(
         F.concat(F.col("rule_errors"), F.when(F.col("clash"), F.array(clash_message(F.col("username"), F.col("email"))))
                  .otherwise(F.array().cast("array<string>"))))
-    return posts.join(replies, "_row").withColumn("errors", errors).drop("_row", "clash")
+    return (posts.drop("_ord", "email_key", "username_key").join(replies, "_row")
+            .withColumn("errors", errors).drop("_row", "clash", "rule_errors"))
 
 
 def member_registration(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
@@ -294,7 +297,8 @@ def login_replies(posts: DataFrame, members: DataFrame, key: str, write: bool =
         F.when(F.col("token_ok"), errors).otherwise(F.array().cast("array<string>")).alias("errors"),
         (F.col("token_ok") & matched & verified).alias("success"))
     if write:
-        out = checkpointed(out)
+        # Read back with its true size, as mostly few sign-ins look up members here.
+        out = written(out, "login_replies")
         cookies = (out.filter(F.col("success") & F.col("remember_me").isNotNull())
                    .join(members, "member_id").select(key, member_json(members).alias("cookie")))
         write_version(cookies, "remember_me_cookies")

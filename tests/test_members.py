@@ -264,3 +264,27 @@ def test_registration_joins_carry_no_whole_posts(spark, sf_tiny, monkeypatch):
     members.admit_registrations(spark, sf_tiny)
     assert len(joined) == 4
     assert not any(columns & {"name", "session_token", "password_hash"} for columns in joined)
+
+
+def test_only_rejected_posts_look_for_earlier_holders(spark, sf_tiny, monkeypatch):
+    looked = []
+
+    def seen(rows, *args):
+        looked.append({r["_row"] for r in rows.select("_row").collect()})
+        return left_join_sparse(rows, *args)
+
+    monkeypatch.setattr(members.admission, "left_join_sparse", seen)
+    judged = members.admit_registrations(spark, sf_tiny)
+    admitted, total = judged.filter("success").count(), judged.count()
+    assert admitted > 0 and len(looked) == 2
+    assert all(len(rows) <= total - admitted for rows in looked)
+
+
+def test_admission_outcomes_with_copies_and_missing_keys(spark):
+    from loomkit.operators import admission
+    # Made-up sign-ups for the test: the first came twice, the last has no keys.
+    rows = [(1, 1, "a", "x"), (2, 1, "a", "x"), (3, 2, "a", None), (4, 3, None, "x"), (5, 4, None, None)]
+    df = spark.createDataFrame(rows, "id long, ord long, e string, u string")
+    found = admission.admit_in_order(df, "id", "ord", ["e", "u"], outcomes=True).collect()
+    assert sorted((r.id, r.admitted) for r in found) == [(1, True), (2, True), (3, False), (4, False), (5, True)]
+    assert admission.admit_in_order(df.limit(0), "id", "ord", ["e", "u"], outcomes=True).columns == ["id", "ord", "e", "u", "admitted"]
